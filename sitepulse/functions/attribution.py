@@ -43,3 +43,23 @@ def correct_attribution(
     for value, channel_name in cfg.channel_by_medium:
         chan = chan.when(med == value, F.lit(channel_name))
     return df.withColumn(channel, chan.otherwise(F.col(channel)))
+
+
+def correction_sql(inner_sql: str, cfg: SiteConfig = DEFAULT_CONFIG, source: str = "source",
+                   medium: str = "medium", channel: str = "channel", referrer: str = "page_referrer") -> str:
+    """DuckDB statement applying the same ordered rules to the rows of ``inner_sql``.
+
+    One nested projection per rule, mirroring the DataFrame version; the
+    tests use it as an independent statement of the correction.
+    """
+    cols = {"source": source, "medium": medium, "channel": channel, "referrer": referrer}
+    sql = inner_sql
+    for rule in cfg.attribution_rules:
+        tests = [f"coalesce(regexp_matches({cols[c]}, '{p}'), false)" for c, p in rule.patterns]
+        tests += [f"coalesce({cols[c]} = '{v}', false)" for c, v in rule.equals]
+        target = cols[rule.target]
+        sql = (f"SELECT * REPLACE (CASE WHEN {' OR '.join(tests)} THEN '{rule.value}' ELSE {target} END "
+               f"AS {target}) FROM ({sql})")
+    cases = " ".join(f"WHEN {medium} = '{m}' THEN '{c}'" for m, c in cfg.channel_by_medium)
+    return (f"SELECT * REPLACE (CASE WHEN {medium} IS NULL THEN NULL {cases} ELSE {channel} END AS {channel}) "
+            f"FROM ({sql})")

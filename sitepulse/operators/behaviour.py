@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
-from sitepulse.functions.attribution import correct_attribution
+from sitepulse.functions.attribution import correct_attribution, correction_sql
 from sitepulse.functions.text import normalize_title, url_host, week_start, year_month
-from sitepulse.operators.hits import is_any_event, is_event
+from sitepulse.operators.hits import WINDOW_HITS_SQL, is_any_event, is_event
+from sitepulse.operators.sessions import (
+    DATED_SESSION_HITS_SQL, SESSIONS_SQL, WINDOW_SESSION_HITS_SQL, WINDOW_SESSIONS_SQL,
+)
 
 
 def _start_date(col: str = "start_ts") -> F.Column:
@@ -194,3 +197,126 @@ def unlisted_referrers(sessions: DataFrame, lookup: DataFrame, cfg: SiteConfig =
         F.count(F.lit(1)).alias("sessions"),
         F.count_distinct("user_id").alias("users"),
     )
+
+
+# DuckDB statements for the default window; the tests compare against them.
+_GOALS_SQL = "('form_submit', 'download', 'donation', 'event_registration')"
+_CORRECTED_WINDOW_SESSIONS_SQL = correction_sql(WINDOW_SESSIONS_SQL, referrer="referrer")
+
+LANDING_PAGES_SQL = f"""
+SELECT replace(landing_title, ' - Acme', '') AS landing_title, CAST(start_ts AS DATE) AS date,
+       count(*) AS sessions, count(*) FILTER (WHERE n_hits = 1) AS single_hit,
+       count(*) FILTER (WHERE n_hits = 1) / count(*) AS bounce_rate, sum(n_views) AS views
+FROM ({WINDOW_SESSIONS_SQL}) GROUP BY ALL
+"""
+
+EXIT_PAGES_SQL = f"""
+WITH v AS (SELECT * FROM ({WINDOW_SESSION_HITS_SQL}) WHERE event_name = 'page_view'),
+e AS (
+  SELECT page_title, count(*) AS exits FROM (
+    SELECT session_id, page_title FROM v
+    QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY ts DESC, hit_id DESC) = 1
+  ) GROUP BY page_title
+),
+p AS (SELECT page_title, count(*) AS page_views FROM v GROUP BY page_title)
+SELECT e.page_title, e.exits, p.page_views, e.exits / p.page_views AS exit_rate
+FROM e LEFT JOIN p ON e.page_title IS NOT DISTINCT FROM p.page_title
+"""
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH v AS (
+  SELECT session_id, page_title AS to_title,
+         lag(page_title) OVER (PARTITION BY session_id ORDER BY ts, hit_id) AS from_title,
+         row_number() OVER (PARTITION BY session_id ORDER BY ts, hit_id) AS k
+  FROM ({WINDOW_SESSION_HITS_SQL}) WHERE event_name = 'page_view'
+)
+SELECT from_title, to_title, count(*) AS transitions, count(DISTINCT session_id) AS sessions
+FROM v WHERE k > 1 AND from_title IS NOT NULL AND to_title IS NOT NULL GROUP BY ALL
+"""
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+SELECT channel,
+       CASE WHEN n_hits = 1 THEN '1' WHEN n_hits = 2 THEN '2' WHEN n_hits = 3 THEN '3'
+            WHEN n_hits <= 5 THEN '4-5' WHEN n_hits <= 10 THEN '6-10' WHEN n_hits <= 20 THEN '11-20'
+            ELSE '21+' END AS bucket,
+       count(*) AS sessions, avg(duration_sec) AS mean_duration_sec
+FROM ({_CORRECTED_WINDOW_SESSIONS_SQL}) GROUP BY ALL
+"""
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH s AS (
+  SELECT session_id, CAST(any_value(session_start_ts) AS DATE) AS date,
+         min((ts, hit_id)) FILTER (WHERE event_name = 'page_view') AS first_view,
+         max((ts, hit_id)) FILTER (WHERE event_name IN {_GOALS_SQL}) AS last_goal,
+         bool_or(event_name = 'user_engagement' OR coalesce(engagement_sec >= 10, false)) AS eng
+  FROM ({WINDOW_SESSION_HITS_SQL}) GROUP BY session_id
+)
+SELECT date, count(*) AS sessions,
+       count(*) FILTER (WHERE first_view IS NOT NULL) AS viewed,
+       count(*) FILTER (WHERE first_view IS NOT NULL AND eng) AS engaged,
+       count(*) FILTER (WHERE first_view IS NOT NULL AND eng AND last_goal >= first_view) AS converted
+FROM s GROUP BY date
+"""
+
+CHANNEL_MIX_WEEKLY_SQL = f"""
+SELECT week, channel, sessions, sessions / sum(sessions) OVER (PARTITION BY week) AS share FROM (
+  SELECT CAST(date_trunc('week', start_ts) AS DATE) AS week, channel, count(*) AS sessions
+  FROM ({_CORRECTED_WINDOW_SESSIONS_SQL}) GROUP BY ALL
+)
+"""
+
+NEW_RETURNING_USERS_SQL = f"""
+WITH f AS (SELECT user_id, min(date) AS first_date FROM hits WHERE user_id IS NOT NULL GROUP BY user_id),
+a AS (SELECT DISTINCT user_id, date FROM ({WINDOW_HITS_SQL}) WHERE user_id IS NOT NULL)
+SELECT a.date, count(*) FILTER (WHERE f.first_date = a.date) AS new_users,
+       count(*) FILTER (WHERE f.first_date < a.date) AS returning_users
+FROM a JOIN f USING (user_id) GROUP BY a.date
+"""
+
+WEEKLY_USER_COHORTS_SQL = f"""
+WITH f AS (
+  SELECT user_id, CAST(date_trunc('week', min(date)) AS DATE) AS cohort_week
+  FROM hits WHERE user_id IS NOT NULL GROUP BY user_id
+),
+sz AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY cohort_week),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', date) AS DATE) AS week
+      FROM ({WINDOW_HITS_SQL}) WHERE user_id IS NOT NULL)
+SELECT f.cohort_week, CAST((a.week - f.cohort_week) / 7 AS INTEGER) AS week_offset,
+       count(*) AS active_users, any_value(sz.cohort_size) AS cohort_size
+FROM a JOIN f USING (user_id) JOIN sz USING (cohort_week) GROUP BY 1, 2
+"""
+
+FIRST_LAST_TOUCH_SQL = f"""
+WITH s AS ({correction_sql(SESSIONS_SQL, referrer="referrer")}),
+c AS (SELECT hit_id, user_id, session_id FROM ({DATED_SESSION_HITS_SQL})
+      WHERE event_name IN {_GOALS_SQL} AND user_id IS NOT NULL),
+fu AS (SELECT user_id, channel FROM s WHERE user_id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY start_ts, session_id) = 1)
+SELECT 'last_touch' AS model, s.channel, count(*) AS conversions FROM c JOIN s USING (session_id) GROUP BY ALL
+UNION ALL
+SELECT 'first_touch', fu.channel, count(*) FROM c JOIN fu USING (user_id) GROUP BY ALL
+"""
+
+UNLISTED_REFERRERS_SQL = f"""
+SELECT strftime(CAST(start_ts AS DATE), '%Y%m') AS year_month, source, count(*) AS sessions,
+       count(DISTINCT user_id) AS users
+FROM ({WINDOW_SESSIONS_SQL})
+WHERE medium = 'referral'
+  AND (source IS NULL OR source NOT IN (SELECT source FROM referral_sites WHERE source IS NOT NULL))
+GROUP BY ALL
+"""
+
+REFERRAL_CATEGORIES_SQL = f"""
+WITH c AS ({correction_sql(
+    "SELECT session_id, start_ts, referrer, source AS raw_source, source, medium, channel "
+    f"FROM ({WINDOW_SESSIONS_SQL}) WHERE medium = 'referral'", referrer="referrer")}),
+h AS (SELECT *, CASE WHEN contains(referrer, '://')
+                     THEN lower(regexp_extract(referrer, '^.*?://([^/?:]*)', 1)) END AS host FROM c)
+SELECT CAST(start_ts AS DATE) AS date,
+       CASE WHEN host = 'acme.example' OR ends_with(host, '.acme.example') THEN 'own_site'
+            WHEN medium = 'social' THEN 'social'
+            WHEN raw_source IN (SELECT source FROM referral_sites WHERE media_type = 'News') THEN 'news'
+            ELSE 'other' END AS category,
+       count(*) AS sessions
+FROM h GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.functions import html as H
 from sitepulse.functions.text import matches, normalize_title, prefixed_url
-from sitepulse.operators.hits import is_event
+from sitepulse.operators.hits import WINDOW_HITS_SQL, is_event
 
 
 def _title_allowed(cfg: SiteConfig) -> F.Column:
@@ -147,3 +147,85 @@ def catalogued(hits: DataFrame, page_set: DataFrame) -> DataFrame:
     practice, is broadcast once its measured size is known.
     """
     return hits.join(page_set.select("page_title").distinct(), "page_title", "left_semi")
+
+
+# DuckDB statements of the catalogue chain for the default window; the tests
+# compare the Spark results with them.
+PAGE_CATALOG_SQL = f"""
+SELECT replace(page_title, ' - Acme', '') AS page_title, 'http://' || page_url AS page_url, views
+FROM (
+  SELECT page_title, page_url, count(*) FILTER (WHERE event_name = 'page_view') AS views
+  FROM ({WINDOW_HITS_SQL})
+  WHERE page_title IS NOT NULL AND page_title NOT IN ('Page not found - Acme', '(not set)', '')
+    AND page_url IS NOT NULL
+    AND regexp_matches(page_url, 'acme.example') AND NOT regexp_matches(page_url, 'acme.example/people')
+  GROUP BY page_title, page_url
+) WHERE views >= 100
+"""
+
+PAGE_HTML_LATEST_SQL = f"""
+WITH cat AS ({PAGE_CATALOG_SQL}),
+latest AS (
+  SELECT url, max(fetched_at) AS fetched_at, arg_max(html, fetched_at) AS html
+  FROM page_html WHERE http_status = 200 AND html IS NOT NULL GROUP BY url
+)
+SELECT c.page_title, c.page_url, c.views, l.fetched_at, l.html
+FROM cat c LEFT JOIN latest l ON c.page_url = l.url
+"""
+
+_SQL_HEAD = (r"regexp_extract(regexp_replace(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), "
+             r"'(?is)<script\b[^>]*>.*?</script\s*>', '', 'g'), '(?is)<head\b[^>]*>(.*?)(?:</head\s*>|<body\b|$)', 1)")
+_SQL_TITLE_RE = r"'(?is)<title\b[^>]*>(.*?)</title\s*>'"
+SQL_HEAD_TITLE = (
+    f"CASE WHEN regexp_matches({_SQL_HEAD}, {_SQL_TITLE_RE}) THEN "
+    f"replace(replace(replace(replace(replace(regexp_extract({_SQL_HEAD}, {_SQL_TITLE_RE}, 1), "
+    "'&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), '&#39;', ''''), '&amp;', '&') END"
+)
+SQL_BLOCK = (r"list_filter(regexp_extract_all(regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), "
+             r"'(?is)<script\b[^>]*>(.*?)</script\s*>', 1), lambda x: regexp_matches(x, 'schema.org'))")
+SQL_PROGRAM = "nullif(regexp_extract(block, 'articleSection\":\"([^\"]+)\"', 1), '')"
+SQL_KEYWORDS = r"""regexp_replace(regexp_replace(block, '(?s)^.*keywords":\[', ''), '(?s)\].*$', '')"""
+SQL_PAGE_TYPE = ("CASE WHEN contains(lower(metadata), 'article') THEN 'Article' "
+                 "WHEN contains(lower(metadata), 'report') THEN 'Report' ELSE '' END")
+SQL_ICON = ("CAST(CASE WHEN contains(lower(metadata), 'article') THEN 4 "
+            "WHEN contains(lower(metadata), 'report') THEN 1 ELSE 5 END AS INTEGER)")
+
+HTML_TITLE_SQL = f"SELECT url, fetched_at, {SQL_HEAD_TITLE} AS title FROM page_html"
+JSONLD_BLOCK_SQL = (f"SELECT url, fetched_at, {SQL_BLOCK}[2] AS block, "
+                    f"CAST(coalesce(len({SQL_BLOCK}), 0) AS INTEGER) AS n_blocks FROM page_html")
+PAGE_PROGRAM_SQL = f"SELECT url, fetched_at, {SQL_PROGRAM} AS program FROM ({JSONLD_BLOCK_SQL})"
+PAGE_KEYWORDS_SQL = f"SELECT url, fetched_at, {SQL_KEYWORDS} AS metadata FROM ({JSONLD_BLOCK_SQL})"
+PAGE_CLASSIFY_SQL = (f"SELECT url, fetched_at, {SQL_PAGE_TYPE} AS page_type, {SQL_ICON} AS icon "
+                     f"FROM ({PAGE_KEYWORDS_SQL})")
+
+PAGE_METADATA_SQL = f"""
+WITH ph AS ({PAGE_HTML_LATEST_SQL}),
+b AS (SELECT *, {SQL_HEAD_TITLE} AS scraped, {SQL_BLOCK}[2] AS block FROM ph),
+m AS (SELECT *, replace(coalesce(scraped, page_title), ' - Acme', '') AS title, {SQL_PROGRAM} AS program,
+             {SQL_KEYWORDS} AS metadata FROM b)
+SELECT title AS page_title, page_url, views, program, metadata, {SQL_PAGE_TYPE} AS page_type, {SQL_ICON} AS icon
+FROM m
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY views DESC, page_url) = 1
+"""
+
+DUPLICATE_TITLE_SQL = f"""
+SELECT page_title, count(*) AS n_urls, first(page_url ORDER BY views DESC, page_url) AS kept_url,
+       sum(views) AS total_views
+FROM ({PAGE_CATALOG_SQL}) GROUP BY page_title HAVING count(*) >= 2
+"""
+
+PAGE_SAMPLE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY views DESC, page_title, page_url) AS INTEGER) AS rank,
+       page_title, page_url, views
+FROM ({PAGE_CATALOG_SQL}) ORDER BY views DESC, page_title, page_url LIMIT 5
+"""
+
+CATALOGUED_HITS_SQL = (
+    f"SELECT * FROM (SELECT * REPLACE (replace(page_title, ' - Acme', '') AS page_title) FROM ({WINDOW_HITS_SQL})) "
+    f"WHERE page_title IN (SELECT page_title FROM ({PAGE_METADATA_SQL}))"
+)
+
+CATALOGUED_PAGE_HITS_SQL = f"""
+SELECT page_title, date, count(*) AS hits, count(*) FILTER (WHERE event_name = 'page_view') AS views
+FROM ({CATALOGUED_HITS_SQL}) GROUP BY page_title, date
+"""

@@ -48,3 +48,17 @@ def is_event(name: str) -> F.Column:
 
 def is_any_event(names: tuple[str, ...] | list[str]) -> F.Column:
     return F.coalesce(F.col("event_name").isin(list(names)), F.lit(False))
+
+
+# DuckDB statements used by the tests. They state the default window
+# (2025-01-01 to 2025-03-31) and site suffix literally.
+DEDUP_HITS_SQL = "SELECT DISTINCT ON (hit_id) * FROM hits"
+WINDOW_HITS_SQL = (
+    "SELECT DISTINCT ON (hit_id) * FROM hits "
+    "WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
+)
+WINDOW_HITS_NORM_SQL = f"SELECT * REPLACE (replace(page_title, ' - Acme', '') AS page_title) FROM ({WINDOW_HITS_SQL})"
+TITLE_NORMALIZE_SQL = (
+    "SELECT DISTINCT page_title, replace(page_title, ' - Acme', '') AS normalized "
+    "FROM hits WHERE page_title IS NOT NULL"
+)

@@ -55,3 +55,21 @@ def field_roles(field_list: DataFrame) -> DataFrame:
             .when(F.col("type") == "METRIC", F.lit("metric"))
             .otherwise(F.lit("unknown")))
     return field_list.select("name", role.alias("role"))
+
+
+# DuckDB statements; the tests compare against them.
+FIELD_LIST_SPLIT_SQL = """
+SELECT name, CASE WHEN type = 'DIMENSION' THEN 'dimension' WHEN type = 'METRIC' THEN 'metric'
+                  ELSE 'unknown' END AS role
+FROM field_list
+"""
+
+REFERRAL_LOOKUP_SQL = """
+WITH d AS (SELECT DISTINCT source, media, media_type, media_subtype FROM referral_sites)
+SELECT source, media, media_type, media_subtype, n > 1 AS conflict FROM (
+  SELECT *, count(*) OVER (PARTITION BY source) AS n,
+         row_number() OVER (PARTITION BY source ORDER BY media NULLS FIRST, media_type NULLS FIRST,
+                            media_subtype NULLS FIRST) AS rn
+  FROM d
+) WHERE rn = 1
+"""

@@ -226,14 +226,31 @@ SELECT hit_id, session_id, hit_number, session_source, session_medium, session_c
 FROM ({SESSIONIZED_HITS_SQL})
 """
 
-SESSION_TABLE_SQL = f"""
+SESSIONS_SQL = f"""
 WITH s AS ({SESSIONIZED_HITS_SQL})
 SELECT session_id, any_value(user_id) AS user_id, min(ts) AS start_ts, max(ts) AS end_ts,
        count(*) AS n_hits, count(*) FILTER (WHERE event_name = 'page_view') AS n_views,
        max(page_title) FILTER (WHERE hit_number = 1) AS landing_title,
        max(page_url) FILTER (WHERE hit_number = 1) AS landing_url,
        any_value(session_source) AS source, any_value(session_medium) AS medium,
-       any_value(session_channel) AS channel,
-       epoch_us(max(ts)) / 1e6 - epoch_us(min(ts)) / 1e6 AS duration_sec
+       any_value(session_channel) AS channel, any_value(session_referrer) AS referrer,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_sec
 FROM s GROUP BY session_id
 """
+
+SESSION_TABLE_SQL = f"SELECT * EXCLUDE (referrer) FROM ({SESSIONS_SQL})"
+
+WINDOW_SESSIONS_SQL = (f"SELECT * FROM ({SESSIONS_SQL}) "
+                       "WHERE CAST(start_ts AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'")
+
+# Hits (titles normalised) of sessions that start in the default window.
+WINDOW_SESSION_HITS_SQL = (
+    f"SELECT * REPLACE (replace(page_title, ' - Acme', '') AS page_title) FROM ({SESSIONIZED_HITS_SQL}) "
+    "WHERE CAST(session_start_ts AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
+)
+
+# Sessionised hits dated in the default window, titles normalised.
+DATED_SESSION_HITS_SQL = (
+    f"SELECT * REPLACE (replace(page_title, ' - Acme', '') AS page_title) FROM ({SESSIONIZED_HITS_SQL}) "
+    "WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
+)

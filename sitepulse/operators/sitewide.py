@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.functions.attribution import correct_attribution
 from sitepulse.functions.text import week_start, year_month
-from sitepulse.operators.hits import is_any_event, is_event
+from sitepulse.functions.attribution import correction_sql
+from sitepulse.operators.catalog import CATALOGUED_HITS_SQL, PAGE_METADATA_SQL
+from sitepulse.operators.hits import WINDOW_HITS_SQL, is_any_event, is_event
+from sitepulse.operators.sessions import DATED_SESSION_HITS_SQL
 
 
 def monthly_views(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -142,3 +145,82 @@ def email_traffic(acq: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame
     return (acq.where(F.col("channel") == F.lit(cfg.email_channel))
             .select("page_title", "date", "sessions", "downloads", "form_submissions"))
 
+
+
+# DuckDB statements for the default window; the tests compare against them.
+_GOALS_SQL = "('form_submit', 'download', 'donation', 'event_registration')"
+
+MONTHLY_VIEWS_SQL = f"""
+SELECT strftime(date, '%Y%m') AS year_month, count(*) FILTER (WHERE event_name = 'page_view') AS views
+FROM ({WINDOW_HITS_SQL}) GROUP BY ALL
+"""
+
+SITEWIDE_GEOGRAPHY_SQL = f"""
+SELECT CASE WHEN grouping(country) = 1 THEN 'all' WHEN grouping(region) = 1 THEN 'country' ELSE 'region' END
+       AS level, country, region, count(*) AS views
+FROM ({WINDOW_HITS_SQL}) WHERE event_name = 'page_view' GROUP BY ROLLUP (country, region)
+"""
+
+DAILY_USERS_SESSIONS_SQL = f"""
+SELECT date, count(*) AS hits, count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE event_name = 'page_view') AS views
+FROM ({DATED_SESSION_HITS_SQL}) GROUP BY date
+"""
+
+DAILY_SITE_SUMMARY_SQL = f"""
+SELECT date, count(*) FILTER (WHERE event_name = 'page_view') AS views, count(DISTINCT user_id) AS users,
+       count(DISTINCT session_id) AS sessions,
+       CAST(sum(engagement_sec) AS DOUBLE) / nullif(count(DISTINCT user_id), 0) AS engagement_per_user,
+       count(*) FILTER (WHERE event_name IN {_GOALS_SQL}) AS conversions
+FROM ({DATED_SESSION_HITS_SQL}) GROUP BY date
+"""
+
+LATE_HIT_REPORT_SQL = f"""
+SELECT date, count(*) AS hits,
+       count(*) FILTER (WHERE received_at >= CAST(date + INTERVAL 1 DAY AS TIMESTAMP)) AS late_hits,
+       count(*) FILTER (WHERE received_at >= CAST(date + INTERVAL 8 DAY AS TIMESTAMP)) AS very_late_hits,
+       max(epoch_us(received_at) - epoch_us(ts)) / 3.6e9 AS max_delay_hours
+FROM ({WINDOW_HITS_SQL}) GROUP BY date
+"""
+
+COUNTRY_PAGE_RANKING_SQL = f"""
+WITH v AS (
+  SELECT country, page_title, count(*) AS views FROM ({CATALOGUED_HITS_SQL})
+  WHERE event_name = 'page_view' GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY country ORDER BY views DESC, page_title) AS rank,
+         sum(views) OVER (PARTITION BY country) AS total FROM v
+)
+SELECT country, CAST(rank AS INTEGER) AS rank, page_title, views, views / total AS country_share
+FROM r WHERE rank <= 5
+"""
+
+CONTENT_TYPE_PERFORMANCE_SQL = f"""
+SELECT m.page_type, strftime(h.date, '%Y%m') AS year_month, count(*) AS views,
+       count(DISTINCT h.user_id) AS users, count(DISTINCT h.page_title) AS pages
+FROM ({CATALOGUED_HITS_SQL}) h JOIN ({PAGE_METADATA_SQL}) m ON h.page_title = m.page_title
+WHERE h.event_name = 'page_view' GROUP BY ALL
+"""
+
+PROGRAM_PERFORMANCE_SQL = f"""
+SELECT m.program, strftime(h.date, '%Y%m') AS year_month,
+       count(*) FILTER (WHERE h.event_name = 'page_view') AS views,
+       count(*) FILTER (WHERE h.event_name IN {_GOALS_SQL}) AS conversions,
+       count(DISTINCT h.page_title) AS pages
+FROM ({CATALOGUED_HITS_SQL}) h JOIN ({PAGE_METADATA_SQL}) m ON h.page_title = m.page_title GROUP BY ALL
+"""
+
+TOP_PAGES_PER_CHANNEL_SQL = f"""
+WITH v AS (
+  SELECT page_title, session_source AS source, session_medium AS medium, session_channel AS channel,
+         session_referrer AS referrer
+  FROM ({DATED_SESSION_HITS_SQL})
+  WHERE event_name = 'page_view' AND page_title IN (SELECT page_title FROM ({PAGE_METADATA_SQL}))
+), c AS (
+  SELECT channel, page_title, count(*) AS views FROM ({correction_sql("SELECT * FROM v", referrer="referrer")})
+  GROUP BY ALL
+)
+SELECT channel, CAST(rank AS INTEGER) AS rank, page_title, views FROM (
+  SELECT *, row_number() OVER (PARTITION BY channel ORDER BY views DESC, page_title) AS rank FROM c
+) WHERE rank <= 10
+"""

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
-from sitepulse.functions.attribution import correct_attribution
+from sitepulse.functions.attribution import correct_attribution, correction_sql
 from sitepulse.functions.text import duration_label, referrer_host
-from sitepulse.operators.hits import is_any_event, is_event
+from sitepulse.operators.catalog import CATALOGUED_HITS_SQL, PAGE_METADATA_SQL
+from sitepulse.operators.hits import WINDOW_HITS_NORM_SQL, is_any_event, is_event
+from sitepulse.operators.sessions import DATED_SESSION_HITS_SQL
 
 REPORT_KEYS = ["page_title", "date", "page_referrer"]
 SESSION_KEYS = REPORT_KEYS + ["session_source", "session_medium", "session_channel"]
@@ -183,3 +185,135 @@ def engaged_views(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG, min_sec: fl
         F.count_if(F.coalesce(F.col("engagement_sec") >= F.lit(threshold), F.lit(False))).alias("engaged_views"),
     )
     return agg.withColumn("engaged_rate", F.col("engaged_views") / F.col("views"))
+
+
+# DuckDB statements of the reports for the default window; the tests compare
+# the Spark results with them.
+CATALOGUED_SESSION_HITS_SQL = (
+    f"SELECT * FROM ({DATED_SESSION_HITS_SQL}) WHERE page_title IN (SELECT page_title FROM ({PAGE_METADATA_SQL}))"
+)
+
+SESSION_SOURCE_REPORT_SQL = f"""
+SELECT page_title, date, page_referrer, session_source, session_medium, session_channel,
+       count(DISTINCT session_id) AS sessions, count(*) FILTER (WHERE event_name = 'page_view') AS views
+FROM ({CATALOGUED_SESSION_HITS_SQL}) GROUP BY ALL
+"""
+
+CONVERSION_REPORT_SQL = f"""
+SELECT page_title, date, page_referrer, source, medium, channel,
+       count(*) FILTER (WHERE event_name = 'form_submit') AS form_submissions,
+       count(*) FILTER (WHERE event_name = 'download') AS downloads
+FROM ({CATALOGUED_HITS_SQL}) GROUP BY ALL
+"""
+
+PAGE_EVENT_METRICS_SQL = f"""
+SELECT page_title, date, count(*) FILTER (WHERE event_name = 'page_view') AS views,
+       sum(engagement_sec) AS engagement_sec,
+       count(*) FILTER (WHERE event_name = 'form_submit') AS form_submits,
+       count(*) FILTER (WHERE event_name = 'download') AS downloads,
+       count(*) FILTER (WHERE event_name = 'donation') AS donations,
+       count(*) FILTER (WHERE event_name = 'event_registration') AS event_registrations
+FROM ({WINDOW_HITS_NORM_SQL}) WHERE page_title IS NOT NULL GROUP BY ALL
+"""
+
+PAGE_METRICS_SQL = f"""
+SELECT d.page_title, d.date, d.views, d.total_users, d.engagement_duration, m.page_type, m.icon
+FROM (
+  SELECT page_title, date, count(*) FILTER (WHERE event_name = 'page_view') AS views,
+         count(DISTINCT user_id) AS total_users,
+         CAST(sum(engagement_sec) AS DOUBLE) / nullif(count(DISTINCT user_id), 0) AS engagement_duration
+  FROM ({CATALOGUED_HITS_SQL}) GROUP BY ALL
+) d LEFT JOIN ({PAGE_METADATA_SQL}) m ON d.page_title = m.page_title
+"""
+
+ENGAGEMENT_LABEL_SQL = f"""
+SELECT page_title, date,
+       CASE WHEN s IS NULL THEN NULL ELSE CAST(s // 60 AS VARCHAR) || ':' || lpad(CAST(s % 60 AS VARCHAR), 2, '0') END
+       AS label
+FROM (SELECT *, CAST(round_even(engagement_duration, 0) AS BIGINT) AS s FROM ({PAGE_METRICS_SQL}))
+"""
+
+_SESSION_CELLS_SQL = (
+    "SELECT page_title, date, page_referrer, session_source AS source, session_medium AS medium, "
+    f"session_channel AS channel, sessions, views FROM ({SESSION_SOURCE_REPORT_SQL})"
+)
+
+SOCIAL_TRAFFIC_SQL = f"""
+SELECT page_title, date, source, CAST(sum(sessions) AS BIGINT) AS sessions, CAST(sum(views) AS BIGINT) AS page_views
+FROM ({correction_sql(_SESSION_CELLS_SQL)}) WHERE medium = 'social' GROUP BY ALL
+"""
+
+GEO_TRAFFIC_SQL = f"""
+SELECT * FROM (
+  SELECT page_title, date, region, country, count(*) FILTER (WHERE event_name = 'page_view') AS region_page_views
+  FROM ({CATALOGUED_HITS_SQL}) GROUP BY ALL
+) WHERE region_page_views >= 5
+"""
+
+ACQUISITION_SQL = f"""
+WITH s AS (
+  SELECT page_title, date, channel, CAST(sum(sessions) AS BIGINT) AS sessions
+  FROM ({correction_sql(_SESSION_CELLS_SQL)}) GROUP BY ALL
+), c AS (
+  SELECT page_title, date, channel, CAST(sum(downloads) AS BIGINT) AS downloads,
+         CAST(sum(form_submissions) AS BIGINT) AS form_submissions
+  FROM ({correction_sql(CONVERSION_REPORT_SQL)}) GROUP BY ALL
+)
+SELECT s.page_title, s.date, s.channel, s.sessions, c.downloads, c.form_submissions
+FROM s LEFT JOIN c ON s.page_title IS NOT DISTINCT FROM c.page_title AND s.date IS NOT DISTINCT FROM c.date
+  AND s.channel IS NOT DISTINCT FROM c.channel
+"""
+
+MEDIA_REFERRALS_SQL = f"""
+WITH l AS (SELECT DISTINCT source, media, media_type, media_subtype FROM referral_sites),
+r AS (
+  SELECT s.page_title, s.date, s.page_referrer, s.sessions, l.source, l.media, l.media_type, l.media_subtype
+  FROM ({SESSION_SOURCE_REPORT_SQL}) s JOIN l ON s.session_source = l.source
+  WHERE s.session_medium = 'referral'
+)
+SELECT page_title, date, source, media, media_type, media_subtype, CAST(sum(sessions) AS BIGINT) AS sessions
+FROM r
+WHERE regexp_replace(regexp_replace(page_referrer, '(?s)^.*https://', ''), '(?s)/.*$', '') <> 'acme.example'
+GROUP BY ALL HAVING sum(sessions) >= 3
+"""
+
+_CHANNEL_ROWS_SQL = f"""
+WITH a AS ({ACQUISITION_SQL}),
+lng AS (
+  SELECT page_title, date, channel, 'Sessions' AS type, sessions AS count FROM a
+  UNION ALL SELECT page_title, date, channel, 'Downloads', downloads FROM a
+  UNION ALL SELECT page_title, date, channel, 'Form Submissions', form_submissions FROM a
+),
+k AS (SELECT *, count(*) OVER (PARTITION BY page_title, date, type) AS n FROM lng
+      WHERE count IS NOT NULL AND count > 0 AND channel IS NOT NULL AND channel <> 'Unassigned'),
+m AS ({PAGE_METRICS_SQL})
+SELECT k.page_title, k.date, k.channel, k.type, CAST(k.count AS BIGINT) AS count, m.total_users,
+       m.engagement_duration, round_even(m.views / k.n, 2) AS page_views, m.views
+FROM k LEFT JOIN m ON k.page_title = m.page_title AND k.date = m.date
+"""
+
+CHANNEL_FACT_SQL = f"SELECT * EXCLUDE (views) FROM ({_CHANNEL_ROWS_SQL})"
+
+VIEW_ALLOCATION_SQL = f"""
+SELECT page_title, date, type, count(*) AS n_channels, any_value(views) AS views, sum(page_views) AS allocated
+FROM ({_CHANNEL_ROWS_SQL}) GROUP BY ALL
+"""
+
+GOAL_CONVERSIONS_SQL = f"""
+SELECT page_title, date, channel, event_name AS goal, count(*) AS conversions
+FROM ({correction_sql(CATALOGUED_HITS_SQL)})
+WHERE event_name IN ('form_submit', 'download', 'donation', 'event_registration') GROUP BY ALL
+"""
+
+ENGAGED_VIEWS_SQL = f"""
+SELECT page_title, date, count(*) AS views, count(*) FILTER (WHERE engagement_sec >= 10) AS engaged_views,
+       count(*) FILTER (WHERE engagement_sec >= 10) / count(*) AS engaged_rate
+FROM ({CATALOGUED_HITS_SQL}) WHERE event_name = 'page_view' GROUP BY ALL
+"""
+
+_DEDUP_NORM_HITS_SQL = (
+    "SELECT * REPLACE (replace(page_title, ' - Acme', '') AS page_title) FROM (SELECT DISTINCT ON (hit_id) * FROM hits)"
+)
+ATTRIBUTION_CORRECT_SQL = (
+    f"SELECT hit_id, page_title, source, medium, channel FROM ({correction_sql(_DEDUP_NORM_HITS_SQL)})"
+)

@@ -48,26 +48,34 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), 6)
+        return float(v)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat(sep=" ") if hasattr(v, "hour") else v.isoformat()
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
 def rows_of_spark(df, cols=None):
     cols = cols or df.columns
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=repr)
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql, cols):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in cols]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=repr)
+    return sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_sort_key)
 
 
 def assert_same(df, con, sql, cols=None):
@@ -75,5 +83,5 @@ def assert_same(df, con, sql, cols=None):
     got = rows_of_spark(df, cols)
     want = rows_of_duck(con, sql, cols)
     assert len(got) == len(want), f"rows: spark {len(got)} vs duckdb {len(want)}"
-    bad = [(a, b) for a, b in zip(got, want) if a != b]
+    bad = [(a, b) for a, b in zip(got, want) if not all(_close(x, y) for x, y in zip(a, b))]
     assert not bad, f"{len(bad)} differing rows, first: {bad[:3]}"

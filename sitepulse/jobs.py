@@ -18,7 +18,8 @@ from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
 from sitepulse.functions import html as H
 from sitepulse.functions.attribution import correct_attribution
 from sitepulse.functions.text import referrer_host
-from sitepulse.operators import behaviour, catalog, lookup, sitewide, traffic, warehouse
+from sitepulse.operators import approx, behaviour, catalog, lookup, sitewide, traffic, warehouse
+from sitepulse.operators.hits import in_window
 from sitepulse.operators.hits import dedup_hits, title_normalization, with_normalized_title
 from sitepulse.plans import load as loads
 from sitepulse.plans.workbench import Workbench
@@ -449,3 +450,26 @@ def load_restart(spark: SparkSession, base_dir: str, run_date: Date = None,
     wh = loads.Warehouse(spark, warehouse_root) if warehouse_root else _fresh_warehouse(spark, base_dir, None)
     return loads.load_restart(spark, base_dir, wh, run_date, cfg)
 
+
+
+# ------------------------------------------------------------------- approx
+def approx_daily_users(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                       cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    b = _bench(spark, base_dir, start, end, cfg)
+    return approx.approx_daily_users(in_window(b.hits, b.start, b.end))
+
+
+def approx_page_sessions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                         cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    b = _bench(spark, base_dir, start, end, cfg)
+    return approx.approx_page_sessions(in_window(b.sessionized, b.start, b.end), cfg)
+
+
+def approx_engagement_quantiles(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                                cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    return approx.approx_engagement_quantiles(_bench(spark, base_dir, start, end, cfg).window, cfg)
+
+
+def approx_top_pages(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                     cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    return approx.approx_top_pages(_bench(spark, base_dir, start, end, cfg).window, cfg)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sitepulse.sources.tables import HITS_SCHEMA, read_table
 
@@ -37,5 +38,6 @@ def validate_hits(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
     """
     raw = read_table(spark, base_dir, "hits")
     classify_hits(raw).write.mode("overwrite").partitionBy("reason").parquet(out_dir)
-    stored = spark.read.schema(HITS_SCHEMA.add("reason", "string")).parquet(out_dir)
+    schema = T.StructType(HITS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
+    stored = spark.read.schema(schema).parquet(out_dir)
     return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

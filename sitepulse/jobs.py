@@ -18,7 +18,7 @@ from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
 from sitepulse.functions import html as H
 from sitepulse.functions.attribution import correct_attribution
 from sitepulse.functions.text import referrer_host
-from sitepulse.operators import approx, behaviour, catalog, lookup, sitewide, traffic, warehouse
+from sitepulse.operators import approx, behaviour, catalog, graph, lookup, sitewide, traffic, warehouse
 from sitepulse.operators.hits import in_window
 from sitepulse.operators.hits import dedup_hits, title_normalization, with_normalized_title
 from sitepulse.plans import load as loads
@@ -473,3 +473,13 @@ def approx_engagement_quantiles(spark: SparkSession, base_dir: str, start: Date
 def approx_top_pages(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                      cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     return approx.approx_top_pages(_bench(spark, base_dir, start, end, cfg).window, cfg)
+
+
+# -------------------------------------------------------------------- graph
+def page_rank_transitions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                          damping: float = 0.85, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Random-surfer score of each page over the page-to-page transition graph."""
+    moves = page_transitions(spark, base_dir, start, end, cfg)
+    edges = moves.select(F.col("from_title").alias("src"), F.col("to_title").alias("dst"),
+                         F.col("transitions").alias("w"))
+    return graph.page_rank(edges, damping)

@@ -18,7 +18,10 @@ from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
 from sitepulse.functions import html as H
 from sitepulse.functions.attribution import correct_attribution
 from sitepulse.functions.text import referrer_host
-from sitepulse.operators import approx, behaviour, catalog, graph, lookup, sitewide, traffic, warehouse
+from sitepulse.operators import (
+    approx, behaviour, catalog, fields, graph, lookup, models, sitewide, traffic, warehouse,
+)
+from sitepulse.functions.text import normalize_title
 from sitepulse.operators.hits import in_window
 from sitepulse.operators.hits import dedup_hits, title_normalization, with_normalized_title
 from sitepulse.plans import load as loads
@@ -483,3 +486,62 @@ def page_rank_transitions(spark: SparkSession, base_dir: str, start: Date = None
     edges = moves.select(F.col("from_title").alias("src"), F.col("to_title").alias("dst"),
                          F.col("transitions").alias("w"))
     return graph.page_rank(edges, damping)
+
+
+# ------------------------------------------------------------- field lists
+def field_report(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                 cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whatever dimensions and metrics the field list requests, over the window's hits."""
+    b = _bench(spark, base_dir, start, end, cfg)
+    dims, mets, _ = fields.requested_fields(b.tables.field_list)
+    return fields.field_report(in_window(b.sessionized, b.start, b.end), b.hits, b.sessions, dims, mets, cfg)
+
+
+def legacy_field_export(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                        out_dir: str | None = None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The field-list report written to a second warehouse (Parquet by date, plus CSV); read back."""
+    root = out_dir or fresh_dir(spark, "legacy-warehouse")
+    report = field_report(spark, base_dir, start, end, cfg)
+    if "date" in report.columns:
+        report.write.mode("overwrite").partitionBy("date").parquet(f"{root}/field_report")
+    else:
+        report.write.mode("overwrite").parquet(f"{root}/field_report")
+    stored = spark.read.parquet(f"{root}/field_report")
+    stored.write.mode("overwrite").option("header", True).csv(f"{root}/export/field_report")
+    return stored.select(*report.columns)
+
+
+# ------------------------------------------------------------------- models
+def _window_sessions_with_channel(b: Workbench) -> DataFrame:
+    return (behaviour.with_corrected_channel(b.sessions_in_window, b.cfg)
+            .withColumn("landing_title", normalize_title("landing_title", b.cfg.suffix)))
+
+
+def markov_channel_attribution(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                               cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Conversions attributed to channels by their removal effect on users' journeys."""
+    b = _bench(spark, base_dir, start, end, cfg)
+    conv = models.converted_sessions(b.hits_of_window_sessions, cfg)
+    sessions = _window_sessions_with_channel(b)
+    transitions = models.channel_transitions(sessions, conv)
+    total = (sessions.where(F.col("user_id").isNotNull()).join(conv, "session_id")
+             .where("converted").select("user_id").distinct().count())
+    rows = models.removal_effects(transitions, total)
+    return spark.createDataFrame(rows, "channel string, removal_effect double, conversions double")
+
+
+def conversion_propensity(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                          train_fraction: float = 0.8, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each session's chance to convert, from facts known when it starts."""
+    b = _bench(spark, base_dir, start, end, cfg)
+    conv = models.converted_sessions(b.hits_of_window_sessions, cfg)
+    features = models.session_features(_window_sessions_with_channel(b), conv)
+    cutoff = b.start + dt.timedelta(days=int(((b.end - b.start).days + 1) * train_fraction))
+    return models.propensity_scores(features, cutoff)
+
+
+def daily_views_forecast(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                         horizon: int = 7, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Next week's daily views per catalogued page (same-weekday mean of the last four weeks)."""
+    b = _bench(spark, base_dir, start, end, cfg)
+    return models.views_forecast(b.page_metrics.select("page_title", "date", "views"), b.end, horizon)

@@ -99,3 +99,23 @@ def test_allocated_views_add_up(spark):
     rows = jobs.view_allocation(spark, sf_dir("sf0.01")).where(F.col("views").isNotNull()).collect()
     assert rows
     assert all(abs(r.allocated - r.views) <= 0.005 * r.n_channels + 1e-9 for r in rows)
+
+
+def test_backfill_twice_equals_once(spark):
+    base = sf_dir("sf0.001")
+    t = Tables(spark, base)
+    wh = loads.seed_warehouse(spark, fresh_dir(spark, "wh"), t.warehouse_pages, t.load_marks)
+    before = loads.watermark(wh.marks()).first()["watermark"]
+    loads.historical_backfill(spark, base, wh, "2025-01-10", "2025-01-20")
+
+    def state():
+        facts = {n: sorted(map(tuple, wh.fact(n).collect()), key=repr) for n in
+                 ("traffic_all", "traffic_social", "traffic_geography", "referrals_media")}
+        return (facts, sorted(map(tuple, wh.dimension().collect()), key=repr),
+                sorted(map(tuple, wh.marks().drop("load_id").collect()), key=repr))
+
+    once = state()
+    loads.historical_backfill(spark, base, wh, "2025-01-10", "2025-01-20")
+    assert state() == once
+    # the backfill's marks carry end + 1 day and never move the watermark past its days
+    assert loads.watermark(wh.marks()).first()["watermark"] == max(before, dt.date(2025, 1, 21))

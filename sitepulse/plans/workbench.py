@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
 from sitepulse.operators import behaviour, catalog, lookup, sessions, traffic
 from sitepulse.operators.hits import in_window, window_hits, with_normalized_title
+from sitepulse.plans.storage import stage
 from sitepulse.sources.tables import Tables
 
 
@@ -81,7 +82,14 @@ class Workbench:
 
     @cached_property
     def metadata(self) -> DataFrame:
-        return catalog.page_metadata(self.html_latest, self.cfg)
+        """The page set of the window, written once to the shared folder and read back.
+
+        Every report restricts hits to it and several join it back; storing
+        it (one row per tracked page) keeps the catalogue and HTML work from
+        being repeated in each branch of a plan, and gives the planner its
+        exact size for broadcasting.
+        """
+        return stage(catalog.page_metadata(self.html_latest, self.cfg), "page-set")
 
     @cached_property
     def cat_hits(self) -> DataFrame:
@@ -145,7 +153,7 @@ class Workbench:
     # ---- materialisation ---------------------------------------------------
     def persist_core(self) -> "Workbench":
         """Keep the catalogued (sessionised) hits and metadata for reuse by several facts."""
-        for name in ("metadata", "cat_session_hits"):
+        for name in ("cat_session_hits",):
             df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
             self.__dict__[name] = df
             self._persisted.append(df)

@@ -85,8 +85,27 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Fan a scan out over the cluster when it yields fewer splits than cores.
+
+    A table stored as one large file with a single row group is read by one
+    task, and every map-side step after it (filters, projections, partial
+    aggregation) would run on one core. Large tables already arrive in many
+    splits and pass through unchanged. Filters and column pruning are still
+    pushed below the round-robin exchange into the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
-    """The input tables of one load, read lazily from one base folder."""
+    """The input tables of one load, read lazily from one base folder.
+
+    ``hits`` is spread over the cluster's cores when the stored file gives
+    fewer splits than that (see ``spread``).
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -94,5 +113,6 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
+            df = read_table(self.spark, self.base_dir, name)
+            return spread(df) if name == "hits" else df
         raise AttributeError(name)

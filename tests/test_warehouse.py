@@ -119,3 +119,19 @@ def test_backfill_twice_equals_once(spark):
     assert state() == once
     # the backfill's marks carry end + 1 day and never move the watermark past its days
     assert loads.watermark(wh.marks()).first()["watermark"] == max(before, dt.date(2025, 1, 21))
+
+
+def test_rerun_removes_stale_rows_of_dates_without_new_rows(spark):
+    base = sf_dir("sf0.001")
+    t = Tables(spark, base)
+    wh = loads.seed_warehouse(spark, fresh_dir(spark, "wh"), t.warehouse_pages, t.load_marks)
+    window = loads.LoadWindow(dt.date(2025, 3, 20), dt.date(2025, 4, 5))
+    # rows a stopped load left behind on a date without hits, so the rerun writes nothing
+    # for it (made up for the test)
+    stale_day = dt.date(2025, 4, 3)
+    stale = spark.createDataFrame([(999999, stale_day, "Nowhere", "Sessions", 1, 1, 1.0, 1.0, stale_day)],
+                                  "page_id long, date date, channel string, type string, count long, "
+                                  "total_users long, engagement_duration double, page_views double, date_added date")
+    wh.write_fact("traffic_all", stale)
+    loads.run_load(spark, base, wh, window, dt.date(2025, 4, 1), write_marks=False, export=False)
+    assert wh.fact("traffic_all").where(F.col("page_id") == 999999).count() == 0

@@ -119,12 +119,18 @@ def conversion_funnel(window_session_hits: DataFrame, cfg: SiteConfig = DEFAULT_
 
 def first_last_touch(window_session_hits: DataFrame, sessions: DataFrame,
                      cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Conversions credited to the first session's and the converting session's channel."""
+    """Conversions credited to the first session's and the converting session's channel.
+
+    Conversions are counted per session and per user before they meet the
+    session table, so a session or user with very many conversions adds one
+    row to each join.
+    """
     chan = with_corrected_channel(sessions, cfg)
     conv = window_session_hits.where(is_any_event(cfg.goals) & F.col("user_id").isNotNull()).select(
         "hit_id", "user_id", "session_id")
-    last = (conv.join(chan.select("session_id", F.col("channel").alias("c")), "session_id")
-            .groupBy("c").agg(F.count(F.lit(1)).alias("conversions"))
+    per_session = conv.groupBy("session_id").agg(F.count(F.lit(1)).alias("n"))
+    last = (per_session.join(chan.select("session_id", F.col("channel").alias("c")), "session_id")
+            .groupBy("c").agg(F.sum("n").alias("conversions"))
             .select(F.lit("last_touch").alias("model"), F.col("c").alias("channel"), "conversions"))
     first_channel = (chan.where(F.col("user_id").isNotNull()).groupBy("user_id")
                      .agg(F.min_by("channel", F.struct("start_ts", "session_id")).alias("c")))

@@ -6,11 +6,12 @@ own), so the id never depends on which load computed it.
 
 Scale: a single automated user can hold a large share of all hits, and an
 ordered window over ``user_id`` would put all of them in one task. Hits are
-therefore ordered inside (user, time bucket) partitions, and the few facts
+therefore ordered inside (owner, time bucket) partitions, and the few facts
 that cross a bucket boundary (last hit time, the open session's first hit and
-its hit count) are carried over through a per-bucket summary that is tiny in
-comparison: one row per user and active bucket. The hit table is shuffled
-once, by (user, bucket), and de-duplicated inside that same shuffle.
+its hit and view counts) are carried over through a per-bucket summary that is
+tiny in comparison: one row per owner and active bucket. The owner is the
+user, or the hit itself when it has no user. The hit table is shuffled once,
+by (owner, bucket), and de-duplicated inside that same shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
-from sitepulse.operators.hits import dedup_hits, is_event
+from sitepulse.operators.hits import is_event
 
 SESSION_COLUMNS = (
     "session_id", "hit_number", "view_number", "session_start_ts",
@@ -52,26 +53,30 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
     ``session_referrer``.
     A new session starts when the gap to the user's previous hit exceeds
     ``cfg.session_gap_minutes`` (exactly the gap continues the session).
+    Hits are grouped by owner: the user, or for a hit without a user the hit
+    itself, so such hits are one-hit sessions and never gather on one key.
     """
     gap = F.expr(f"INTERVAL {int(cfg.session_gap_minutes)} MINUTES")
     hit_cols = hits.columns
     running = Window.unboundedPreceding, Window.currentRow
+    owner_key = F.when(F.col("user_id").isNull(), F.concat(F.lit("h"), F.col("hit_id").cast("string"))).otherwise(
+        F.concat(F.lit("u"), F.col("user_id").cast("string")))
 
-    known = (hits.where(F.col("user_id").isNotNull())
+    owned = (hits.withColumn("_owner", owner_key)
              .withColumn("_bucket", F.date_trunc(bucket_unit, F.col("ts")))
-             .repartition("user_id", "_bucket")
-             .dropDuplicates(["user_id", "_bucket", "hit_id"]))
+             .repartition("_owner", "_bucket")
+             .dropDuplicates(["_owner", "_bucket", "hit_id"]))
 
-    by_user = Window.partitionBy("user_id").orderBy("_bucket")
-    by_bucket = Window.partitionBy("user_id", "_bucket").orderBy("ts", "hit_id")
+    by_owner = Window.partitionBy("_owner").orderBy("_bucket")
+    by_bucket = Window.partitionBy("_owner", "_bucket").orderBy("ts", "hit_id")
 
-    # Last hit time of the user's previous active bucket.
-    last_in_bucket = (known.groupBy("user_id", "_bucket").agg(F.max("ts").alias("_last_ts"))
-                      .withColumn("_prev_last", F.lag("_last_ts").over(by_user))
-                      .select("user_id", "_bucket", "_prev_last"))
+    # Last hit time of the owner's previous active bucket.
+    last_in_bucket = (owned.groupBy("_owner", "_bucket").agg(F.max("ts").alias("_last_ts"))
+                      .withColumn("_prev_last", F.lag("_last_ts").over(by_owner))
+                      .select("_owner", "_bucket", "_prev_last"))
 
     prev_ts = F.coalesce(F.lag("ts").over(by_bucket), F.col("_prev_last"))
-    local = (known.join(last_in_bucket, ["user_id", "_bucket"])
+    local = (owned.join(last_in_bucket, ["_owner", "_bucket"])
              .withColumn("_rn", F.row_number().over(by_bucket))
              .withColumn("_isv", is_event(cfg.page_view_event).cast("int"))
              .withColumn("_vcum", F.sum("_isv").over(by_bucket.rowsBetween(*running)))
@@ -80,28 +85,28 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
                          F.last(F.when(F.col("_new"), _start_struct()), ignorenulls=True)
                          .over(by_bucket.rowsBetween(*running))))
 
-    # Per bucket: hits, and the last session start inside it (if any).
-    per_bucket = local.groupBy("user_id", "_bucket").agg(
+    # Per bucket: hits, page views, and the last session start inside it (if any).
+    per_bucket = local.groupBy("_owner", "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_isv").alias("_nv"),
         F.max("_local_start").alias("_last_start"),
     )
     has_start = F.col("_last_start").isNotNull()
     per_bucket = per_bucket.withColumn(
-        "_seg", F.sum(F.when(has_start, 1).otherwise(0)).over(by_user.rowsBetween(*running)))
+        "_seg", F.sum(F.when(has_start, 1).otherwise(0)).over(by_owner.rowsBetween(*running)))
     contrib = F.when(has_start, F.col("_n") - F.col("_last_start.rn") + 1).otherwise(F.col("_n"))
     contrib_views = F.when(
         has_start, F.col("_nv") - F.col("_last_start.vcum") + F.col("_last_start.isv")).otherwise(F.col("_nv"))
-    by_segment = Window.partitionBy("user_id", "_seg").orderBy("_bucket").rowsBetween(*running)
+    by_segment = Window.partitionBy("_owner", "_seg").orderBy("_bucket").rowsBetween(*running)
     carry = (per_bucket
              .withColumn("_open_cnt", F.sum(contrib).over(by_segment))
              .withColumn("_open_views", F.sum(contrib_views).over(by_segment))
              .withColumn("_open_start", F.last("_last_start", ignorenulls=True)
-                         .over(by_user.rowsBetween(*running)))
-             .withColumn("_carry_cnt", F.lag("_open_cnt").over(by_user))
-             .withColumn("_carry_views", F.lag("_open_views").over(by_user))
-             .withColumn("_carry_start", F.lag("_open_start").over(by_user))
-             .select("user_id", "_bucket", "_carry_cnt", "_carry_views", "_carry_start"))
+                         .over(by_owner.rowsBetween(*running)))
+             .withColumn("_carry_cnt", F.lag("_open_cnt").over(by_owner))
+             .withColumn("_carry_views", F.lag("_open_views").over(by_owner))
+             .withColumn("_carry_start", F.lag("_open_start").over(by_owner))
+             .select("_owner", "_bucket", "_carry_cnt", "_carry_views", "_carry_start"))
 
     start = F.coalesce(F.col("_local_start"), F.col("_carry_start"))
     local_started = F.col("_local_start").isNotNull()
@@ -110,34 +115,20 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
     view_number = F.when(
         local_started, F.col("_vcum") - F.col("_local_start.vcum") + F.col("_local_start.isv")).otherwise(
         F.col("_carry_views") + F.col("_vcum"))
-    with_users = (local.join(carry, ["user_id", "_bucket"])
-                  .withColumn("_start", start)
-                  .select(
-                      *hit_cols,
-                      F.concat(F.col("user_id").cast("string"), F.lit("-"),
-                               F.col("_start.hit_id").cast("string")).alias("session_id"),
-                      hit_number.cast("int").alias("hit_number"),
-                      view_number.cast("int").alias("view_number"),
-                      F.col("_start.ts").alias("session_start_ts"),
-                      F.col("_start.source").alias("session_source"),
-                      F.col("_start.medium").alias("session_medium"),
-                      F.col("_start.channel").alias("session_channel"),
-                      F.col("_start.referrer").alias("session_referrer"),
-                  ))
-
-    anonymous = (dedup_hits(hits.where(F.col("user_id").isNull()))
-                 .select(
-                     *hit_cols,
-                     F.concat(F.lit("none-"), F.col("hit_id").cast("string")).alias("session_id"),
-                     F.lit(1).cast("int").alias("hit_number"),
-                     is_event(cfg.page_view_event).cast("int").alias("view_number"),
-                     F.col("ts").alias("session_start_ts"),
-                     F.col("source").alias("session_source"),
-                     F.col("medium").alias("session_medium"),
-                     F.col("channel").alias("session_channel"),
-                     F.col("page_referrer").alias("session_referrer"),
-                 ))
-    return with_users.unionByName(anonymous)
+    return (local.join(carry, ["_owner", "_bucket"])
+            .withColumn("_start", start)
+            .select(
+                *hit_cols,
+                F.concat(F.coalesce(F.col("user_id").cast("string"), F.lit("none")), F.lit("-"),
+                         F.col("_start.hit_id").cast("string")).alias("session_id"),
+                hit_number.cast("int").alias("hit_number"),
+                view_number.cast("int").alias("view_number"),
+                F.col("_start.ts").alias("session_start_ts"),
+                F.col("_start.source").alias("session_source"),
+                F.col("_start.medium").alias("session_medium"),
+                F.col("_start.channel").alias("session_channel"),
+                F.col("_start.referrer").alias("session_referrer"),
+            ))
 
 
 def session_table(sessionized: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -6,7 +6,6 @@ compare every job with its statement; the statements live beside the code
 that computes each report.
 """
 
-from sitepulse.functions.attribution import correction_sql
 from sitepulse.operators import behaviour as B
 from sitepulse.operators import catalog as C
 from sitepulse.operators import hits as HT
@@ -84,5 +83,3 @@ ORACLE_SQL: dict[str, str] = {
     "new_pages": WH.NEW_PAGES_SQL,
     "page_dimension_upsert": WH.PAGE_DIMENSION_UPSERT_SQL,
 }
-
-__all__ = ["ORACLE_SQL", "correction_sql"]

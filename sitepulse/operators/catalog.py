@@ -229,3 +229,31 @@ CATALOGUED_PAGE_HITS_SQL = f"""
 SELECT page_title, date, count(*) AS hits, count(*) FILTER (WHERE event_name = 'page_view') AS views
 FROM ({CATALOGUED_HITS_SQL}) GROUP BY page_title, date
 """
+
+_ALL_PAIRS_SQL = f"""
+SELECT replace(page_title, ' - Acme', '') AS page_title, 'http://' || page_url AS page_url, views
+FROM (
+  SELECT page_title, page_url, count(*) FILTER (WHERE event_name = 'page_view') AS views
+  FROM ({WINDOW_HITS_SQL})
+  WHERE page_title IS NOT NULL AND page_title NOT IN ('Page not found - Acme', '(not set)', '')
+    AND page_url IS NOT NULL
+  GROUP BY page_title, page_url
+) WHERE views >= 100
+"""
+
+OFFSITE_PAGE_TYPE_SQL = f"""
+WITH cat AS ({_ALL_PAIRS_SQL}),
+latest AS (
+  SELECT url, max(fetched_at) AS fetched_at, arg_max(html, fetched_at) AS html
+  FROM page_html WHERE http_status = 200 AND html IS NOT NULL GROUP BY url
+),
+ph AS (SELECT c.*, l.html FROM cat c LEFT JOIN latest l ON c.page_url = l.url),
+b AS (SELECT *, {SQL_HEAD_TITLE} AS scraped, {SQL_BLOCK}[2] AS block,
+             regexp_extract(page_url, '^http://([^/]*)', 1) = 'acme.example' AS onsite FROM ph),
+m AS (SELECT *, replace(coalesce(scraped, page_title), ' - Acme', '') AS title, {SQL_KEYWORDS} AS metadata FROM b)
+SELECT title AS page_title, page_url,
+       CASE WHEN onsite THEN {SQL_PAGE_TYPE} ELSE 'New Website' END AS page_type,
+       CASE WHEN onsite THEN {SQL_ICON} ELSE 5 END AS icon
+FROM m
+QUALIFY row_number() OVER (PARTITION BY title ORDER BY views DESC, page_url) = 1
+"""

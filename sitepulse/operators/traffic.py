@@ -317,3 +317,10 @@ _DEDUP_NORM_HITS_SQL = (
 ATTRIBUTION_CORRECT_SQL = (
     f"SELECT hit_id, page_title, source, medium, channel FROM ({correction_sql(_DEDUP_NORM_HITS_SQL)})"
 )
+
+REFERRER_HOST_SQL = """
+SELECT page_referrer, host, CASE WHEN host IS NULL THEN NULL ELSE host = 'acme.example' END AS self_referral
+FROM (SELECT DISTINCT page_referrer,
+             regexp_replace(regexp_replace(page_referrer, '(?s)^.*https://', ''), '(?s)/.*$', '') AS host
+      FROM hits)
+"""

@@ -15,6 +15,7 @@ from sitepulse.operators import sitewide as W
 from sitepulse.operators import traffic as T
 from sitepulse.operators import warehouse as WH
 from sitepulse.plans import load as LD
+from sitepulse.sources import ingest as IN
 
 ORACLE_SQL: dict[str, str] = {
     "hits_dedup": HT.DEDUP_HITS_SQL,
@@ -82,4 +83,8 @@ ORACLE_SQL: dict[str, str] = {
     "load_window_hits": LD.LOAD_WINDOW_HITS_SQL,
     "new_pages": WH.NEW_PAGES_SQL,
     "page_dimension_upsert": WH.PAGE_DIMENSION_UPSERT_SQL,
+    "star_facts": WH.STAR_FACTS_SQL,
+    "referrer_host": T.REFERRER_HOST_SQL,
+    "offsite_page_type": C.OFFSITE_PAGE_TYPE_SQL,
+    "hits_ingest_validation": IN.HITS_INGEST_VALIDATION_SQL,
 }

@@ -41,3 +41,17 @@ def validate_hits(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
     schema = T.StructType(HITS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
     stored = spark.read.schema(schema).parquet(out_dir)
     return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# DuckDB statement of the reason counts (copies are whole-row repeats, so which
+# copy counts as the first does not change the counts); the tests compare against it.
+HITS_INGEST_VALIDATION_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY hit_id ORDER BY received_at) AS rn FROM hits)
+SELECT reason, count(*) AS rows FROM (
+  SELECT CASE WHEN rn > 1 THEN 'duplicate'
+              WHEN coalesce(date <> CAST(ts AS DATE), false) THEN 'date_mismatch'
+              WHEN coalesce(received_at < ts, false) THEN 'received_before_ts'
+              ELSE 'valid' END AS reason
+  FROM r
+) GROUP BY reason
+"""

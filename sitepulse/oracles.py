@@ -8,6 +8,7 @@ that computes each report.
 
 from sitepulse.operators import behaviour as B
 from sitepulse.operators import catalog as C
+from sitepulse.operators import fields as FL
 from sitepulse.operators import hits as HT
 from sitepulse.operators import lookup as L
 from sitepulse.operators import sessions as S
@@ -87,4 +88,6 @@ ORACLE_SQL: dict[str, str] = {
     "referrer_host": T.REFERRER_HOST_SQL,
     "offsite_page_type": C.OFFSITE_PAGE_TYPE_SQL,
     "hits_ingest_validation": IN.HITS_INGEST_VALIDATION_SQL,
+    "field_report": FL.REQUESTED_FIELDS_REPORT_SQL,
+    "legacy_field_export": FL.REQUESTED_FIELDS_REPORT_SQL,
 }

@@ -302,7 +302,8 @@ def landing_pages(spark: SparkSession, base_dir: str, start: Date = None, end: D
 
 def exit_pages(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return behaviour.exit_pages(_bench(spark, base_dir, start, end, cfg).hits_of_window_sessions, cfg)
+    b = _bench(spark, base_dir, start, end, cfg).share_sessions()
+    return behaviour.exit_pages(b.hits_of_window_sessions, cfg)
 
 
 def page_transitions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -323,7 +324,7 @@ def conversion_funnel(spark: SparkSession, base_dir: str, start: Date = None, en
 
 def first_last_touch_conversions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                                  cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    b = _bench(spark, base_dir, start, end, cfg)
+    b = _bench(spark, base_dir, start, end, cfg).share_sessions()
     conv_hits = b.sessionized.where(F.col("date").between(F.lit(b.start), F.lit(b.end)))
     return behaviour.first_last_touch(conv_hits, b.sessions, cfg)
 
@@ -492,7 +493,7 @@ def page_rank_transitions(spark: SparkSession, base_dir: str, start: Date = None
 def field_report(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                  cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whatever dimensions and metrics the field list requests, over the window's hits."""
-    b = _bench(spark, base_dir, start, end, cfg)
+    b = _bench(spark, base_dir, start, end, cfg).share_sessions()
     dims, mets, _ = fields.requested_fields(b.tables.field_list)
     return fields.field_report(in_window(b.sessionized, b.start, b.end), b.hits, b.sessions, dims, mets, cfg)
 
@@ -520,7 +521,7 @@ def _window_sessions_with_channel(b: Workbench) -> DataFrame:
 def markov_channel_attribution(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                                cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Conversions attributed to channels by their removal effect on users' journeys."""
-    b = _bench(spark, base_dir, start, end, cfg)
+    b = _bench(spark, base_dir, start, end, cfg).share_sessions()
     conv = models.converted_sessions(b.hits_of_window_sessions, cfg)
     sessions = _window_sessions_with_channel(b)
     transitions = models.channel_transitions(sessions, conv)
@@ -533,7 +534,7 @@ def markov_channel_attribution(spark: SparkSession, base_dir: str, start: Date =
 def conversion_propensity(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                           train_fraction: float = 0.8, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each session's chance to convert, from facts known when it starts."""
-    b = _bench(spark, base_dir, start, end, cfg)
+    b = _bench(spark, base_dir, start, end, cfg).share_sessions()
     conv = models.converted_sessions(b.hits_of_window_sessions, cfg)
     features = models.session_features(_window_sessions_with_channel(b), conv)
     cutoff = b.start + dt.timedelta(days=int(((b.end - b.start).days + 1) * train_fraction))

@@ -151,6 +151,19 @@ class Workbench:
         }
 
     # ---- materialisation ---------------------------------------------------
+    def share_sessions(self) -> "Workbench":
+        """Store the sessionised hits once in the shared folder for reports that read them twice.
+
+        Branches of one plan that read different columns of the sessionised
+        hits cannot share Spark's exchanges, so each would sessionise the
+        whole table again; reading one stored copy avoids that.
+        """
+        self.__dict__["sessionized"] = stage(self.sessionized, "sessionized-hits")
+        for name in ("session_window_norm", "sessions", "sessions_in_window", "hits_of_window_sessions",
+                     "cat_session_hits", "session_report"):
+            self.__dict__.pop(name, None)
+        return self
+
     def persist_core(self) -> "Workbench":
         """Keep the catalogued (sessionised) hits and metadata for reuse by several facts."""
         for name in ("cat_session_hits",):

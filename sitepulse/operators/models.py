@@ -32,22 +32,28 @@ def channel_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFram
 
     A journey is a user's sessions in start order, labelled by corrected
     channel, from ``(start)`` to ``(conversion)`` (the user converted in one of
-    them) or ``(null)``.
+    them) or ``(null)``. Sessions are ordered inside (user, start day) groups;
+    the state a day begins from is the last state of the user's previous
+    active day, taken from a per-day summary, so no task holds all of a very
+    active user's sessions.
     """
     s = (sessions.where(F.col("user_id").isNotNull())
          .join(conversions, "session_id", "left")
-         .select("user_id", "session_id", "start_ts",
+         .select("user_id", "session_id", "start_ts", F.to_date("start_ts").alias("_day"),
                  F.coalesce(F.col("channel"), F.lit(NO_CHANNEL)).alias("state"),
                  F.coalesce(F.col("converted"), F.lit(False)).alias("converted")))
-    order = Window.partitionBy("user_id").orderBy("start_ts", "session_id")
-    steps = (s.withColumn("prev", F.coalesce(F.lag("state").over(order), F.lit(START)))
-             .select("user_id", F.col("prev").alias("src"), F.col("state").alias("dst"), "converted"))
-    ends = (s.groupBy("user_id").agg(F.max_by("state", F.struct("start_ts", "session_id")).alias("src"),
+    order_key = F.struct("start_ts", "session_id")
+    per_day = (s.groupBy("user_id", "_day").agg(F.max_by("state", order_key).alias("_last"))
+               .withColumn("_prev_day_last", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day")))
+               .select("user_id", "_day", "_prev_day_last"))
+    in_day = Window.partitionBy("user_id", "_day").orderBy("start_ts", "session_id")
+    steps = (s.join(per_day, ["user_id", "_day"])
+             .withColumn("src", F.coalesce(F.lag("state").over(in_day), F.col("_prev_day_last"), F.lit(START)))
+             .select("src", F.col("state").alias("dst")))
+    ends = (s.groupBy("user_id").agg(F.max_by("state", order_key).alias("src"),
                                      F.max(F.col("converted").cast("int")).alias("_c"))
-            .select("user_id", "src", F.when(F.col("_c") == 1, F.lit(CONVERSION))
-                    .otherwise(F.lit(NULL_END)).alias("dst")))
-    moves = steps.select("src", "dst").unionByName(ends.select("src", "dst"))
-    return moves.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+            .select("src", F.when(F.col("_c") == 1, F.lit(CONVERSION)).otherwise(F.lit(NULL_END)).alias("dst")))
+    return steps.unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _conversion_probability(states: list[str], counts: dict[tuple[str, str], int], removed: str | None) -> float:

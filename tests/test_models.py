@@ -56,3 +56,22 @@ def test_propensity_on_held_out_sessions(spark):
     assert model <= prior * 1.05
     # calibration on the training sessions
     assert abs(sum(r.score for r in train) / len(train) - rate) < 0.05
+
+
+def test_transitions_equal_plain_per_user_ordering(spark):
+    from pyspark.sql import Window
+
+    from sitepulse.plans.workbench import Workbench
+    b = Workbench(spark, sf_dir("sf0.01"))
+    conv = models.converted_sessions(b.hits_of_window_sessions)
+    sessions = jobs._window_sessions_with_channel(b)
+    got = {(r.src, r.dst): r.n for r in models.channel_transitions(sessions, conv).collect()}
+    s = (sessions.where(F.col("user_id").isNotNull()).join(conv, "session_id", "left")
+         .withColumn("state", F.coalesce("channel", F.lit(models.NO_CHANNEL))))
+    w = Window.partitionBy("user_id").orderBy("start_ts", "session_id")
+    plain = (s.withColumn("src", F.coalesce(F.lag("state").over(w), F.lit(models.START)))
+             .groupBy("src", F.col("state").alias("dst")).count().collect())
+    for r in plain:
+        assert got[(r.src, r.dst)] == r["count"]
+    ends = sum(n for (a, d), n in got.items() if d in (models.CONVERSION, models.NULL_END))
+    assert ends == s.select("user_id").distinct().count()

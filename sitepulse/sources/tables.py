@@ -85,6 +85,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a hand-kept sheet (referral lookup, field list) exported as CSV with a header row.
+
+    The declared schema is enforced, so a sheet edited by hand cannot change
+    column types; empty cells are NULL.
+    """
+    return spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Fan a scan out over the cluster when it yields fewer splits than cores.
 

@@ -135,3 +135,22 @@ def test_rerun_removes_stale_rows_of_dates_without_new_rows(spark):
     wh.write_fact("traffic_all", stale)
     loads.run_load(spark, base, wh, window, dt.date(2025, 4, 1), write_marks=False, export=False)
     assert wh.fact("traffic_all").where(F.col("page_id") == 999999).count() == 0
+
+
+def test_union_fill_and_csv_lookup(spark, tmp_path):
+    from sitepulse.operators.lookup import referral_conflicts
+    from sitepulse.operators.warehouse import union_fill
+    from sitepulse.sources.tables import read_csv_table
+
+    a = spark.createDataFrame([(1, "x")], "k long, a string")
+    b = spark.createDataFrame([(2, 5)], "k long, b long")
+    rows = sorted(tuple(r) for r in union_fill(a, b).collect())
+    assert rows == [(1, "x", None), (2, None, 5)]
+    # a made-up lookup sheet with a repeated row and a source listed under two categories
+    sheet = tmp_path / "referral_sites.csv"
+    sheet.write_text("source,media,media_type,media_subtype\n"
+                     "news.example,News Co,News,National\nnews.example,News Co,News,National\n"
+                     "wire.example,Wire,Trade,\nwire.example,Wire,Trade,Energy\n")
+    got = {r.source: (r.media_subtype, r.conflict) for r in
+           referral_conflicts(read_csv_table(spark, str(sheet), "referral_sites")).collect()}
+    assert got == {"news.example": ("National", False), "wire.example": (None, True)}

@@ -49,7 +49,7 @@ def title_normalize(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAUL
 
 
 def referrer_hosts(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each distinct referrer, its host as the self-referral filter sees it, and the verdict."""
+    """Each distinct referrer, its host as the self-referral filter sees it, and whether it is a self-referral."""
     refs = Tables(spark, base_dir).hits.select("page_referrer").distinct()
     host = referrer_host("page_referrer")
     return refs.select("page_referrer", host.alias("host"),
@@ -355,7 +355,7 @@ def referral_lookup_load(spark: SparkSession, base_dir: str, out_dir: str | None
     """The lookup with one row per source and a conflict flag; the report is written too."""
     report = lookup.referral_conflicts(Tables(spark, base_dir).referral_sites)
     out = out_dir or fresh_dir(spark, "lookup-conflicts")
-    report.write.mode("overwrite").parquet(out)
+    report.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -504,11 +504,11 @@ def legacy_field_export(spark: SparkSession, base_dir: str, start: Date = None,
     root = out_dir or fresh_dir(spark, "legacy-warehouse")
     report = field_report(spark, base_dir, start, end, cfg)
     if "date" in report.columns:
-        report.write.mode("overwrite").partitionBy("date").parquet(f"{root}/field_report")
+        report.write.mode("errorifexists").partitionBy("date").parquet(f"{root}/field_report")
     else:
-        report.write.mode("overwrite").parquet(f"{root}/field_report")
+        report.write.mode("errorifexists").parquet(f"{root}/field_report")
     stored = spark.read.parquet(f"{root}/field_report")
-    stored.write.mode("overwrite").option("header", True).csv(f"{root}/export/field_report")
+    stored.write.mode("errorifexists").option("header", True).csv(f"{root}/export/field_report")
     return stored.select(*report.columns)
 
 

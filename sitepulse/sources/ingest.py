@@ -37,7 +37,7 @@ def validate_hits(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame
     (``reason=duplicate`` ...), in a single pass over the input.
     """
     raw = read_table(spark, base_dir, "hits")
-    classify_hits(raw).write.mode("overwrite").partitionBy("reason").parquet(out_dir)
+    classify_hits(raw).write.mode("errorifexists").partitionBy("reason").parquet(out_dir)
     schema = T.StructType(HITS_SCHEMA.fields + [T.StructField("reason", T.StringType())])
     stored = spark.read.schema(schema).parquet(out_dir)
     return stored.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

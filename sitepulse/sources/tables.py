@@ -103,10 +103,13 @@ def spread(df: DataFrame) -> DataFrame:
     splits and pass through unchanged. Filters and column pruning are still
     pushed below the round-robin exchange into the scan.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without the RDD API (for example Spark Connect) read the table as stored
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 class Tables:

@@ -116,13 +116,15 @@ def process_batch(batch: DataFrame, batch_id: int, t: StreamTables, cfg: SiteCon
         near = clean.where(F.col("date").between(F.lit(min(days)) - F.expr("INTERVAL 1 DAY"),
                                                   F.lit(max(days)) + F.expr("INTERVAL 1 DAY")))
         hourly = hourly_page_views(near.where(F.to_date("ts").isin(days)), cfg)
-        hourly.write.mode("overwrite").partitionBy("window_date").parquet(t.page_views)
+        (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("window_date").parquet(t.page_views))
     if buckets:
         touched = clean.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
         sessions = (session_table(sessionize(touched, cfg), cfg)
                     .select(*SESSION_SINK_COLUMNS)
                     .withColumn("user_bucket", user_bucket(t.user_buckets)))
-        sessions.write.mode("overwrite").partitionBy("user_bucket").parquet(t.sessions)
+        (sessions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("user_bucket").parquet(t.sessions))
 
 
 def start_hit_stream(hits_stream: DataFrame, t: StreamTables, cfg: SiteConfig = DEFAULT_CONFIG,

@@ -8,7 +8,7 @@ from tests.conftest import sf_dir
 
 
 class _Reader(HTMLParser):
-    """Reference reading: first <title> inside <head>; bodies of all <script> elements."""
+    """Expected reading: first <title> inside <head>; bodies of all <script> elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)

@@ -21,12 +21,6 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.operators.hits import dedup_hits, is_event
 
-SESSION_COLUMNS = (
-    "session_id", "hit_number", "view_number", "session_start_ts",
-    "session_source", "session_medium", "session_channel", "session_referrer",
-)
-
-
 def _start_struct() -> F.Column:
     return F.struct(
         F.col("ts").alias("ts"),

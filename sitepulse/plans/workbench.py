@@ -13,7 +13,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
 from sitepulse.operators import behaviour, catalog, lookup, sessions, traffic
@@ -180,13 +179,3 @@ class Workbench:
             df.unpersist()
         self._persisted.clear()
 
-    def empty_window(self) -> bool:
-        return self.start > self.end
-
-
-def one_row(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, schema)
-
-
-def lit_date(d: dt.date) -> F.Column:
-    return F.lit(d).cast("date")

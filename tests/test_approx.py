@@ -1,6 +1,5 @@
 """Approximate reports stay within their stated error of the exact answers."""
 
-import duckdb
 
 from sitepulse import jobs
 from tests.conftest import duck, sf_dir

@@ -1,6 +1,5 @@
 """Hand-made cases for the column rules: attribution, titles, hosts, labels."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from sitepulse.operators.sessions import (
     SESSION_IDS_SQL, SESSION_TABLE_SQL, session_table, sessionize,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import exact_dedup, packing, token_counts
+from sitepulse.llm import exact_dedup, packing, personal_data, token_counts, toxicity
 from sitepulse.llm.tokens import tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -36,3 +36,18 @@ def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of equal texts that each document belongs to, and which one stays."""
     return exact_dedup.duplicate_groups(_documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document by a model that never saw the held-out quarter's labels."""
+    docs = _documents(spark, folder)
+    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    scored = toxicity.score_texts(docs.select("doc_id", "text"), toxicity.train(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and positions of the personal data in each document."""
+    return personal_data.digest(_documents(spark, folder))

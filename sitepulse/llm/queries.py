@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import exact_dedup, packing, personal_data, token_counts, toxicity
+from sitepulse.llm import exact_dedup, near_duplicates, packing, personal_data, token_counts, toxicity
 from sitepulse.llm.tokens import tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -51,3 +51,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the personal data in each document."""
     return personal_data.digest(_documents(spark, folder))
+
+
+def near_duplicates_by_ngrams(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to: four-word n-grams, similarity 0.85 or more."""
+    return near_duplicates.near_duplicate_groups(_documents(spark, folder), size=4, percent=85)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import exact_dedup, near_duplicates, packing, personal_data, token_counts, toxicity
+from sitepulse.llm import exact_dedup, near_duplicates, packing, personal_data, repeated_passages, token_counts, toxicity
 from sitepulse.llm.tokens import tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -56,3 +56,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_by_ngrams(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies each document belongs to: four-word n-grams, similarity 0.85 or more."""
     return near_duplicates.near_duplicate_groups(_documents(spark, folder), size=4, percent=85)
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses to passages of 50 bytes or more that an earlier one holds."""
+    rows = repeated_passages.remove_repeats(_documents(spark, folder))
+    return rows.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -29,7 +29,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-class _Tables:
+class Powers:
     """Powers of the hash base, grown to the longest block met."""
 
     up = down = np.ones(1, np.uint64)
@@ -58,7 +58,7 @@ def _words(data: np.ndarray, starts_of: np.ndarray) -> tuple[np.ndarray, np.ndar
     begins = inside & np.concatenate([[True], ~inside[:-1] | first[1:-1]])
     ends = inside & np.concatenate([~inside[1:] | first[1:-1], [True]])
     a, b = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    up, down = _Tables.get(len(data))
+    up, down = Powers.get(len(data))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)])
     return mix((sums[b] - sums[a]) * down[a]), np.searchsorted(a, starts_of)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import exact_dedup, near_duplicates, packing, personal_data, repeated_passages, token_counts, toxicity
+from sitepulse.llm import exact_dedup, near_duplicates, packing, personal_data, quality, repeated_passages, token_counts, toxicity
 from sitepulse.llm.tokens import tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -63,3 +63,11 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     rows = repeated_passages.remove_repeats(_documents(spark, folder))
     return rows.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of each document, with texts labelled as good for trusted ones."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    good = quality.trusted_sample(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"))
+    ratios = quality.log_ratios(docs.join(F.broadcast(good), "doc_id", "left"), F.col("trusted"))
+    return quality.measure(docs, ratios).select("doc_id", "quality.*").drop("score")

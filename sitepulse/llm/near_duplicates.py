@@ -217,3 +217,15 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
 
 def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text",
+                         doc_id: str = "doc_id") -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the one with the smallest id.
+
+    Of rows that share that id and whose texts are near duplicates, one stays;
+    rows without an id stay only if their whole group has none.
+    """
+    groups = near_duplicate_groups(docs, size, percent, text, doc_id)
+    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_near_id")).distinct()
+    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_near_id")), "left_anti")

@@ -20,12 +20,11 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.llm.ranks import rank_in_class
 from sitepulse.llm.tokens import Encoder, load_tokenizer
-from sitepulse.plans.storage import stage
 
 WINDOW = 2048
 #: Length classes per sequence; a piece counts as the full length of its class.
@@ -170,29 +169,10 @@ def pack(pieces: DataFrame, window: int = WINDOW, classes: int = CLASSES) -> Dat
     hold at most ``window`` tokens. Every row keeps its other columns; an empty
     input gives an empty result. ``classes`` must divide ``window``.
     """
-    unit = window // classes
-
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(classes + 1, np.int64)
-        part = TaskContext.get().partitionId()
-        for batch in batches:
-            kind = -(-batch.column("length").to_numpy() // unit)
-            order = np.argsort(kind, kind="stable")
-            found, first, n = np.unique(kind[order], return_index=True, return_counts=True)
-            within = np.empty(len(kind), np.int64)
-            within[order] = np.arange(len(kind)) - np.repeat(first, n) + np.repeat(seen[found], n)
-            seen[found] += n
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(kind, pa.int64()), pa.array(within), pa.array(np.full(len(kind), part))],
-                [*batch.schema.names, "pack_class", "pack_rank", "pack_part"])
-
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    ranked = stage(pieces.mapInArrow(rank, f"{types}, pack_class long, pack_rank long, pack_part long"), "pieces")
-    counts = ranked.groupBy("pack_class", "pack_part").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("pack_class").orderBy("pack_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("pack_class", "pack_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    kind = F.ceil(F.col("length") / (window // classes)).cast("long")
+    ranked = rank_in_class(pieces.withColumn("pack_class", kind), "pack_class", classes + 1)
     histogram = np.zeros(classes + 1, np.int64)
-    for row in counts.groupBy("pack_class").agg(F.sum("n").alias("n")).collect():  # one row per class
+    for row in ranked.groupBy("pack_class").agg(F.count("*").alias("n")).collect():  # one row per class
         histogram[row["pack_class"]] = row["n"]
     places = _places(plan_sequences(histogram))
     keys = (places[:, 0] << 48) + places[:, 1]
@@ -203,8 +183,7 @@ def pack(pieces: DataFrame, window: int = WINDOW, classes: int = CLASSES) -> Dat
         return pd.DataFrame({"sequence": places[at, 2] + rank.to_numpy(np.int64) - places[at, 1],
                              "position": places[at, 3]})
 
-    placed = ranked.join(starts, ["pack_class", "pack_part"]).withColumn(
-        "pack_place", place("pack_class", F.col("pack_rank") + F.col("before")))
+    placed = ranked.withColumn("pack_place", place("pack_class", "rank"))
     ahead = (Window.partitionBy("pack_place.sequence").orderBy("pack_place.position")
              .rowsBetween(Window.unboundedPreceding, -1))
     return placed.select(*pieces.columns, F.col("pack_place.sequence").alias("sequence_id"),

@@ -7,10 +7,21 @@ between runs and for joining back to the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitepulse.llm import exact_dedup, near_duplicates, packing, personal_data, quality, repeated_passages, token_counts, toxicity
+from sitepulse.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeated_passages,
+    token_counts,
+    toxicity,
+)
 from sitepulse.llm.tokens import tokenizer_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -38,13 +49,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.duplicate_groups(_documents(spark, folder))
 
 
+def held_out() -> Column:
+    """Whether a document's label is kept from training, so that accuracy can be measured: a fixed quarter of all ids."""
+    return F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.Model:
+    """A toxicity model of ``docs``, trained on the labels that are not held out."""
+    return toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score of each document by a model that never saw the held-out quarter's labels."""
-    docs = _documents(spark, folder)
-    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 4 == 2, F.lit(False))
-    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
-    scored = toxicity.score_texts(docs.select("doc_id", "text"), toxicity.train(docs, labels))
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+    """Toxicity score of each document, and whether its label was held out from training."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    scored = toxicity.score_texts(docs, toxicity_model(spark, docs, folder))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
@@ -71,3 +90,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     good = quality.trusted_sample(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"))
     ratios = quality.log_ratios(docs.join(F.broadcast(good), "doc_id", "left"), F.col("trusted"))
     return quality.measure(docs, ratios).select("doc_id", "quality.*").drop("score")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of sources takes."""
+    return mixing.taken_words(_documents(spark, folder), mixing.word_count("text"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices found in the documents, with coverage and position."""
+    return licenses.find_licenses(_documents(spark, folder))

@@ -15,7 +15,8 @@ import pyarrow as pa
 #: Bytes of text hashed at once; a longer text is hashed alone.
 BLOCK = 2 << 20
 
-_GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: The bytes that separate words.
+GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE = np.random.default_rng(20).integers(0, 1 << 63, 256, np.uint64) | np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]
 _BASE = 0x9E3779B97F4A7C15
@@ -48,11 +49,16 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _words(data: np.ndarray, starts_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, and for each text the number of words before it (one more entry than texts)."""
+def word_hashes(data: np.ndarray, starts_of: np.ndarray, gap: np.ndarray = GAP) -> tuple[np.ndarray, ...]:
+    """Hashes of the words of texts that lie one after another, and each word's first and last byte (exclusive).
+
+    ``starts_of`` holds each text's first byte and the end of the last text;
+    ``gap`` says of each byte whether it separates words. The last result is
+    the number of words before each text, with one more entry than texts.
+    """
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(starts_of), np.int64)
-    inside = ~_GAP[data]
+        return np.empty(0, np.uint64), *np.zeros((2, 0), np.int64), np.zeros(len(starts_of), np.int64)
+    inside = ~gap[data]
     first = np.zeros(len(data) + 1, bool)
     first[starts_of] = True
     begins = inside & np.concatenate([[True], ~inside[:-1] | first[1:-1]])
@@ -60,15 +66,17 @@ def _words(data: np.ndarray, starts_of: np.ndarray) -> tuple[np.ndarray, np.ndar
     a, b = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     up, down = Powers.get(len(data))
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * up[: len(data)], dtype=np.uint64)])
-    return mix((sums[b] - sums[a]) * down[a]), np.searchsorted(a, starts_of)
+    return mix((sums[b] - sums[a]) * down[a]), a, b, np.searchsorted(a, starts_of)
 
 
-def _blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of texts of about BLOCK bytes."""
-    i = 0
+def text_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of runs of texts of about BLOCK bytes, and where each text starts (and the last ends)."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
+    data, i = np.frombuffer(texts.buffers()[2] or b"", np.uint8), 0
     while i < len(offsets) - 1:
         j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + BLOCK, "right")) - 1)
-        yield i, j
+        yield data[offsets[i]: offsets[j]], offsets[i: j + 1] - offsets[i]
         i = j
 
 
@@ -77,11 +85,8 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
     A text with fewer words gives one hash of them all; one without words, or NULL, none.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    for i, j in _blocks(offsets):
-        words, bounds = _words(data[offsets[i]: offsets[j]], offsets[i: j + 1] - offsets[i])
+    for data, starts_of in text_blocks(texts):
+        words, _, _, bounds = word_hashes(data, starts_of)
         n = len(words)
         runs = np.zeros(n, np.uint64)
         for k in range(size):

@@ -117,8 +117,8 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     return fit([bytes(t) for t in sample["text"]], sample["toxic"].to_numpy(bool))
 
 
-def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with a column ``toxicity``: 0 to 1, higher where the text is likelier toxic.
+def score_texts(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """``docs`` with a column named by ``into``: 0 to 1, higher where the text is likelier toxic.
 
     A NULL text counts as empty and gets the score of a text without any
     known feature. An existing column of that name is replaced.
@@ -131,4 +131,4 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         for batch in texts:
             yield pd.Series([shared.value.score(t or b"", slot) for t in batch], dtype="float64")
 
-    return docs.withColumn("toxicity", score(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")))
+    return docs.withColumn(into, score(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")))

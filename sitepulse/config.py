@@ -9,7 +9,7 @@ operator reads a clock or a global.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 
 @dataclass(frozen=True)
@@ -92,13 +92,12 @@ class SiteConfig:
     default_start: dt.date = dt.date(2025, 1, 1)
     default_end: dt.date = dt.date(2025, 3, 31)
     default_run_date: dt.date = dt.date(2025, 4, 1)
-    extra: dict = field(default_factory=dict, compare=False)
 
 
 DEFAULT_CONFIG = SiteConfig()
 
 
-def as_date(value: dt.date | str | None, fallback: dt.date) -> dt.date:
+def as_date(value: dt.date | str | None, fallback: dt.date | None) -> dt.date | None:
     """Accept a date, an ISO string or None (meaning ``fallback``)."""
     if value is None:
         return fallback

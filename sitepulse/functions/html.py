@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.functions.text import col_of
 
-_COMMENT = r"(?s)<!--.*?-->"
-_SCRIPT_ELEMENT = r"(?is)<script\b[^>]*>.*?</script\s*>"
-_SCRIPT_BODY = r"(?is)<script\b[^>]*>(.*?)</script\s*>"
+# A comment or a script, whichever begins first: neither is looked for inside the other.
+_COMMENT_OR_SCRIPT = r"(?is)<!--.*?-->|<script\b[^>]*>(.*?)</script\s*>"
 _HEAD = r"(?is)<head\b[^>]*>(.*?)(?:</head\s*>|<body\b|$)"
 _TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
 
@@ -53,10 +52,11 @@ def decode_entities(c: Column | str) -> Column:
         for entity, text in NAMED_ENTITIES:
             expr = (F.when(tok == entity, F.lit(text)) if expr is None
                     else expr.when(tok == entity, F.lit(text)))
-        digits = F.regexp_extract(tok, r"^&#([0-9]{1,9});$", 1)
-        hexdigits = F.regexp_extract(tok, r"^&#[xX]([0-9a-fA-F]{1,8});$", 1)
-        expr = expr.when(digits != "", _code_point_text(digits.cast("long")))
-        expr = expr.when(hexdigits != "", _code_point_text(F.conv(hexdigits, 16, 10).cast("long")))
+        # Leading zeros do not count; a number too long for a code point is none.
+        digits = F.regexp_extract(tok, r"^&#0*([0-9]+);$", 1)
+        hexdigits = F.regexp_extract(tok, r"^&#[xX]0*([0-9a-fA-F]+);$", 1)
+        expr = expr.when(digits != "", _code_point_text(F.substring(digits, 1, 9).cast("long")))
+        expr = expr.when(hexdigits != "", _code_point_text(F.conv(F.substring(hexdigits, 1, 8), 16, 10).cast("long")))
         return expr.otherwise(tok)
 
     return F.when(col_of(c).isNotNull(), F.array_join(F.transform(tokens, decode_token), ""))
@@ -68,7 +68,7 @@ def head_title(html: Column | str) -> Column:
     Titles inside comments or scripts do not count. NULL when the HTML is NULL
     or its head has no title element.
     """
-    visible = F.regexp_replace(F.regexp_replace(col_of(html), _COMMENT, ""), _SCRIPT_ELEMENT, "")
+    visible = F.regexp_replace(col_of(html), _COMMENT_OR_SCRIPT, "")
     head = F.regexp_extract(visible, _HEAD, 1)
     has_head = visible.rlike(r"(?is)<head\b")
     has_title = head.rlike(_TITLE)
@@ -77,9 +77,8 @@ def head_title(html: Column | str) -> Column:
 
 
 def script_bodies(html: Column | str) -> Column:
-    """Bodies of all ``<script>`` elements in document order (comments removed)."""
-    without_comments = F.regexp_replace(col_of(html), _COMMENT, "")
-    return F.regexp_extract_all(without_comments, F.lit(_SCRIPT_BODY), 1)
+    """Bodies of all ``<script>`` elements in document order, as written; each comment between them gives ``''``."""
+    return F.regexp_extract_all(col_of(html), F.lit(_COMMENT_OR_SCRIPT), 1)
 
 
 def schema_org_blocks(html: Column | str) -> Column:

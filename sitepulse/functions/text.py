@@ -25,8 +25,15 @@ def equals(c: Column | str, value: str) -> Column:
 
 
 def normalize_title(c: Column | str, suffix: str) -> Column:
-    """Remove every occurrence of the site suffix, anywhere in the title."""
-    return F.replace(col_of(c), F.lit(suffix), F.lit(""))
+    """Remove the site suffix wherever it occurs, until the title holds none.
+
+    Removing one may join its neighbours to another, so those few titles are
+    gone over again, as often as the suffix fits into them.
+    """
+    cut = lambda t: F.replace(t, F.lit(suffix), F.lit(""))
+    once = cut(col_of(c))
+    times = F.sequence(F.lit(1), F.floor(F.length(once) / len(suffix)).cast("int"))
+    return F.when(once.contains(suffix), F.aggregate(times, once, lambda t, _: cut(t))).otherwise(once)
 
 
 def prefixed_url(c: Column | str, prefix: str = "http://") -> Column:

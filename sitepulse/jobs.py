@@ -19,7 +19,7 @@ from sitepulse.functions import html as H
 from sitepulse.functions.attribution import correct_attribution
 from sitepulse.functions.text import referrer_host
 from sitepulse.operators import (
-    approx, behaviour, catalog, fields, graph, lookup, models, sitewide, traffic, warehouse,
+    approx, behaviour, catalog, fields, graph, history, lookup, models, sitewide, traffic, warehouse,
 )
 from sitepulse.functions.text import normalize_title
 from sitepulse.operators.hits import in_window
@@ -139,7 +139,7 @@ def page_metadata(spark: SparkSession, base_dir: str, start: Date = None, end: D
 def offsite_page_type(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                       cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     b = _bench(spark, base_dir, start, end, cfg)
-    pairs = catalog.page_views_by_title_url(b.window, cfg, onsite_only=False)
+    pairs = catalog.page_views_by_title_url(b.window_as_sent, cfg, onsite_only=False)
     m = catalog.offsite_page_metadata(pairs, b.tables.page_html, cfg)
     return m.select("page_title", "page_url", "page_type", "icon")
 
@@ -210,12 +210,14 @@ def view_allocation(spark: SparkSession, base_dir: str, start: Date = None, end:
 
 def goal_conversions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                      goals: tuple[str, ...] | None = None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return traffic.goal_conversions(_bench(spark, base_dir, start, end, cfg).cat_hits, cfg, goals)
+    return traffic.goal_conversions(
+        _bench(spark, base_dir, start, end, cfg).cat_events(*(goals or cfg.goals)), cfg, goals)
 
 
 def engaged_views(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                   min_sec: float | None = None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return traffic.engaged_views(_bench(spark, base_dir, start, end, cfg).cat_hits, cfg, min_sec)
+    return traffic.engaged_views(
+        _bench(spark, base_dir, start, end, cfg).cat_events(cfg.page_view_event), cfg, min_sec)
 
 
 def email_traffic(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -263,7 +265,8 @@ def monthly_views(spark: SparkSession, base_dir: str, start: Date = None, end: D
 
 def sitewide_geography(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                        cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return sitewide.sitewide_geography(_bench(spark, base_dir, start, end, cfg).window, cfg)
+    return sitewide.sitewide_geography(
+        _bench(spark, base_dir, start, end, cfg).window_events(cfg.page_view_event), cfg)
 
 
 def daily_users_sessions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -397,29 +400,36 @@ def _fresh_warehouse(spark: SparkSession, base_dir: str, root: str | None) -> lo
     return loads.seed_warehouse(spark, root or fresh_dir(spark, "warehouse"), t.warehouse_pages, t.load_marks)
 
 
+def _with_dimension(spark: SparkSession, base_dir: str, start: Date, end: Date, run_date: Date,
+                    warehouse_root: str | None, cfg: SiteConfig) -> tuple[Workbench, DataFrame]:
+    """The reports of a window (by default the whole table), and the dimension once it knows their pages."""
+    wh = _fresh_warehouse(spark, base_dir, warehouse_root)
+    b = Workbench(spark, base_dir, start, end, cfg, whole_table=True)
+    added_at = dt.datetime.combine(as_date(run_date, cfg.default_run_date), dt.time())
+    wh.append_dimension(warehouse.dimension_additions(b.metadata, wh.dimension(), added_at))
+    return b, wh.dimension()
+
+
 def page_dimension_upsert(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                           run_date: Date = None, warehouse_root: str | None = None,
                           cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Append unseen pages to a warehouse's dimension and return the dimension read back."""
-    wh = _fresh_warehouse(spark, base_dir, warehouse_root)
-    b = _bench(spark, base_dir, start, end, cfg)
-    added_at = dt.datetime.combine(as_date(run_date, cfg.default_run_date), dt.time())
-    wh.append_dimension(warehouse.dimension_additions(b.metadata, wh.dimension(), added_at))
-    return wh.dimension()
+    return _with_dimension(spark, base_dir, start, end, run_date, warehouse_root, cfg)[1]
 
 
 def star_facts(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                run_date: Date = None, warehouse_root: str | None = None,
                cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    dim = page_dimension_upsert(spark, base_dir, start, end, run_date, warehouse_root, cfg)
-    return loads.star_facts(_bench(spark, base_dir, start, end, cfg), dim)
+    """The four facts keyed by page id, in one long form."""
+    return loads.star_facts(*_with_dimension(spark, base_dir, start, end, run_date, warehouse_root, cfg))
 
 
 def bundle_export(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                   out_dir: str | None = None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the four keyed facts as delimited text and return how many rows each has."""
     root = out_dir or fresh_dir(spark, "bundle")
-    dim = page_dimension_upsert(spark, base_dir, start, end, None, f"{root}/warehouse", cfg)
-    return loads.bundle_export(_bench(spark, base_dir, start, end, cfg), dim, f"{root}/export")
+    b, dim = _with_dimension(spark, base_dir, start, end, None, f"{root}/warehouse", cfg)
+    return loads.bundle_export(b, dim, f"{root}/export")
 
 
 def fact_partition_write(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -450,12 +460,31 @@ def historical_backfill(spark: SparkSession, base_dir: str, start: Date = None,
 
 def load_restart(spark: SparkSession, base_dir: str, run_date: Date = None,
                  warehouse_root: str | None = None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rerun the load after a stopped one; every window date ends with one copy of its rows."""
-    wh = loads.Warehouse(spark, warehouse_root) if warehouse_root else _fresh_warehouse(spark, base_dir, None)
+    """Rerun the load after a stopped one; every window date ends with one copy of its rows.
+
+    Without a warehouse it starts from the stored dimension, marks and fact rows.
+    """
+    if warehouse_root:
+        wh = loads.Warehouse(spark, warehouse_root)
+    else:
+        wh = _fresh_warehouse(spark, base_dir, None)
+        wh.seed_facts(Tables(spark, base_dir).stored_facts)
     return loads.load_restart(spark, base_dir, wh, run_date, cfg)
 
 
 
+def page_dimension_history(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Versions of stored pages that changed after they entered the dimension."""
+    t = Tables(spark, base_dir)
+    return history.page_dimension_history(t.warehouse_pages, t.page_scrapes, cfg)
+
+
+def fact_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per fact and date, the load that last wrote it and the hits that arrived later."""
+    t = Tables(spark, base_dir)
+    return history.fact_freshness(t.load_marks, t.hits)
+
+
 # ------------------------------------------------------------------- approx
 def approx_daily_users(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                        cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -471,7 +500,8 @@ def approx_page_sessions(spark: SparkSession, base_dir: str, start: Date = None,
 
 def approx_engagement_quantiles(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                                 cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return approx.approx_engagement_quantiles(_bench(spark, base_dir, start, end, cfg).window, cfg)
+    return approx.approx_engagement_quantiles(
+        _bench(spark, base_dir, start, end, cfg).window_events(cfg.page_view_event), cfg)
 
 
 def approx_top_pages(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -526,7 +556,7 @@ def markov_channel_attribution(spark: SparkSession, base_dir: str, start: Date =
     sessions = _window_sessions_with_channel(b)
     transitions = models.channel_transitions(sessions, conv)
     total = (sessions.where(F.col("user_id").isNotNull()).join(conv, "session_id")
-             .where("converted").select("user_id").distinct().count())
+             .agg(F.sum("conversions")).head()[0] or 0)
     rows = models.removal_effects(transitions, total)
     return spark.createDataFrame(rows, "channel string, removal_effect double, conversions double")
 
@@ -536,13 +566,20 @@ def conversion_propensity(spark: SparkSession, base_dir: str, start: Date = None
     """Each session's chance to convert, from facts known when it starts."""
     b = _bench(spark, base_dir, start, end, cfg).share_sessions()
     conv = models.converted_sessions(b.hits_of_window_sessions, cfg)
-    features = models.session_features(_window_sessions_with_channel(b), conv)
+    features = models.session_features(_window_sessions_with_channel(b), conv, b.sessions)
     cutoff = b.start + dt.timedelta(days=int(((b.end - b.start).days + 1) * train_fraction))
     return models.propensity_scores(features, cutoff)
 
 
 def daily_views_forecast(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                          horizon: int = 7, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Next week's daily views per catalogued page (same-weekday mean of the last four weeks)."""
+    """Next week's daily views per catalogued page (same-weekday mean of the last four weeks).
+
+    The window picks the pages; their views are read for all four weeks before its end.
+    """
     b = _bench(spark, base_dir, start, end, cfg)
-    return models.views_forecast(b.page_metrics.select("page_title", "date", "views"), b.end, horizon)
+    past = _bench(spark, base_dir, b.end - dt.timedelta(days=7 * models.FORECAST_WEEKS - 1), b.end, cfg)
+    views = dedup_hits(catalog.catalogued(with_normalized_title(past.window_as_sent.where(
+        F.col("event_name") == cfg.page_view_event), cfg), b.metadata))
+    daily = views.groupBy("page_title", "date").agg(F.count("*").alias("views"))
+    return models.views_forecast(b.metadata.select("page_title"), daily, b.end, horizon)

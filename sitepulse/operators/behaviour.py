@@ -97,13 +97,12 @@ def session_length_distribution(sessions: DataFrame, cfg: SiteConfig = DEFAULT_C
 
 def conversion_funnel(window_session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per start day: sessions, those with a view, engaged, and converted after viewing."""
-    key = F.struct("ts", "hit_id")
     engaged_hit = is_event(cfg.engagement_event) | F.coalesce(
         F.col("engagement_sec") >= F.lit(cfg.engaged_min_sec), F.lit(False))
     per_session = window_session_hits.groupBy("session_id").agg(
         F.to_date(F.any_value("session_start_ts")).alias("date"),
-        F.min(F.when(is_event(cfg.page_view_event), key)).alias("_first_view"),
-        F.max(F.when(is_any_event(cfg.goals), key)).alias("_last_goal"),
+        F.min(F.when(is_event(cfg.page_view_event), F.col("ts"))).alias("_first_view"),
+        F.max(F.when(is_any_event(cfg.goals), F.col("ts"))).alias("_last_goal"),
         F.max(engaged_hit.cast("int")).alias("_eng"),
     )
     viewed = F.col("_first_view").isNotNull()

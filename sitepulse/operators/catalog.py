@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.functions import html as H
 from sitepulse.functions.text import matches, normalize_title, prefixed_url
-from sitepulse.operators.hits import WINDOW_HITS_SQL, is_event
+from sitepulse.operators.hits import WINDOW_HITS_SQL, dedup_hits, is_event
 
 
 def _title_allowed(cfg: SiteConfig) -> F.Column:
@@ -27,15 +27,16 @@ def page_views_by_title_url(window_hits: DataFrame, cfg: SiteConfig = DEFAULT_CO
                             onsite_only: bool = True) -> DataFrame:
     """Views per exact (title, URL) pair of allowed titles (before the threshold).
 
-    The title and URL tests are on grouping keys, so they run before the
-    aggregation and shrink the shuffle.
+    Re-delivered copies of a hit count once. Titles, URLs and events are
+    tested first, so only page views that may count are shuffled; a pair
+    without views has no row.
     """
-    keep = _title_allowed(cfg) & F.col("page_url").isNotNull()
+    keep = _title_allowed(cfg) & F.col("page_url").isNotNull() & is_event(cfg.page_view_event)
     if onsite_only:
         keep = keep & matches("page_url", cfg.site_url_pattern) & ~matches("page_url", cfg.excluded_url_pattern)
-    return (window_hits.where(keep)
+    return (dedup_hits(window_hits.where(keep))
             .groupBy("page_title", "page_url")
-            .agg(F.count_if(is_event(cfg.page_view_event)).alias("views")))
+            .agg(F.count("*").alias("views")))
 
 
 def page_catalog(window_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -54,9 +55,10 @@ def page_catalog(window_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> Da
 def latest_usable_fetch(page_html: DataFrame) -> DataFrame:
     """Per URL, the latest fetch with status 200 and HTML (url, fetched_at, html)."""
     ok = page_html.where((F.col("http_status") == 200) & F.col("html").isNotNull())
-    latest = ok.groupBy("url").agg(
-        F.max_by(F.struct("fetched_at", "html"), "fetched_at").alias("_f"))
-    return latest.select("url", F.col("_f.fetched_at").alias("fetched_at"), F.col("_f.html").alias("html"))
+    # Times are compared before any HTML moves; repeated rows of one fetch give one.
+    latest = ok.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    return ok.select("url", "fetched_at", "html").join(latest, ["url", "fetched_at"]).dropDuplicates(
+        ["url", "fetched_at"])
 
 
 def page_html_latest(catalog: DataFrame, page_html: DataFrame) -> DataFrame:

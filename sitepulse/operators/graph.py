@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from sitepulse.plans.storage import stage
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 300) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_iter: int = 300) -> DataFrame:
     """Scores ``(page_title, score)`` for edges ``(src, dst, w)``; scores sum to 1.
 
     ``s(v) = (1 - d)/N + d * (sum_u s(u) w(u, v) / W(u) + D / N)`` where ``W(u)``
     is the out-weight of ``u`` and ``D`` the total score of pages without
-    out-edges. Iterates until the L1 change falls below ``tol``.
+    out-edges. Iterates until no score changes by more than ``tol`` of itself, and
+    raises an error if ``max_iter`` steps are not enough.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
@@ -43,8 +44,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_i
                .select("node", "dangling", F.col("s").alias("_old"),
                        (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("s")))
         nxt = stage(nxt, "rank-iter")
-        change = nxt.agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0]
+        change = nxt.agg(F.max(F.abs(F.col("s") - F.col("_old")) / F.col("s"))).first()[0]
         scores = nxt.drop("_old")
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"scores still change by {change:.1e} after {max_iter} steps")
     return scores.select(F.col("node").alias("page_title"), F.col("s").alias("score"))

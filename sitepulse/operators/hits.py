@@ -16,19 +16,17 @@ def dedup_hits(hits: DataFrame) -> DataFrame:
 
     Copies are whole-row repeats, so which copy survives does not matter.
     Catalyst prunes unused columns through the de-duplicating aggregate, so
-    the shuffle carries only what the caller reads.
+    the shuffle carries only what the caller reads. Copies are equal in every
+    column, so filter first: only hits that a report needs are then shuffled.
     """
     return hits.dropDuplicates(["hit_id"])
 
 
-def in_window(df: DataFrame, start: dt.date, end: dt.date, col: str = "date") -> DataFrame:
-    """Rows whose date lies in ``[start, end]``; literal bounds reach the scan."""
-    return df.where(F.col(col).between(F.lit(start), F.lit(end)))
-
-
-def window_hits(hits: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """De-duplicated hits of a date window (filter first, so it is pushed down)."""
-    return dedup_hits(in_window(hits, start, end))
+def in_window(df: DataFrame, start: dt.date | None, end: dt.date | None, col: str = "date") -> DataFrame:
+    """Rows whose date lies in ``[start, end]``; a bound of None is open. Literal bounds reach the scan."""
+    if start is not None:
+        df = df.where(F.col(col) >= F.lit(start))
+    return df if end is None else df.where(F.col(col) <= F.lit(end))
 
 
 def with_normalized_title(df: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,

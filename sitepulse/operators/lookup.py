@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined with a shuffle instead of a broadcast.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check is one cheap job over a small table; anything larger falls
-    back to a shuffled join, so a lookup that grows never overloads the
-    driver or the executors' memory.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def referral_lookup(referral_sites: DataFrame) -> DataFrame:
     """Lookup rows with exact repeats collapsed (a source may still map twice)."""
     return referral_sites.select("source", "media", "media_type", "media_subtype").distinct()

@@ -21,21 +21,22 @@ NO_CHANNEL = "(no channel)"
 
 
 def converted_sessions(session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per session with ``converted`` (any goal hit in it)."""
-    return session_hits.groupBy("session_id").agg(
-        F.max(is_any_event(cfg.goals).cast("int")).cast("boolean").alias("converted"))
+    """One row per session with its goal hits: ``conversions``, and ``converted`` if there are any."""
+    return session_hits.groupBy("session_id").agg(F.count_if(is_any_event(cfg.goals)).alias("conversions")).withColumn(
+        "converted", F.col("conversions") > 0)
 
 
 # ------------------------------------------------------ Markov attribution
 def channel_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
     """Counts of moves between states of users' journeys.
 
-    A journey is a user's sessions in start order, labelled by corrected
-    channel, from ``(start)`` to ``(conversion)`` (the user converted in one of
-    them) or ``(null)``. Sessions are ordered inside (user, start day) groups;
-    the state a day begins from is the last state of the user's previous
-    active day, taken from a per-day summary, so no task holds all of a very
-    active user's sessions.
+    A journey is a run of a user's sessions in start order, labelled by
+    corrected channel. It goes from ``(start)`` to the first session that
+    converts, and ends in ``(conversion)``; the next session starts a new
+    journey. What follows the last conversion ends in ``(null)``. Sessions are
+    ordered inside (user, start day) groups; the state a day begins from is
+    the last one of the user's previous active day, taken from a per-day
+    summary, so no task holds all of a very active user's sessions.
     """
     s = (sessions.where(F.col("user_id").isNotNull())
          .join(conversions, "session_id", "left")
@@ -43,17 +44,18 @@ def channel_transitions(sessions: DataFrame, conversions: DataFrame) -> DataFram
                  F.coalesce(F.col("channel"), F.lit(NO_CHANNEL)).alias("state"),
                  F.coalesce(F.col("converted"), F.lit(False)).alias("converted")))
     order_key = F.struct("start_ts", "session_id")
-    per_day = (s.groupBy("user_id", "_day").agg(F.max_by("state", order_key).alias("_last"))
+    s = s.withColumn("after", F.when(F.col("converted"), F.lit(START)).otherwise(F.col("state")))
+    per_day = (s.groupBy("user_id", "_day").agg(F.max_by("after", order_key).alias("_last"))
                .withColumn("_prev_day_last", F.lag("_last").over(Window.partitionBy("user_id").orderBy("_day")))
                .select("user_id", "_day", "_prev_day_last"))
     in_day = Window.partitionBy("user_id", "_day").orderBy("start_ts", "session_id")
     steps = (s.join(per_day, ["user_id", "_day"])
-             .withColumn("src", F.coalesce(F.lag("state").over(in_day), F.col("_prev_day_last"), F.lit(START)))
+             .withColumn("src", F.coalesce(F.lag("after").over(in_day), F.col("_prev_day_last"), F.lit(START)))
              .select("src", F.col("state").alias("dst")))
-    ends = (s.groupBy("user_id").agg(F.max_by("state", order_key).alias("src"),
-                                     F.max(F.col("converted").cast("int")).alias("_c"))
-            .select("src", F.when(F.col("_c") == 1, F.lit(CONVERSION)).otherwise(F.lit(NULL_END)).alias("dst")))
-    return steps.unionByName(ends).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    won = s.where("converted").select(F.col("state").alias("src"), F.lit(CONVERSION).alias("dst"))
+    lost = (s.groupBy("user_id").agg(F.max_by("after", order_key).alias("src")).where(F.col("src") != START)
+            .select("src", F.lit(NULL_END).alias("dst")))
+    return steps.unionByName(won).unionByName(lost).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _conversion_probability(states: list[str], counts: dict[tuple[str, str], int], removed: str | None) -> float:
@@ -96,9 +98,12 @@ def removal_effects(transitions: DataFrame, total_conversions: int) -> list[tupl
 PROPENSITY_FEATURES = ("channel", "landing_title", "start_hour", "weekday", "returning")
 
 
-def session_features(sessions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Facts known when a session starts, plus whether it converted."""
-    first = (sessions.where(F.col("user_id").isNotNull()).groupBy("user_id")
+def session_features(sessions: DataFrame, conversions: DataFrame, all_sessions: DataFrame) -> DataFrame:
+    """Facts known when a session starts, plus whether it converted.
+
+    A user is returning if ``all_sessions``, the whole history, has an earlier session.
+    """
+    first = (all_sessions.where(F.col("user_id").isNotNull()).groupBy("user_id")
              .agg(F.min("start_ts").alias("_first")))
     return (sessions.join(conversions, "session_id", "left").join(first, "user_id", "left")
             .select("session_id", "start_ts",
@@ -139,15 +144,19 @@ def propensity_scores(features: DataFrame, train_until: dt.date, shrink: float =
 
 
 # ---------------------------------------------------------------- forecast
-def views_forecast(daily_views: DataFrame, last_day: dt.date, horizon: int = 7, weeks: int = 4) -> DataFrame:
+#: Weeks of views that a forecast averages.
+FORECAST_WEEKS = 4
+
+
+def views_forecast(pages: DataFrame, daily_views: DataFrame, last_day: dt.date, horizon: int = 7,
+                   weeks: int = FORECAST_WEEKS) -> DataFrame:
     """Next ``horizon`` days of views per page: mean of the same weekday over the last ``weeks`` weeks.
 
     Days without views count as zero. Each page is expanded to its forecast
     days and joined to its past views on (page, day), so no step pairs every
     page with every day.
     """
-    pages = daily_views.select("page_title").distinct()
-    targets = pages.select("page_title", F.explode(F.sequence(
+    targets = pages.distinct().select("page_title", F.explode(F.sequence(
         F.lit(last_day + dt.timedelta(days=1)), F.lit(last_day + dt.timedelta(days=horizon)))).alias("date"))
     lags = targets.select("page_title", "date", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("k"))
     lags = lags.withColumn("past", F.date_sub("date", F.col("k") * 7))

@@ -9,6 +9,7 @@ that computes each report.
 from sitepulse.operators import behaviour as B
 from sitepulse.operators import catalog as C
 from sitepulse.operators import fields as FL
+from sitepulse.operators import history as HI
 from sitepulse.operators import hits as HT
 from sitepulse.operators import lookup as L
 from sitepulse.operators import sessions as S
@@ -85,6 +86,8 @@ ORACLE_SQL: dict[str, str] = {
     "new_pages": WH.NEW_PAGES_SQL,
     "page_dimension_upsert": WH.PAGE_DIMENSION_UPSERT_SQL,
     "star_facts": WH.STAR_FACTS_SQL,
+    "page_dimension_history": HI.PAGE_DIMENSION_HISTORY_SQL,
+    "fact_freshness": HI.FACT_FRESHNESS_SQL,
     "referrer_host": T.REFERRER_HOST_SQL,
     "offsite_page_type": C.OFFSITE_PAGE_TYPE_SQL,
     "hits_ingest_validation": IN.HITS_INGEST_VALIDATION_SQL,

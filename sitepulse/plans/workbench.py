@@ -16,21 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
 from sitepulse.operators import behaviour, catalog, lookup, sessions, traffic
-from sitepulse.operators.hits import in_window, window_hits, with_normalized_title
+from sitepulse.operators.hits import dedup_hits, in_window, is_any_event, with_normalized_title
 from sitepulse.plans.storage import stage
 from sitepulse.sources.tables import Tables
 
 
 class Workbench:
-    """Lazy building blocks of the reports for one date window."""
+    """Lazy building blocks of the reports for one date window.
+
+    A missing date means the site's default window, or with ``whole_table`` no
+    bound at all.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, start: dt.date | str | None = None,
-                 end: dt.date | str | None = None, cfg: SiteConfig = DEFAULT_CONFIG):
+                 end: dt.date | str | None = None, cfg: SiteConfig = DEFAULT_CONFIG,
+                 whole_table: bool = False):
         self.spark = spark
         self.cfg = cfg
         self.tables = Tables(spark, base_dir)
-        self.start = as_date(start, cfg.default_start)
-        self.end = as_date(end, cfg.default_end)
+        self.start = as_date(start, None if whole_table else cfg.default_start)
+        self.end = as_date(end, None if whole_table else cfg.default_end)
         self._persisted: list[DataFrame] = []
 
     # ---- hits -------------------------------------------------------------
@@ -41,7 +46,16 @@ class Workbench:
     @cached_property
     def window(self) -> DataFrame:
         """De-duplicated hits of the window, titles as stored."""
-        return window_hits(self.hits, self.start, self.end)
+        return dedup_hits(self.window_as_sent)
+
+    @cached_property
+    def window_as_sent(self) -> DataFrame:
+        """Hits of the window with re-delivered copies, for reports that filter before they remove them."""
+        return in_window(self.hits, self.start, self.end)
+
+    def window_events(self, *events: str) -> DataFrame:
+        """De-duplicated window hits of some events; other hits are never shuffled."""
+        return dedup_hits(self.window_as_sent.where(is_any_event(events)))
 
     @cached_property
     def window_norm(self) -> DataFrame:
@@ -73,7 +87,7 @@ class Workbench:
     # ---- catalogue --------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        return catalog.page_catalog(self.window, self.cfg)
+        return catalog.page_catalog(self.window_as_sent, self.cfg)
 
     @cached_property
     def html_latest(self) -> DataFrame:
@@ -92,8 +106,15 @@ class Workbench:
 
     @cached_property
     def cat_hits(self) -> DataFrame:
-        """Window hits of catalogued pages (normalised titles)."""
-        return catalog.catalogued(self.window_norm, self.metadata)
+        """De-duplicated window hits of catalogued pages (normalised titles)."""
+        return self.cat_events()
+
+    def cat_events(self, *events: str) -> DataFrame:
+        """The same for some events only; events and pages are picked before copies are removed."""
+        if "cat_hits" in self.__dict__:
+            return self.cat_hits.where(is_any_event(events)) if events else self.cat_hits
+        hits = self.window_as_sent.where(is_any_event(events)) if events else self.window_as_sent
+        return dedup_hits(catalog.catalogued(with_normalized_title(hits, self.cfg), self.metadata))
 
     @cached_property
     def cat_session_hits(self) -> DataFrame:
@@ -118,7 +139,7 @@ class Workbench:
 
     @cached_property
     def geo(self) -> DataFrame:
-        return traffic.geo_traffic(self.cat_hits, self.cfg)
+        return traffic.geo_traffic(self.cat_events(self.cfg.page_view_event), self.cfg)
 
     @cached_property
     def acquisition(self) -> DataFrame:
@@ -126,7 +147,7 @@ class Workbench:
 
     @cached_property
     def referral_lookup(self) -> DataFrame:
-        return lookup.bounded_broadcast(lookup.referral_lookup(self.tables.referral_sites))
+        return lookup.referral_lookup(self.tables.referral_sites)
 
     @cached_property
     def media(self) -> DataFrame:

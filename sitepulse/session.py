@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,8 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     This is the cluster's ``spark.checkpoint.dir`` (read from the session),
     which must be reachable from every executor (HDFS, object store). When it
-    is unset, the context's checkpoint folder and then Spark's own warehouse
-    folder (``spark.sql.warehouse.dir``) are used, never a local temp folder.
+    is unset, the context's checkpoint folder is used. Only where Spark itself
+    runs on this machine alone may its warehouse folder stand in.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -50,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/sitepulse-work"
     return value.rstrip("/")
 

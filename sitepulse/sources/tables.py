@@ -66,6 +66,24 @@ LOAD_MARKS_SCHEMA = T.StructType([
     T.StructField("rows_written", T.LongType()),
 ])
 
+PAGE_SCRAPES_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("scraped_at", T.TimestampNTZType()),
+    T.StructField("final_url", T.StringType()),
+    T.StructField("page_title", T.StringType()),
+    T.StructField("metadata", T.StringType()),
+])
+
+# Fact rows written by earlier loads, in one long form.
+STORED_FACTS_SCHEMA = T.StructType([
+    T.StructField("fact", T.StringType()),
+    T.StructField("page_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    *[T.StructField(k, T.StringType()) for k in ("k1", "k2", "k3", "k4")],
+    T.StructField("value", T.LongType()),
+    T.StructField("date_added", T.TimestampNTZType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "hits": HITS_SCHEMA,
     "page_html": PAGE_HTML_SCHEMA,
@@ -73,6 +91,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "field_list": FIELD_LIST_SCHEMA,
     "warehouse_pages": DIM_PAGE_SCHEMA,
     "load_marks": LOAD_MARKS_SCHEMA,
+    "page_scrapes": PAGE_SCRAPES_SCHEMA,
+    "stored_facts": STORED_FACTS_SCHEMA,
 }
 
 
@@ -94,30 +114,8 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).option("header", True).option("mode", "PERMISSIVE").csv(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Fan a scan out over the cluster when it yields fewer splits than cores.
-
-    A table stored as one large file with a single row group is read by one
-    task, and every map-side step after it (filters, projections, partial
-    aggregation) would run on one core. Large tables already arrive in many
-    splits and pass through unchanged. Filters and column pruning are still
-    pushed below the round-robin exchange into the scan.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without the RDD API (for example Spark Connect) read the table as stored
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 class Tables:
-    """The input tables of one load, read lazily from one base folder.
-
-    ``hits`` is spread over the cluster's cores when the stored file gives
-    fewer splits than that (see ``spread``).
-    """
+    """The input tables of one load, read lazily from one base folder."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -125,6 +123,5 @@ class Tables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            df = read_table(self.spark, self.base_dir, name)
-            return spread(df) if name == "hits" else df
+            return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)

@@ -76,7 +76,7 @@ def user_bucket(n: int) -> F.Column:
 
 
 def clean_hits(spark: SparkSession, t: StreamTables) -> DataFrame:
-    schema = T.StructType(HITS_SCHEMA.fields + [T.StructField("user_bucket", T.IntegerType())])
+    schema = T.StructType(HITS_SCHEMA.fields + [T.StructField("ts_date", T.DateType()), T.StructField("user_bucket", T.IntegerType())])
     if not _exists(spark, t.clean):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(t.clean)
@@ -92,11 +92,13 @@ def hourly_page_views(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> Data
 
 
 def _land(batch: DataFrame, spark: SparkSession, t: StreamTables) -> DataFrame:
-    batch = batch.dropDuplicates(["hit_id"]).withColumn("user_bucket", user_bucket(t.user_buckets))
-    dates = [r["date"] for r in batch.select("date").distinct().collect()]
-    landed = clean_hits(spark, t).where(F.col("date").isin(dates)).select("hit_id")
+    # Stored by the day of ``ts``, whatever ``date`` says, so that each hour's hits are found again.
+    batch = (batch.dropDuplicates(["hit_id"]).withColumn("ts_date", F.to_date("ts"))
+             .withColumn("user_bucket", user_bucket(t.user_buckets)))
+    days = [r["ts_date"] for r in batch.select("ts_date").distinct().collect()]
+    landed = clean_hits(spark, t).where(F.col("ts_date").isin(days)).select("hit_id")
     fresh = batch.join(landed, "hit_id", "left_anti")
-    fresh.write.mode("append").partitionBy("date", "user_bucket").parquet(t.clean)
+    fresh.write.mode("append").partitionBy("ts_date", "user_bucket").parquet(t.clean)
     return batch
 
 
@@ -106,20 +108,18 @@ def process_batch(batch: DataFrame, batch_id: int, t: StreamTables, cfg: SiteCon
     apply_job_conf(spark)
     batch = _land(batch.select(*HITS_SCHEMA.fieldNames()), spark, t).persist()
     try:
-        days = [r["d"] for r in batch.select(F.to_date("ts").alias("d")).distinct().collect()]
+        days = [r["ts_date"] for r in batch.select("ts_date").distinct().collect()]
         buckets = [r["user_bucket"] for r in
                    batch.where(F.col("user_id").isNotNull()).select("user_bucket").distinct().collect()]
     finally:
         batch.unpersist()
     clean = clean_hits(spark, t)
     if days:
-        near = clean.where(F.col("date").between(F.lit(min(days)) - F.expr("INTERVAL 1 DAY"),
-                                                  F.lit(max(days)) + F.expr("INTERVAL 1 DAY")))
-        hourly = hourly_page_views(near.where(F.to_date("ts").isin(days)), cfg)
+        hourly = hourly_page_views(clean.where(F.col("ts_date").isin(days)), cfg)
         (hourly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_date").parquet(t.page_views))
     if buckets:
-        touched = clean.where(F.col("user_bucket").isin(buckets)).drop("user_bucket")
+        touched = clean.where(F.col("user_bucket").isin(buckets)).drop("ts_date", "user_bucket")
         sessions = (session_table(sessionize(touched, cfg), cfg)
                     .select(*SESSION_SINK_COLUMNS)
                     .withColumn("user_bucket", user_bucket(t.user_buckets)))
@@ -145,7 +145,7 @@ def read_hit_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
 
 # ----------------------------------------------------------------- results
 def landed_hits(spark: SparkSession, t: StreamTables) -> DataFrame:
-    return clean_hits(spark, t).drop("user_bucket")
+    return clean_hits(spark, t).drop("ts_date", "user_bucket")
 
 
 def page_views_result(spark: SparkSession, t: StreamTables) -> DataFrame:

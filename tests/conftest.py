@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-PROJECT_TABLES = ("hits", "page_html", "referral_sites", "field_list", "warehouse_pages", "load_marks")
+PROJECT_TABLES = ("hits", "page_html", "referral_sites", "field_list", "warehouse_pages", "load_marks", "page_scrapes",
+                  "stored_facts")
 
 
 def sf_dir(name: str) -> str:

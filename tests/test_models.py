@@ -69,9 +69,8 @@ def test_transitions_equal_plain_per_user_ordering(spark):
     s = (sessions.where(F.col("user_id").isNotNull()).join(conv, "session_id", "left")
          .withColumn("state", F.coalesce("channel", F.lit(models.NO_CHANNEL))))
     w = Window.partitionBy("user_id").orderBy("start_ts", "session_id")
-    plain = (s.withColumn("src", F.coalesce(F.lag("state").over(w), F.lit(models.START)))
+    after = F.when(F.col("converted"), F.lit(models.START)).otherwise(F.col("state"))
+    plain = (s.withColumn("src", F.coalesce(F.lag(after).over(w), F.lit(models.START)))
              .groupBy("src", F.col("state").alias("dst")).count().collect())
     for r in plain:
         assert got[(r.src, r.dst)] == r["count"]
-    ends = sum(n for (a, d), n in got.items() if d in (models.CONVERSION, models.NULL_END))
-    assert ends == s.select("user_id").distinct().count()

@@ -8,6 +8,8 @@ from tests.conftest import assert_same, duck, sf_dir
 
 JOBS = {
     "hits_dedup": jobs.hits_dedup,
+    "page_dimension_history": jobs.page_dimension_history,
+    "fact_freshness": jobs.fact_freshness,
     "title_normalize": jobs.title_normalize,
     "attribution_correct": jobs.attribution_correct,
     "sessionize_hits": jobs.sessionize_hits,

@@ -401,10 +401,11 @@ def _fresh_warehouse(spark: SparkSession, base_dir: str, root: str | None) -> lo
 
 
 def _with_dimension(spark: SparkSession, base_dir: str, start: Date, end: Date, run_date: Date,
-                    warehouse_root: str | None, cfg: SiteConfig) -> tuple[Workbench, DataFrame]:
+                    warehouse_root: str | None, cfg: SiteConfig,
+                    whole_table: bool = True) -> tuple[Workbench, DataFrame]:
     """The reports of a window (by default the whole table), and the dimension once it knows their pages."""
     wh = _fresh_warehouse(spark, base_dir, warehouse_root)
-    b = Workbench(spark, base_dir, start, end, cfg, whole_table=True)
+    b = Workbench(spark, base_dir, start, end, cfg, whole_table)
     added_at = dt.datetime.combine(as_date(run_date, cfg.default_run_date), dt.time())
     wh.append_dimension(warehouse.dimension_additions(b.metadata, wh.dimension(), added_at))
     return b, wh.dimension()
@@ -473,6 +474,19 @@ def load_restart(spark: SparkSession, base_dir: str, run_date: Date = None,
 
 
 
+def legacy_load(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                second_root: str | None = None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Load the dimension and the facts that the field list asks for into a second warehouse."""
+    b, dim = _with_dimension(spark, base_dir, start, end, None, None, cfg, whole_table=False)
+    return loads.legacy_load(b, dim, loads.Warehouse(spark, second_root or fresh_dir(spark, "second-warehouse")))
+
+
+def late_fact_reload(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stored fact rows, renewed on every date that gained hits after its last load."""
+    stored = Tables(spark, base_dir).stored_facts
+    return history.reload_late_facts(stored, star_facts(spark, base_dir, cfg=cfg), fact_freshness(spark, base_dir))
+
+
 def page_dimension_history(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Versions of stored pages that changed after they entered the dimension."""
     t = Tables(spark, base_dir)

@@ -53,6 +53,19 @@ def fact_freshness(marks: DataFrame, hits: DataFrame) -> DataFrame:
         "fact", "date", "load_id", "loaded_at", F.coalesce("n", F.lit(0)).alias("late_hits"))
 
 
+def reload_late_facts(stored: DataFrame, fresh: DataFrame, freshness: DataFrame) -> DataFrame:
+    """Fact rows in long form, renewed for every fact and date that gained hits after its last load.
+
+    ``stored`` are the rows as they are and ``fresh`` those that today's hits
+    give. ``reloaded`` tells the renewed rows from those left alone, which stay
+    as they are, repeats included.
+    """
+    stale = freshness.where(F.col("late_hits") > 0).select("fact", "date")
+    columns = ["fact", "page_id", "date", "k1", "k2", "k3", "k4", "value"]
+    return (stored.join(stale, ["fact", "date"], "left_anti").select(*columns, F.lit(False).alias("reloaded"))
+            .unionByName(fresh.join(stale, ["fact", "date"], "left_semi").select(*columns, F.lit(True).alias("reloaded"))))
+
+
 # DuckDB statements of both reports; the tests compare against them.
 PAGE_DIMENSION_HISTORY_SQL = """
 WITH states AS (

@@ -15,7 +15,8 @@ from sitepulse.operators.history import fact_freshness, page_dimension_history
 from sitepulse.plans import load as loads
 from sitepulse.session import fresh_dir
 from sitepulse.sources.tables import (
-    DIM_PAGE_SCHEMA, HITS_SCHEMA, LOAD_MARKS_SCHEMA, PAGE_HTML_SCHEMA, PAGE_SCRAPES_SCHEMA, REFERRAL_SITES_SCHEMA,
+    DIM_PAGE_SCHEMA, FIELD_LIST_SCHEMA, HITS_SCHEMA, LOAD_MARKS_SCHEMA, PAGE_HTML_SCHEMA, PAGE_SCRAPES_SCHEMA,
+    REFERRAL_SITES_SCHEMA, STORED_FACTS_SCHEMA,
 )
 from sitepulse.streaming import hits_stream as hs
 
@@ -70,13 +71,14 @@ def test_sessions_after_a_conversion_earn_nothing(spark):
     assert moves == {(start, "A"): 2, ("A", won): 3, (start, "B"): 2, ("B", "A"): 1, ("B", lost): 1}
 
 
-def site_folder(spark, hits):
-    """A folder of input tables holding the given hits."""
+def site_folder(spark, hits, **given):
+    """A folder of input tables holding the given hits, and other rows if given."""
     base = fresh_dir(spark, "site")
     tables = {"hits": spark.createDataFrame(hits, HITS_SCHEMA)}
     for name, schema in (("page_html", PAGE_HTML_SCHEMA), ("referral_sites", REFERRAL_SITES_SCHEMA),
-                         ("warehouse_pages", DIM_PAGE_SCHEMA), ("load_marks", LOAD_MARKS_SCHEMA)):
-        tables[name] = spark.createDataFrame([], schema)
+                         ("warehouse_pages", DIM_PAGE_SCHEMA), ("load_marks", LOAD_MARKS_SCHEMA),
+                         ("field_list", FIELD_LIST_SCHEMA), ("stored_facts", STORED_FACTS_SCHEMA)):
+        tables[name] = spark.createDataFrame(given.get(name, []), schema)
     for name, df in tables.items():
         df.write.parquet(f"{base}/{name}.parquet")
     return base
@@ -142,3 +144,36 @@ def test_page_history_and_freshness(spark):
     hits = spark.createDataFrame([hit(1), hit(2, received_at=week[2]), hit(2, received_at=week[2])], HITS_SCHEMA)
     assert sorted(tuple(r) for r in fact_freshness(marks, hits).collect()) == [
         ("f", day, 2, T0, 1), ("f", day + dt.timedelta(days=1), 2, T0, 0)]
+
+
+def test_only_requested_facts_reach_the_second_warehouse(spark):
+    fields = [(f, "DIMENSION", None) for f in ("pageTitle", "date", "region", "country")] + [
+        ("screenPageViews", "METRIC", None), ("sessions", "metric", None)]
+    base = site_folder(spark, [hit(i) for i in range(110)], field_list=fields)
+    day, second = T0.date(), fresh_dir(spark, "second")
+    for _ in range(2):
+        rows = jobs.legacy_load(spark, base, day, day, second).collect()
+        assert [(r.fact, r.page_id, r.k1, r.value) for r in rows] == [("traffic_geography", 1, "R", 110)]
+    assert loads.Warehouse(spark, second).dimension().count() == 1
+
+
+def test_only_dates_with_late_hits_are_reloaded(spark):
+    day, stale, after = T0.date(), T0.date() + dt.timedelta(days=1), T0 + dt.timedelta(days=3)
+    hits = [hit(i) for i in range(110)] + [hit(200 + i, 1440) for i in range(6)] + [hit(300, 1441, received_at=after)]
+    old = [("traffic_geography", 9, d, "R", "C", None, None, 1, after) for d in (day, day, stale, stale)]
+    base = site_folder(spark, hits, stored_facts=old, load_marks=[
+        (1, "traffic_geography", T0 + dt.timedelta(days=2), day, stale, 4)])
+    rows = sorted((r.date, r.page_id, r.value, r.reloaded) for r in jobs.late_fact_reload(spark, base).collect())
+    assert rows == [(day, 9, 1, False), (day, 9, 1, False), (stale, 1, 7, True)]
+
+
+def test_restart_leaves_one_copy_of_the_window(spark):
+    day = dt.date(2025, 3, 20)
+    hits = [hit(i, ts=dt.datetime(2025, 3, 20, 9), date=day) for i in range(110)]
+    marks = [(1, "traffic_all", dt.datetime(2025, 3, 19), day, day, 1),
+             (2, "traffic_geography", dt.datetime(2025, 3, 30), dt.date(2025, 3, 1), day, 1)]
+    stopped = [("traffic_geography", 9, day, "R", "C", None, None, 1, dt.datetime(2025, 3, 30))] * 2 + [
+        ("traffic_social", 9, dt.date(2025, 3, 25), "x", None, None, None, 1, dt.datetime(2025, 3, 30))]
+    rows = jobs.load_restart(spark, site_folder(spark, hits, load_marks=marks, stored_facts=stopped)).collect()
+    assert {r.table_name: r.rows_in_window for r in rows} == {
+        "traffic_geography": 1, "traffic_social": 0, "referrals_media": 0, "traffic_all": 1}

@@ -15,11 +15,14 @@ once, by (user, bucket), and de-duplicated inside that same shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
-from sitepulse.operators.hits import dedup_hits, is_event
+from sitepulse.operators.hits import dedup_hits, in_window, is_event
+from sitepulse.plans.storage import stage
 
 def _start_struct() -> F.Column:
     return F.struct(
@@ -134,6 +137,36 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
     return with_users.unionByName(anonymous)
 
 
+def with_open_sessions(hits: DataFrame, start: dt.date | None, end: dt.date | None,
+                       cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The hits of a window, and the earlier ones of sessions that were still open when it began.
+
+    Sessionising these gives every hit of the window the session it has in the
+    whole table. Days are read backwards from the start, each only for users
+    whose session may reach into the next day: they were active within the
+    session gap of midnight. A user is followed past a day only if no stretch
+    of it as long as the gap is without hits, so as many days are read as the
+    longest open session has.
+    """
+    found = in_window(hits, start, end)
+    if start is None:
+        return found
+    gap = dt.timedelta(minutes=cfg.session_gap_minutes)
+    stretches = dt.timedelta(days=1) // gap
+    known = hits.where(F.col("user_id").isNotNull())
+    at = lambda day: F.lit(dt.datetime.combine(day, dt.time()).isoformat()).cast("timestamp_ntz")
+    wait = F.expr(f"INTERVAL {int(cfg.session_gap_minutes)} MINUTES")
+    users = in_window(known, start, start).where(F.col("ts") <= at(start) + wait).select("user_id").distinct()
+    while not (users := stage(users, "open-sessions")).isEmpty():
+        start -= dt.timedelta(days=1)
+        day = in_window(known, start, start).join(users, "user_id", "left_semi")
+        found = found.unionByName(day.select(*hits.columns))
+        stretch = F.floor(F.timestamp_diff("SECOND", at(start), F.col("ts")) / int(gap.total_seconds()))
+        users = day.groupBy("user_id").agg(F.count_distinct(stretch).alias("n")).where(
+            F.col("n") >= stretches).select("user_id")
+    return found
+
+
 def session_table(sessionized: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per session: span, size, landing page and first-hit attribution.
 

@@ -69,8 +69,16 @@ class Workbench:
 
     @cached_property
     def session_window_norm(self) -> DataFrame:
-        """Sessionised hits dated in the window, titles normalised."""
-        return with_normalized_title(in_window(self.sessionized, self.start, self.end), self.cfg)
+        """Sessionised hits dated in the window, titles normalised.
+
+        Unless the whole table is sessionised already, only the window and the
+        sessions open at its start are read.
+        """
+        done = self.__dict__.get("sessionized")
+        if done is None:
+            done = sessions.sessionize(
+                sessions.with_open_sessions(self.hits, self.start, self.end, self.cfg), self.cfg)
+        return with_normalized_title(in_window(done, self.start, self.end), self.cfg)
 
     @cached_property
     def sessions(self) -> DataFrame:

@@ -12,6 +12,7 @@ from sitepulse.operators import models
 from sitepulse.operators.behaviour import conversion_funnel
 from sitepulse.operators.graph import page_rank
 from sitepulse.operators.history import fact_freshness, page_dimension_history
+from sitepulse.operators.sessions import sessionize, with_open_sessions
 from sitepulse.plans import load as loads
 from sitepulse.session import fresh_dir
 from sitepulse.sources.tables import (
@@ -177,3 +178,15 @@ def test_restart_leaves_one_copy_of_the_window(spark):
     rows = jobs.load_restart(spark, site_folder(spark, hits, load_marks=marks, stored_facts=stopped)).collect()
     assert {r.table_name: r.rows_in_window for r in rows} == {
         "traffic_geography": 1, "traffic_social": 0, "referrals_media": 0, "traffic_all": 1}
+
+
+def test_window_with_open_sessions_equals_the_whole_table(spark):
+    rows = [hit(i, 25 * i) for i in range(250)]  # one session of more than four days
+    rows += [hit(1000 + i, 1440 * i + 830, user_id=2) for i in range(4)]  # 23:50 each day, sessions of their own
+    rows += [hit(1100 + i, 1440 * i + 845, user_id=2) for i in range(4)]  # 00:05 of the next day joins them
+    rows += [hit(2000 + i, 1440 * i + 850, user_id=None) for i in range(4)]
+    hits, day = spark.createDataFrame(rows + rows[:9], HITS_SCHEMA), dt.date(2023, 5, 7)
+    near = with_open_sessions(hits, day, day)
+    assert near.where("user_id = 2").agg(F.min("date")).head()[0] == dt.date(2023, 5, 6)
+    pick = lambda df: sorted(map(repr, df.where(F.col("date") == day).collect()))
+    assert pick(sessionize(near)) == pick(sessionize(hits))

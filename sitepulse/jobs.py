@@ -596,4 +596,5 @@ def daily_views_forecast(spark: SparkSession, base_dir: str, start: Date = None,
     views = dedup_hits(catalog.catalogued(with_normalized_title(past.window_as_sent.where(
         F.col("event_name") == cfg.page_view_event), cfg), b.metadata))
     daily = views.groupBy("page_title", "date").agg(F.count("*").alias("views"))
-    return models.views_forecast(b.metadata.select("page_title"), daily, b.end, horizon)
+    pages = catalog.catalogued(with_normalized_title(b.window_as_sent, cfg), b.metadata).select("page_title")
+    return models.views_forecast(pages, daily, b.end, horizon)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.llm.batches import in_small_batches
 from sitepulse.llm.license_texts import TEMPLATES
 from sitepulse.llm.shingles import mix, text_blocks, word_hashes
 
@@ -156,6 +157,6 @@ def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     [batch.column("doc_id").take(pa.array(of)), *map(pa.array, columns, kinds)],
                     ["doc_id", "license", "coverage", "n_words", "start", "end"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, license string, coverage double, n_words long, start long, end long")

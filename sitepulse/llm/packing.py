@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitepulse.llm.batches import in_small_batches
 from sitepulse.llm.ranks import rank_in_class
 from sitepulse.llm.tokens import Encoder, load_tokenizer
 
@@ -71,7 +72,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: s
              pa.array(total, pa.int64()), pa.array(ids, pa.binary())],
             ["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(run, f"doc_id {kind}, start long, length long, doc_tokens long, ids binary")
 

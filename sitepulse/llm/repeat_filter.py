@@ -19,16 +19,17 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-BITS_PER_HASH = 16
+BITS_PER_HASH = 8
 MAX_BYTES = 64 << 20
 #: A segment is the part of the filter in which both positions of a hash lie.
 SEGMENT_BITS = 16
 #: Segments merged by one group; each group returns this many segments' bits.
 GROUP_SEGMENTS = 32
 #: Hashes a task gathers before it hands their positions on.
-FLUSH = 4_000_000
+FLUSH = 1_000_000
 
-MARKS = "part int, segment int, marks binary"
+MARKS = "part int, segment int, marks binary, size int"
+_ZSTD = pa.Codec("zstd", compression_level=1)
 
 
 def filter_segments(n_hashes: int, max_bytes: int = MAX_BYTES) -> int:
@@ -64,24 +65,30 @@ def _marks(hashes: np.ndarray, segments: int) -> pa.RecordBatch:
     if len(hashes) > 2:
         hashes = hashes[np.concatenate([[True, True], hashes[2:] != hashes[:-2]])]
     segment, first, second = _positions(hashes, segments)
-    order = np.argsort(segment, kind="stable")
-    both = np.stack([first[order], second[order]], axis=1).astype("<u2")
+    order = np.argsort((segment << SEGMENT_BITS) + first)
     found, starts = np.unique(segment[order], return_index=True)
-    raw = both.tobytes()
-    ends = np.append(starts[1:], len(order)) * 4
+    first, second = first[order], second[order].astype("<u2").tobytes()
+    # Of sorted positions the steps between them are stored, low bytes apart from high ones, as most high ones are alike.
+    steps = np.diff(first, prepend=np.uint16(0))
+    steps[starts] = first[starts]
+    low, high = (steps & 0xFF).astype(np.uint8).tobytes(), (steps >> 8).astype(np.uint8).tobytes()
+    marks = [low[a:b] + high[a:b] + second[2 * a: 2 * b] for a, b in zip(starts, [*starts[1:], len(order)])]
     return pa.RecordBatch.from_arrays(
         [pa.array((found // GROUP_SEGMENTS).astype(np.int32)), pa.array(found.astype(np.int32)),
-         pa.array([raw[a:b] for a, b in zip(starts * 4, ends)], pa.binary())], ["part", "segment", "marks"])
+         pa.array([_ZSTD.compress(m, asbytes=True) for m in marks], pa.binary()),
+         pa.array([len(m) for m in marks], pa.int32())], ["part", "segment", "marks", "size"])
 
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     part = int(rows["part"].iloc[0])
     counts = np.zeros(GROUP_SEGMENTS << SEGMENT_BITS, np.uint8)
-    for segment, marks in zip(rows["segment"], rows["marks"]):
+    for segment, marks, size in zip(rows["segment"], rows["marks"], rows["size"]):
         base = (int(segment) % GROUP_SEGMENTS) << SEGMENT_BITS
-        pairs = np.frombuffer(marks, "<u2").reshape(-1, 2)
+        raw, n = np.frombuffer(_ZSTD.decompress(marks, int(size), asbytes=True), np.uint8), int(size) // 4
+        first = np.cumsum(raw[:n] + (raw[n: 2 * n].astype(np.int64) << 8))
+        second = raw[2 * n:].view("<u2")
         # Equal positions of one hash count once, else a single hash could set its bit alone.
-        pos = np.concatenate([pairs[:, 0], pairs[pairs[:, 0] != pairs[:, 1], 1]])
+        pos = np.concatenate([first, second[first != second]])
         view = counts[base: base + (1 << SEGMENT_BITS)]
         seen = np.bincount(pos, minlength=1 << SEGMENT_BITS)
         np.minimum(view + np.minimum(seen, 2), 2, out=view, casting="unsafe")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at once; a longer text is hashed alone.
-BLOCK = 2 << 20
+BLOCK = 1 << 18
 
 #: The bytes that separate words.
 GAP = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

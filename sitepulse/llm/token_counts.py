@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.llm.batches import in_small_batches
 from sitepulse.llm.tokens import Encoder, load_tokenizer
 
 #: Pre-tokens a worker remembers before it starts afresh from the frequent ones.
@@ -87,7 +88,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: st
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts],
                                              ["doc_id", "n_bytes", "n_tokens"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
     return (rows.mapInArrow(run, f"doc_id {kind}, n_bytes long, n_tokens long")

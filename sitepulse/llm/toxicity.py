@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.llm.batches import in_small_batches
+
 #: N-grams are hashed into so many features.
 FEATURES = 1 << 18
 #: Training uses at most so many texts of either class, chosen by a hash of their id.
@@ -131,4 +133,4 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text", into: str = "
         for batch in texts:
             yield pd.Series([shared.value.score(t or b"", slot) for t in batch], dtype="float64")
 
-    return docs.withColumn(into, score(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")))
+    return in_small_batches(docs).withColumn(into, score(F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8")))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm import repeat_filter as rf
+from sitepulse.llm.batches import in_small_batches
 from sitepulse.llm.components import components
 from sitepulse.llm.shingles import mix, shingle_sets
 from sitepulse.plans.storage import stage
@@ -35,7 +36,7 @@ from sitepulse.plans.storage import stage
 COUNTERS = 1 << 20
 _PARTS = 64
 #: Classes into which the suffix filter divides a set.
-CLASSES = 32
+CLASSES = 64
 
 
 def _set_key(found: np.ndarray) -> int:
@@ -68,11 +69,11 @@ def ngram_frequencies(docs: DataFrame, size: int) -> Broadcast:
 
 
 def _prefixes(docs: DataFrame, frequencies: Broadcast, size: int, percent: int) -> DataFrame:
-    """Per text: id, node (key of its set), set size, and the hashes of its prefix from rare to frequent."""
+    """Per text: id, node (key of its set), set size, the hashes of its prefix from rare to frequent, class sizes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = frequencies.value
         for batch in batches:
-            nodes, sizes, heads = [], [], []
+            nodes, sizes, heads, classes = [], [], [], []
             for found in shingle_sets(batch.column("text"), size):
                 n = len(found)
                 keep = n - -(-percent * n // 100) + 1 if n else 0
@@ -80,12 +81,15 @@ def _prefixes(docs: DataFrame, frequencies: Broadcast, size: int, percent: int)
                 nodes.append(_set_key(found) if n else None)
                 sizes.append(n)
                 heads.append(found[order].tobytes())
+                parts = np.bincount((found & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
+                classes.append(parts.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(heads, pa.binary())], ["doc_id", "node", "n", "head"])
+                 pa.array(heads, pa.binary()), pa.array(classes, pa.binary())],
+                ["doc_id", "node", "n", "head", "classes"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, node long, n long, head binary")
+    return docs.mapInArrow(run, f"doc_id {kind}, node long, n long, head binary, classes binary")
 
 
 def _postings(heads: DataFrame, repeated: Broadcast) -> DataFrame:
@@ -113,25 +117,40 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _pairs(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    joined = left.alias("x").join(right.alias("y"), (F.col("x.gram") == F.col("y.gram")) & condition)
-    return joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+    return _ordered(left.alias("x").join(right.alias("y"), (F.col("x.gram") == F.col("y.gram")) & condition))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _suffix_filtered(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets may still overlap enough when each class is compared on its own.
+
+    Two sets share at most the smaller number of n-grams in every class, so
+    most pairs end here, before their sets are fetched.
+    """
+    @F.pandas_udf("boolean")
+    def may_link(a: pd.Series, b: pd.Series) -> pd.Series:
+        x, y = (np.frombuffer(b"".join(s), "<u4").reshape(-1, CLASSES).astype(np.int64) for s in (a, b))
+        most = np.minimum(x, y).sum(axis=1)
+        return pd.Series((100 + percent) * most >= percent * (x.sum(axis=1) + y.sum(axis=1)))
+
+    classes = heads.where("n > 0").groupBy("node").agg(F.first("classes").alias("classes"))
+    both = (pairs.join(classes.withColumnsRenamed({"node": "a", "classes": "x"}), "a")
+            .join(classes.withColumnsRenamed({"node": "b", "classes": "y"}), "b"))
+    return both.where(may_link("x", "y")).select("a", "b")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that link: the suffix filter first, then the overlap of the whole sets."""
+    """The pairs whose whole sets overlap enough."""
     @F.pandas_udf("boolean")
     def links(a: pd.Series, b: pd.Series) -> pd.Series:
         out = []
         for left, right in zip(a, b):
             x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-            need = percent * (len(x) + len(y))
-            classes = [np.bincount((s & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES) for s in (x, y)]
-            if (100 + percent) * int(np.minimum(*classes).sum()) < need:
-                out.append(False)
-                continue
-            at = np.searchsorted(x, y)
-            shared = int((x[np.minimum(at, len(x) - 1)] == y).sum())
-            out.append((100 + percent) * shared >= need)
+            shared = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+            out.append((100 + percent) * shared >= percent * (len(x) + len(y)))
         return pd.Series(out, dtype=bool)
 
     with_sets = (pairs.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b")
@@ -178,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
     smallest id of their group, NULL if it has none. Repeated rows stay, and
     other columns are ignored.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    docs = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     heads = stage(_prefixes(docs, ngram_frequencies(docs, size), size, percent), "prefixes")
     # One row per node would need a shuffle of the prefixes; a task drops only the copies it holds itself.
     n_grams = heads.agg(F.sum(F.length("head") / 8)).head()[0] or 0
@@ -187,10 +206,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
                                             .values()), np.uint64)
     repeated = rf.merge_marks(heads.select("node", "head").mapInArrow(rf.marker(flat, segments), rf.MARKS), segments)
     postings = stage(_postings(heads, repeated).distinct(), "postings")
-
-    fewest = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("hub"), F.count("*").alias("members"))
-    lists = fewest.where("members > 1").select("gram", "hub.*")
-    first = stage(_pairs(postings, lists, (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)), "pairs")
+    lists = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("hub"), F.count("*").alias("members"))
+    # Most n-grams of exact copies end here: they belong to one set only.
+    postings = stage(postings.join(lists.where("members > 1").drop("members"), "gram"), "postings")
+    to_hub = postings.select(F.struct("node", "n", "at").alias("x"), F.col("hub").alias("y")).where(
+        (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
+    first = stage(_suffix_filtered(_ordered(to_hub), heads, percent), "pairs")
     sets = _whole_sets(docs, _ends(first), size)
     links = stage(_verified(first, sets, percent), "links")
 
@@ -203,7 +224,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
     apart = (F.col("x.group") != F.col("y.group")) & (
         (F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
     rest = _pairs(member.where("group != main"), member, apart & _may_link("x", "y", percent))
-    rest = stage(rest.join(first, ["a", "b"], "left_anti"), "pairs")
+    rest = stage(_suffix_filtered(rest.join(first, ["a", "b"], "left_anti"), heads, percent), "pairs")
     more = _verified(rest, _whole_sets(docs, _ends(rest), size), percent)
     groups = components(links.unionByName(more))
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm import repeat_filter as rf
+from sitepulse.llm.batches import in_small_batches
 from sitepulse.llm.shingles import Powers, mix
 
 #: Bytes that a repeated string has at least.
@@ -66,11 +67,22 @@ class _Hashes:
         return mix((self.sums[ends] - self.sums[starts]) * down[starts])
 
 
-def anchors(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Anchors of a text block by block: the block's offset, their positions in the text and their hashes.
+class Anchors:
+    """The anchors of one block of text: positions in the text, and hashes."""
 
-    A text shorter than ``length`` has none.
-    """
+    def __init__(self, offset: int, found: np.ndarray, hashes: np.ndarray, order: np.ndarray, low: np.ndarray, span: int):
+        self.at, self.hashes = found + offset, hashes[found]
+        self._found, self._order, self._low, self._span = found, order, low, span
+
+    def own_strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far before each chosen anchor the first and the last string begin whose anchor it is."""
+        found = self._found[chosen]
+        own = np.lib.stride_tricks.sliding_window_view(self._low, self._span)[found] == self._order[found][:, None]
+        return self._span - 1 - own.argmax(axis=1), own[:, ::-1].argmax(axis=1)
+
+
+def anchors(data: np.ndarray, length: int) -> Iterator[Anchors]:
+    """Anchors of a text, block by block. A text shorter than ``length`` has none."""
     span = length - ANCHOR + 1
     for at in range(0, max(0, len(data) - length + 1), BLOCK):
         block = data[at: at + BLOCK + length - 1]
@@ -79,8 +91,8 @@ def anchors(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np
         low = _sliding(order, span, np.minimum)
         # An anchor is the lowest of some string, so it equals the highest low of the strings that hold it.
         edge = np.zeros(span - 1, np.uint32)
-        found = np.flatnonzero(_sliding(np.concatenate([edge, low, edge]), span, np.maximum) == order)
-        yield at, found + at, hashes[found]
+        low = np.concatenate([edge, low, edge])
+        yield Anchors(at, np.flatnonzero(_sliding(low, span, np.maximum) == order), hashes, order, low, span)
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -92,7 +104,7 @@ def _repeated_anchors(docs: DataFrame, length: int, n_bytes: int) -> Broadcast:
     segments = rf.filter_segments(2 * n_bytes // (length - ANCHOR + 2))
 
     def read(batch: pa.RecordBatch) -> np.ndarray:
-        found = [h for data in _texts(batch) for _, _, h in anchors(data, length)]
+        found = [a.hashes for data in _texts(batch) for a in anchors(data, length)]
         return np.concatenate(found) if found else np.empty(0, np.uint64)
     return rf.merge_marks(docs.select("text").mapInArrow(rf.marker(read, segments), rf.MARKS), segments)
 
@@ -105,34 +117,38 @@ _SPAN = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
 def _pieces(docs: DataFrame, repeated: Broadcast, length: int, buckets: int) -> DataFrame:
     """Pieces of text around repeated anchors, packed by bucket, and spans already known to repeat."""
     before, width = length - ANCHOR, 2 * length - ANCHOR
+    column = np.arange(width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        infos, texts, keys, held = [], [], [], 0
         for batch in batches:
             rows = batch.column("row").to_numpy()
             ids = batch.column("id").to_numpy()
-            infos, texts, keys, wholes, held = [], [], [], [], 0
             for row, doc, data in zip(rows, ids, _texts(batch)):
                 padded = None
-                for _, at, hashes in anchors(data, length):
-                    keep = rf.may_repeat(repeated.value, hashes)
-                    at = at[keep]
+                for block in anchors(data, length):
+                    keep = rf.may_repeat(repeated.value, block.hashes)
+                    at = block.at[keep]
                     if not len(at):
                         continue
+                    first, last = block.own_strings(keep)
                     if padded is None:
                         padded = np.concatenate([np.zeros(before, np.uint8), data, np.zeros(length, np.uint8)])
                     info = np.empty(len(at), _PIECE)
                     info["row"], info["id"], info["at"] = row, doc, at - before
-                    info["low"], info["high"] = np.maximum(before - at, 0), np.minimum(len(data) - at + before, width)
-                    piece = np.lib.stride_tricks.sliding_window_view(padded, width)[at]
+                    info["low"], info["high"] = before - first, before - last + length
+                    # Only text of strings that have this anchor is compared, so only that goes on.
+                    inside = (column >= info["low"][:, None]) & (column < info["high"][:, None])
+                    piece = np.lib.stride_tricks.sliding_window_view(padded, width)[at] * inside
                     infos.append(info)
                     texts.append(piece)
-                    keys.append(hashes[keep])
+                    keys.append(block.hashes[keep])
                     held += len(at)
                 if held > 200_000:
                     yield pack(infos, texts, keys)
                     infos, texts, keys, held = [], [], [], 0
-            if held:
-                yield pack(infos, texts, keys)
+        if held:
+            yield pack(infos, texts, keys)
 
     weights = mix(np.arange(1, width // 4 + 2, dtype=np.uint64)) | np.uint64(1)
 
@@ -257,7 +273,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", do
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be more than {ANCHOR}")
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    docs = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))).alias("id"),
                        F.xxhash64("doc_id", "text").alias("row"), F.encode("text", "UTF-8").alias("text"))
     n_bytes = docs.agg(F.sum(F.length("text"))).head()[0] or 0

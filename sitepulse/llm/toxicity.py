@@ -11,7 +11,7 @@ character.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -105,18 +105,22 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "
     """Fit on a bounded sample of labelled documents: of each class the ``per_class`` with the smallest id hash.
 
     ``labels`` holds ids and labels; ids without a label or a document are
-    left out, and an id labelled both ways counts as toxic. The same rows give
-    the same model.
+    left out, and an id labelled both ways counts as toxic. A class that is cut
+    to its bound has another share of the sample than of the labels, so the
+    intercept is moved back to the labels' odds. The same rows give the same model.
     """
     known = (labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("id")).agg(F.max(F.col(label) != 0).alias("toxic"))
              .withColumn("at", F.xxhash64("id")))
+    counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}  # at most two rows
     chosen = [known.where(F.col("toxic") == y).orderBy("at", "id").limit(per_class) for y in (True, False)]
     # At most 2 * per_class ids, so the documents are read where they lie.
     sample = (docs.select(F.col(doc_id).alias("id"), F.encode(F.coalesce(F.col(text), F.lit("")), "UTF-8").alias("text"))
               .join(F.broadcast(chosen[0].unionByName(chosen[1])), "id")
               .select("at", "text", "toxic").toPandas().sort_values(["at", "text"]))
-    return fit([bytes(t) for t in sample["text"]], sample["toxic"].to_numpy(bool))
+    model = fit([bytes(t) for t in sample["text"]], sample["toxic"].to_numpy(bool))
+    clean_taken, toxic_taken = (min(1.0, per_class / counts.get(y, 1)) for y in (False, True))
+    return replace(model, intercept=model.intercept - float(np.log(toxic_taken / clean_taken)))
 
 
 def score_texts(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:

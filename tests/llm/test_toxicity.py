@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from sitepulse.llm.toxicity import FEATURES, THRESHOLD, ngram_features, score_texts, train
 
@@ -35,6 +36,14 @@ def test_held_out_accuracy(spark, make_docs, prose):
     assert scores[200] >= THRESHOLD > scores[201] == scores[202]
 
 
+def test_scores_keep_the_share_of_toxic_labels(spark, make_docs, prose):
+    docs = make_docs([prose(s, 30) for s in range(600)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(600)], "doc_id long, toxic int")
+    # Nothing in these texts tells the classes apart, and an empty one has no feature at all.
+    unknown = score_texts(make_docs([""]), train(docs, labels, per_class=20)).head().toxicity
+    assert unknown == pytest.approx(0.1, abs=0.05)
+
+
 def test_features_are_the_distinct_ngrams():
     slot = np.zeros(FEATURES, np.int32)
     once, twice = ngram_features(b"abcd efgh", slot), ngram_features(b"ABCD\tefgh abcd efgh", slot)

@@ -89,7 +89,7 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         words, _, _, bounds = word_hashes(data, starts_of)
         n = len(words)
         runs = np.zeros(n, np.uint64)
-        for k in range(size):
+        for k in range(min(size, n)):  # fewer words than that hold no run of ``size``
             runs[: n - k] = runs[: n - k] * np.uint64(_BASE) + words[k:]
         runs = mix(runs)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -64,6 +64,13 @@ def test_missing_and_repeated_ids(make_docs):
     assert near_duplicate_groups(make_docs([])).collect() == []
 
 
+@pytest.mark.parametrize("text", ["Hello world", "one two three"])
+def test_short_text_alone_in_a_batch(make_docs, text):
+    for size in (4, 5):
+        assert [len(s) for s in shingle_sets(pa.array([text]), size)] == [1]
+    assert [tuple(r) for r in near_duplicate_groups(make_docs([text])).collect()] == [(0, 1, 0)]
+
+
 def test_shingle_hashes_tell_texts_apart():
     r = random.Random(4)
     texts = ["".join(r.choices("abB é\t\n漢", k=r.randint(0, 12))) for _ in range(3000)] + [None, "x" * 5_000_000]

@@ -244,9 +244,13 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text
                          doc_id: str = "doc_id") -> DataFrame:
     """One row of each group of near duplicates, with all its columns: the one with the smallest id.
 
-    Of rows that share that id and whose texts are near duplicates, one stays;
-    rows without an id stay only if their whole group has none.
+    Rows are told apart by a number of their own, so ids may be missing or
+    repeated: of rows that share the smallest id one stays, and a row without
+    an id stays only if its whole group has none.
     """
-    groups = near_duplicate_groups(docs, size, percent, text, doc_id)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_near_id")).distinct()
-    return docs.join(gone, F.col(doc_id).eqNullSafe(F.col("_near_id")), "left_anti")
+    docs = stage(docs.withColumn("_near_row", F.monotonically_increasing_id()), "documents")
+    place = F.struct(F.col(doc_id).isNull().alias("missing"), F.col(doc_id).alias("id"), F.col("_near_row").alias("row"))
+    groups = near_duplicate_groups(docs.select(place.alias("place"), F.col(text).alias("text")), size, percent,
+                                   "text", "place")
+    gone = groups.where("doc_id.row != component_id.row").select(F.col("doc_id.row").alias("_near_row"))
+    return docs.join(gone, "_near_row", "left_anti").drop("_near_row")

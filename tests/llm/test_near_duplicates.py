@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from sitepulse.llm.components import components
-from sitepulse.llm.near_duplicates import near_duplicate_groups
+from sitepulse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from sitepulse.llm.shingles import shingle_sets
 
 
@@ -64,6 +64,18 @@ def test_missing_and_repeated_ids(make_docs):
     assert near_duplicate_groups(make_docs([])).collect() == []
 
 
+def test_one_row_of_each_group_stays(make_docs, prose):
+    a, b, c, d, e, f, g = (prose(s, 60) for s in range(7))
+    texts = [a, a + " more", b, c, d, e, f, f + " more", g + " more", g, None, None]
+    ids = [5, None, None, None, 7, 7, None, None, 9, 9, None, 7]
+    docs = make_docs(texts, ids)
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    left = [(r.doc_id, (r.text or "").removesuffix(" more")) for r in kept.collect()]
+    want = [(5, a), (None, b), (None, c), (7, d), (7, e), (None, f), (9, g), (None, ""), (7, "")]
+    assert sorted(left, key=repr) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("text", ["Hello world", "one two three"])
 def test_short_text_alone_in_a_batch(make_docs, text):
     for size in (4, 5):

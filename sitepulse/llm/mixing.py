@@ -1,12 +1,12 @@
 """Mixes sources to target weights by a low-discrepancy schedule.
 
-Each source's documents are shuffled, laid end to end and cut into blocks of
-equally many words. A schedule of slots says which source comes next: slot i
-is the point i * golden ratio (modulo 1) on a line that the sources divide by
-their targets. Such points fill the line evenly from the first slot on, so
-every stretch of the mix holds each source in nearly its target share. The
-n-th slot of a source takes its n-th block, and starts over when the source is
-used up.
+Each source's documents are shuffled and laid end to end, over again until the
+source's target is reached; the last pass ends at the target, to the word. What
+a source gives is cut into blocks of equally many words, shorter ones for small
+sources. A schedule of slots only orders these blocks: slot i is the point
+i * golden ratio (modulo 1) on a line that the sources divide by their numbers
+of blocks. Such points fill the line evenly from the first slot on, so every
+stretch of the mix holds each source in nearly its target share.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from math import isqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitepulse.llm.quality import words
@@ -27,6 +27,8 @@ MOST_PASSES = 3
 #: Weights of the sources in the order of their names, repeating.
 WEIGHTS = (1, 2, 3)
 GOLDEN = 0.6180339887498949
+#: Slots that a source has at least, about; far more than the schedule's count for a source can be off.
+LEAST_SLOTS = 64
 #: Parts of a source that are ordered separately, by the leading bits of a hash.
 PARTS = 4096
 
@@ -61,25 +63,17 @@ def _laid_out(rows: DataFrame) -> DataFrame:
         "begin", F.col("start") + F.coalesce(F.sum("size").over(inside), F.lit(0))).drop("part", "start")
 
 
-def _schedule(rows: DataFrame, goal: np.ndarray, sizes: np.ndarray, block: int) -> DataFrame:
-    """The slots of the mix: slot, source_no, block, pass."""
-    edges = np.cumsum(goal)
-    n_slots = int(-(-int(round(edges[-1])) // block)) if len(edges) else 0
-    blocks = np.maximum(1, -(-sizes // block))
+def _schedule(spark: SparkSession, shares: np.ndarray) -> DataFrame:
+    """The slots of the mix, of which each source has about its number in ``shares``: slot, source_no."""
+    edges = np.cumsum(shares)
 
     @F.pandas_udf("long")
     def source_at(slot: pd.Series) -> pd.Series:
         point = (slot.to_numpy(np.float64) + 0.5) * GOLDEN % 1.0 * edges[-1]
         return pd.Series(np.minimum(np.searchsorted(edges, point, "right"), len(edges) - 1))
 
-    @F.pandas_udf("long")
-    def blocks_of(source_no: pd.Series) -> pd.Series:
-        return pd.Series(blocks[source_no.to_numpy(np.int64)])
-
-    slots = rows.sparkSession.range(n_slots).withColumnRenamed("id", "slot").withColumn("source_no", source_at("slot"))
-    ranked = rank_in_class(slots, "source_no", max(1, len(edges))).withColumn("blocks", blocks_of("source_no"))
-    return ranked.select("slot", "source_no", (F.col("rank") % F.col("blocks")).alias("block"),
-                         F.floor(F.col("rank") / F.col("blocks")).alias("pass")).where(F.col("pass") < MOST_PASSES)
+    slots = spark.range(int(edges[-1]) if len(edges) else 0).withColumnRenamed("id", "slot")
+    return slots.withColumn("source_no", source_at("slot"))
 
 
 def mix(docs: DataFrame, size: Column, source: str = "source", doc_id: str = "doc_id",
@@ -104,21 +98,30 @@ def mix(docs: DataFrame, size: Column, source: str = "source", doc_id: str = "do
         F.sum("size").alias("n")).collect()))  # one row per source
     sizes = [n for _, _, n in found]
     goal = targets(sizes, [weights[i % len(weights)] for i in range(len(found))])
-    table = docs.sparkSession.createDataFrame(
-        [(None if none else name, i, sizes[i], goal[i]) for i, (none, name, _) in enumerate(found)],
-        "source string, source_no long, source_size long, target double")
+    words_of = np.array([round(g) for g in goal], np.int64)
     block = max(1, isqrt(sum(sizes)) // 16)
+    shares = np.where(words_of > 0, np.maximum(LEAST_SLOTS, -(-words_of // block)), 0)
+    lengths = np.maximum(1, -(-words_of // np.maximum(shares, 1)))
+    slots = rank_in_class(_schedule(docs.sparkSession, shares), "source_no", max(1, len(found)))
+    n_slots = {r["source_no"]: r["count"] for r in slots.groupBy("source_no").count().collect()}  # one row per source
+    table = docs.sparkSession.createDataFrame(
+        [(None if none else name, i, sizes[i], goal[i], int(words_of[i]), int(lengths[i]),
+          int(-(-words_of[i] // lengths[i])), n_slots.get(i, 0)) for i, (none, name, _) in enumerate(found)],
+        "source string, source_no long, source_size long, target double, words long, length long, blocks long, slots long")
     # One row per source, as collected above.
     placed = rows.join(F.broadcast(table), rows["source"].eqNullSafe(table["source"])).drop("source")
     placed = stage(_laid_out(placed), "layout")
-    end = F.col("begin") + F.col("size")
-    pieces = placed.where("size > 0").select("source_no", "row", "begin", end.alias("end"), F.explode(F.sequence(
-        F.floor(F.col("begin") / block), F.floor((end - 1) / block))).alias("block"))
-    first = F.greatest("begin", F.col("block") * block)
-    pieces = pieces.select("source_no", "block", "row", (first - F.col("begin")).alias("first_word"),
-                           (F.least("end", (F.col("block") + 1) * block) - first).alias("n_words"))
-    slots = _schedule(docs, np.array(goal), np.array(sizes, np.int64), block)
-    mixed = slots.join(pieces, ["source_no", "block"]).select("slot", "pass", "row", "first_word", "n_words")
+    passes = placed.where("size > 0 and words > begin").withColumn("pass", F.explode(F.expr(
+        "sequence(0L, (words - begin - 1) div source_size)")))
+    # Where a document lies in all that its source gives, pass after pass.
+    passes = passes.withColumn("from", F.expr("pass * source_size + begin")).withColumn(
+        "to", F.least(F.col("from") + F.col("size"), "words"))
+    pieces = passes.withColumn("block", F.explode(F.expr("sequence(from div length, (to - 1) div length)")))
+    first = F.greatest("from", F.col("block") * F.col("length"))
+    pieces = pieces.select("source_no", F.expr("block * slots div blocks").alias("rank"), "pass", "row",
+                           (first - F.col("from")).alias("first_word"),
+                           (F.least("to", (F.col("block") + 1) * F.col("length")) - first).alias("n_words"))
+    mixed = slots.join(pieces, ["source_no", "rank"]).select("slot", "pass", "row", "first_word", "n_words")
     return placed.select("row", "doc_id", "size", "source_size", "target"), mixed
 
 

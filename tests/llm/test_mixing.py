@@ -39,6 +39,17 @@ def test_sources_come_near_their_targets(make_docs, prose):
     assert sorted(map(repr, rows)) == sorted(map(repr, taken_words(docs.repartition(5), word_count("text")).collect()))
 
 
+def test_small_sources_of_a_large_corpus_reach_their_targets(spark):
+    docs = spark.range(1_003).selectExpr(
+        "id as doc_id", "case when id < 3 then 'a' when id < 503 then 'b' else 'c' end as source",
+        "case when id < 3 then 7 else 100000 end as size")
+    by_source = defaultdict(int)
+    for r in taken_words(docs, F.col("size")).collect():
+        by_source[(r.source_size, r.target)] += r.taken
+    assert by_source[(21, 63.0)] == 63
+    assert all(abs(taken - target) <= 0.5 for (_, target), taken in by_source.items())
+
+
 def test_every_stretch_of_the_mix_is_mixed(make_docs, prose):
     docs = corpus(make_docs, prose)
     placed, mixed = mix(docs, word_count("text"))

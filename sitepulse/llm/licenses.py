@@ -6,7 +6,8 @@ with a text still holds one. They form an inverted index small enough to
 broadcast. A text's n-grams are looked up in it, and only where some are found
 is a template aligned with the text, word by word, in a narrow band around the
 place the hits point to. The alignment says how much of the template is there,
-and from where to where.
+and from where to where. Words that tell a licence or its version from others
+must be there as they are.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.batches import in_small_batches
-from sitepulse.llm.license_texts import TEMPLATES
+from sitepulse.llm.license_texts import NAMED_BY, TEMPLATES
 from sitepulse.llm.shingles import mix, text_blocks, word_hashes
 
 #: Words in an n-gram, and n-grams in a row of which one is kept.
@@ -36,6 +37,17 @@ _GAP = np.array([not (chr(b).isalnum() and b < 128 or b >= 128) for b in range(2
 Match = tuple[str, float, int, int, int]
 
 
+def _words(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return word_hashes(data, np.array([0, len(data)]), _GAP)[0]
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of a phrase follow one another somewhere."""
+    return len(words) >= len(phrase) and bool(
+        (np.lib.stride_tricks.sliding_window_view(words, len(phrase)) == phrase).all(axis=1).any())
+
+
 def _ngrams(words: np.ndarray) -> np.ndarray:
     n = max(0, len(words) - NGRAM + 1)
     out = np.zeros(n, np.uint64)
@@ -48,16 +60,16 @@ class Index:
     """Winnowed n-grams of templates: where each hash occurs."""
 
     def __init__(self, templates: tuple[tuple[str, str], ...]):
-        self.names, self.words, places = [], [], defaultdict(list)
+        self.names, self.words, self.named_by, places = [], [], [], defaultdict(list)
         for name, text in templates:
-            data = np.frombuffer(text.encode(), np.uint8)
-            words = word_hashes(data, np.array([0, len(data)]), _GAP)[0]
+            words = _words(text)
             grams = _ngrams(words)
             kept = {a + int(np.argmin(grams[a: a + WINNOW])) for a in range(max(1, len(grams) - WINNOW + 1))}
             for at in kept if len(grams) else ():
                 places[int(grams[at])].append((len(self.names), at))
             self.names.append(name)
             self.words.append(words)
+            self.named_by.append([p for p in map(_words, NAMED_BY.get(name, ())) if _holds(words, p)])
         self.places = dict(places)
         self.hashes = np.array(sorted(places), np.uint64)
 
@@ -83,7 +95,7 @@ class Index:
                 if start >= after:
                     score, same, a, b = align(self.words[template], words, start)
                     after = start + BAND + 1  # hits nearer than that lay in the same band
-                    if same >= COVERAGE * size:
+                    if same >= COVERAGE * size and all(_holds(words[a:b], p) for p in self.named_by[template]):
                         after = b - size // 4
                         found.append((score, self.names[template], same / size, same, a, b))
         out: list[Match] = []

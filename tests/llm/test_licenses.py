@@ -7,6 +7,9 @@ import numpy as np
 from sitepulse.llm.license_texts import TEMPLATES
 from sitepulse.llm.licenses import align, find_licenses
 
+#: The longest template of each licence.
+TEXTS = dict(sorted(TEMPLATES, key=lambda t: len(t[1])))
+
 
 def found(docs):
     out = {}
@@ -38,6 +41,20 @@ def test_changed_and_repeated_notices(make_docs, prose):
     assert len(rows[1]) == 50 and 2 not in rows and [x[0] for x in rows[3]] == ["CC-BY-NC-4.0"]
 
 
+def test_names_and_versions_are_told_apart(make_docs):
+    texts = {"Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+             "This work is licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0",
+             "Licensed under CC BY 3.0": None, "Licensed under CC BY-NC-SA 4.0": None,
+             "Licensed under the Apache License, Version 1.1": None, "Licensed under the BSD License": None,
+             "Licensed under the Apache License, Version 2": "Apache-2.0", "// SPDX-License-Identifier: MIT": "MIT",
+             "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0", "SPDX-License-Identifier: OFL-1.1": None,
+             TEXTS["GPL-3.0"].replace("version 3", "version 2"): "GPL-2.0",
+             TEXTS["GPL-3.0"].replace("version 3", "version 1"): None}
+    rows = found(make_docs(list(texts)))
+    assert {t: [x[0] for x in rows.get(i, [])] for i, t in enumerate(texts)} == {
+        t: [name] if name else [] for t, name in texts.items()}
+
+
 def test_alignment():
     words = np.array([9, 1, 2, 7, 3, 4, 5, 9], np.uint64)
     assert align(np.array([1, 2, 3, 4, 5], np.uint64), words, 1) == (4, 5, 1, 7)

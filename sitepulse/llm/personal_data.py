@@ -5,7 +5,8 @@ is dropped unless it does: payment cards by Luhn, bank accounts (IBAN) by
 mod 97. E-mail addresses, IP addresses, cards and phone numbers are always
 reported when their form is valid. Kinds whose form alone says little (national
 identity numbers) or a little (bank accounts) start with a lower score, and
-words such as "account" just before the span raise it; only spans that reach
+words such as "account" near the span, on either side, raise it,
+and count for a whole list of such spans; only spans that reach
 ``LEAST_SCORE`` are reported.
 
 Everything is a column expression, so it runs inside Spark's own engine. The
@@ -22,8 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_SCORE = 0.6
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count.
 CONTEXT = 40
+#: So many matches of a kind with context words are longer than CONTEXT.
+NEAR = 4
 #: What a context word adds to a span's score.
 CONTEXT_GAIN = 0.4
 
@@ -91,6 +94,23 @@ CHECKS = {
 }
 
 
+def _with_context(between: Column, matches: Column) -> Column:
+    """Array of (between, match, near): each match, the text since the one before, and CONTEXT characters on both sides.
+
+    What is near may hold other matches, so it is put together from the next few on either side.
+    """
+    def near(parts: Column, i: Column) -> Column:
+        part = lambda name, at: F.coalesce(F.get(parts[name], at), F.lit(""))
+        before = [x for k in range(NEAR, 0, -1) for x in (part("matches", i - k), F.right(part("between", i - k + 1), F.lit(CONTEXT)))]
+        after = [x for k in range(1, NEAR + 1) for x in (F.left(part("between", i + k), F.lit(CONTEXT)), part("matches", i + k))]
+        return F.concat(F.right(F.concat(*before), F.lit(CONTEXT)), F.lit("\n"), F.left(F.concat(*after), F.lit(CONTEXT)))
+
+    # As the only element of an array, the parts are made once and not for every match.
+    parts = F.array(F.struct(between.alias("between"), matches.alias("matches")))
+    return F.get(F.transform(parts, lambda p: F.transform(p["matches"], lambda m, i: F.struct(
+        F.get(p["between"], i).alias("between"), m.alias("match"), near(p, i).alias("near")))), F.lit(0))
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Array of (kind, order, start, end, score) of the confirmed matches, left to right.
 
@@ -100,19 +120,23 @@ def _spans(text: Column, kind: Kind) -> Column:
     matches = F.regexp_extract_all(text, F.lit(f"({kind.pattern})"), F.lit(1))
     between = F.split(text, kind.pattern, -1)
     order = [k.name for k in KINDS].index(kind.name)
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<start:int,end:int,match:string,before:string>>").alias("spans"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit(False).alias("near"), F.array().cast(
+        "array<struct<start:int,end:int,match:string,near:boolean>>").alias("spans"))
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["between"])
         end = start + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(F.struct(
+        near = F.lit(False)
+        if kind.context:  # only separators since the last match: a list, which its first context words describe
+            listed = (F.length(pair["between"]) <= CONTEXT) & ~pair["between"].rlike(r"[\p{L}\p{N}]")
+            near = F.lower(pair["near"]).rlike(kind.context) | (acc["near"] & listed)
+        return F.struct(end.alias("at"), near.alias("near"), F.concat(acc["spans"], F.array(F.struct(
             start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-            F.lower(F.right(pair["between"], F.lit(CONTEXT))).alias("before")))).alias("spans"))
+            near.alias("near")))).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("between"), matches.alias("match"))
+    pairs = _with_context(between, matches) if kind.context else F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("between"), matches.alias("match"))
     placed = F.aggregate(pairs, empty, step, lambda acc: acc["spans"])
-    score = lambda s: (F.lit(kind.base_score) + F.when(s["before"].rlike(kind.context), CONTEXT_GAIN).otherwise(0.0)
+    score = lambda s: (F.lit(kind.base_score) + F.when(s["near"], CONTEXT_GAIN).otherwise(0.0)
                        if kind.context else F.lit(kind.base_score))
     confirmed = F.filter(placed, lambda s: CHECKS[kind.check](s["match"]) & (score(s) >= LEAST_SCORE))
     return F.transform(confirmed, lambda s: F.struct(

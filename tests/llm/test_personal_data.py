@@ -63,6 +63,14 @@ def test_checksums_and_context(make_docs):
     assert spans == ["iban:15:42", "iban:5:27", "", "national_id:11:22", ""]
 
 
+def test_context_on_both_sides_and_in_lists(make_docs):
+    texts = ["SSN 123-45-6789, 219-09-9999", "123-45-6789 (SSN)", "219-09-9999, 123-45-6789: social security",
+             "SSN" + " " * 60 + "123-45-6789" + " " * 60 + "SSN", "é SSN: " + "123-45-6789 " * 40]
+    spans = [r.spans for r in digest(make_docs(texts)).orderBy("doc_id").collect()]
+    assert spans == ["national_id:4:15,national_id:17:28", "national_id:0:11", "national_id:0:11,national_id:13:24", "",
+                     ",".join(f"national_id:{a}:{a + 11}" for a in range(7, 487, 12))]
+
+
 def test_null_ids_and_empty_table(make_docs):
     assert digest(make_docs([])).collect() == []
     assert digest(make_docs(["x@y.example"] * 2, [None, None])).count() == 2

@@ -12,3 +12,9 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs`` as they are, once their session hands texts to Python in batches of at most ROWS."""
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS))
     return docs
+
+
+def in_light_batches(rows: DataFrame, size: int = 8 << 20) -> DataFrame:
+    """``rows`` as they are, once their session hands rows to Python in batches of about ``size`` bytes at most."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+    return rows

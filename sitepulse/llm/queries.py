@@ -18,7 +18,9 @@ from sitepulse.llm import (
     packing,
     personal_data,
     quality,
+    ranked_search,
     repeated_passages,
+    sharding,
     token_counts,
     toxicity,
 )
@@ -100,3 +102,17 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licence notices found in the documents, with coverage and position."""
     return licenses.find_licenses(_documents(spark, folder))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each item of ``benchmark.parquet``."""
+    index = ranked_search.build_index(_documents(spark, folder))
+    return ranked_search.search(index, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal size, a row counting 8 bytes more than its text."""
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 8
+    placed = sharding.shard_by_size(_documents(spark, folder), size, shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))

@@ -19,7 +19,7 @@ from sitepulse.functions import html as H
 from sitepulse.functions.attribution import correct_attribution
 from sitepulse.functions.text import referrer_host
 from sitepulse.operators import (
-    approx, behaviour, catalog, fields, graph, history, lookup, models, sitewide, traffic, warehouse,
+    approx, behaviour, campaigns, catalog, fields, graph, history, identity, lookup, models, sitewide, traffic, warehouse,
 )
 from sitepulse.functions.text import normalize_title
 from sitepulse.operators.hits import in_window
@@ -499,6 +499,35 @@ def fact_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.fact_freshness(t.load_marks, t.hits)
 
 
+# ------------------------------------------------------- pages and campaigns
+def page_identity(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every URL with the page it belongs to, however often that was renamed or moved, and the page's views."""
+    t = Tables(spark, base_dir)
+    return identity.page_identity(t.hits, t.page_scrapes, cfg)
+
+
+def page_id_merge(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                  cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Give each page that entered the dimension several times one id, and bring its stored facts together.
+
+    The kept ids and the merged facts are written to ``out_dir``, from where later loads can read them.
+    """
+    root = out_dir or fresh_dir(spark, "merged-pages")
+    kept = identity.kept_page_ids(page_dimension_upsert(spark, base_dir, cfg=cfg), page_identity(spark, base_dir, cfg))
+    kept.write.mode("errorifexists").parquet(f"{root}/page_ids")
+    merged = identity.merge_page_facts(
+        Tables(spark, base_dir).stored_facts, spark.read.parquet(f"{root}/page_ids"))
+    merged.write.mode("errorifexists").parquet(f"{root}/facts")
+    return spark.read.parquet(f"{root}/facts")
+
+
+def campaign_report(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                    cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Traffic of each campaign's pages, in one long table of reports."""
+    b = _bench(spark, base_dir, start, end, cfg)
+    return campaigns.campaign_report(b.session_window, b.tables.campaign_pages, b.referral_lookup, cfg)
+
+
 # ------------------------------------------------------------------- approx
 def approx_daily_users(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                        cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:

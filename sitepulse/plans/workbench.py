@@ -68,8 +68,8 @@ class Workbench:
         return sessions.sessionize(self.hits, self.cfg)
 
     @cached_property
-    def session_window_norm(self) -> DataFrame:
-        """Sessionised hits dated in the window, titles normalised.
+    def session_window(self) -> DataFrame:
+        """Sessionised hits dated in the window, titles as stored.
 
         Unless the whole table is sessionised already, only the window and the
         sessions open at its start are read.
@@ -78,7 +78,11 @@ class Workbench:
         if done is None:
             done = sessions.sessionize(
                 sessions.with_open_sessions(self.hits, self.start, self.end, self.cfg), self.cfg)
-        return with_normalized_title(in_window(done, self.start, self.end), self.cfg)
+        return in_window(done, self.start, self.end)
+
+    @cached_property
+    def session_window_norm(self) -> DataFrame:
+        return with_normalized_title(self.session_window, self.cfg)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -187,7 +191,7 @@ class Workbench:
         whole table again; reading one stored copy avoids that.
         """
         self.__dict__["sessionized"] = stage(self.sessionized, "sessionized-hits")
-        for name in ("session_window_norm", "sessions", "sessions_in_window", "hits_of_window_sessions",
+        for name in ("session_window", "session_window_norm", "sessions", "sessions_in_window", "hits_of_window_sessions",
                      "cat_session_hits", "session_report"):
             self.__dict__.pop(name, None)
         return self

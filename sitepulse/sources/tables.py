@@ -84,6 +84,12 @@ STORED_FACTS_SCHEMA = T.StructType([
     T.StructField("date_added", T.TimestampNTZType()),
 ])
 
+# Hand-kept list of the pages that belong to each campaign.
+CAMPAIGN_PAGES_SCHEMA = T.StructType([
+    T.StructField("campaign", T.StringType()),
+    T.StructField("page_url", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "hits": HITS_SCHEMA,
     "page_html": PAGE_HTML_SCHEMA,
@@ -93,6 +99,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "load_marks": LOAD_MARKS_SCHEMA,
     "page_scrapes": PAGE_SCRAPES_SCHEMA,
     "stored_facts": STORED_FACTS_SCHEMA,
+    "campaign_pages": CAMPAIGN_PAGES_SCHEMA,
 }
 
 

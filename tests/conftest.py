@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 PROJECT_TABLES = ("hits", "page_html", "referral_sites", "field_list", "warehouse_pages", "load_marks", "page_scrapes",
-                  "stored_facts")
+                  "stored_facts", "campaign_pages")
 
 
 def sf_dir(name: str) -> str:

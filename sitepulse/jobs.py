@@ -19,12 +19,14 @@ from sitepulse.functions import html as H
 from sitepulse.functions.attribution import correct_attribution
 from sitepulse.functions.text import referrer_host
 from sitepulse.operators import (
-    approx, behaviour, campaigns, catalog, fields, graph, history, identity, lookup, models, sitewide, traffic, warehouse,
+    approx, audience, behaviour, campaigns, catalog, domains, fields, graph, history, identity, lookup, models, sitewide,
+    traffic, warehouse,
 )
 from sitepulse.functions.text import normalize_title
 from sitepulse.operators.hits import in_window
 from sitepulse.operators.hits import dedup_hits, title_normalization, with_normalized_title
 from sitepulse.plans import load as loads
+from sitepulse.plans.stores import SessionStore, UserTable, weekly_arrivals
 from sitepulse.plans.workbench import Workbench
 from sitepulse.session import fresh_dir
 from sitepulse.sources import ingest
@@ -499,6 +501,41 @@ def fact_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.fact_freshness(t.load_marks, t.hits)
 
 
+def media_domain_referrals(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
+                           cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Referral sessions per referring host and media outlet, subdomains included."""
+    b = _bench(spark, base_dir, start, end, cfg)
+    return domains.media_domain_referrals(b.sessions_in_window, b.tables.referral_sites, cfg)
+
+
+# ------------------------------------------------- tables kept up to date by loads
+def user_table_load(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                    cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The table of users after weekly loads of all hits, in the order in which they were received."""
+    table = UserTable(spark, table_dir)
+    for _, arrived in weekly_arrivals(Tables(spark, base_dir).hits):
+        table.load(arrived, cfg)
+    return table.users()
+
+
+def session_store_load(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                       cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The sessions that each weekly load adds to the stored session table, changes or removes."""
+    store = SessionStore(spark, table_dir, cfg)
+    for week, arrived in weekly_arrivals(Tables(spark, base_dir).hits):
+        store.load(week, arrived)
+    return store.changes().select("load_week", "session_id", "change", "user_id", "start_ts", "end_ts", "n_hits",
+                                  "n_views", "source", "medium", "channel")
+
+
+def period_users(spark: SparkSession, base_dir: str, summary_dir: str | None = None,
+                 cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Estimated weekly and monthly users of each page and of the site, from stored daily summaries."""
+    path = summary_dir or fresh_dir(spark, "daily-users")
+    audience.daily_page_users(Tables(spark, base_dir).hits, cfg).write.mode("errorifexists").parquet(path)
+    return audience.period_users(spark.read.parquet(path))
+
+
 # ------------------------------------------------------- pages and campaigns
 def page_identity(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every URL with the page it belongs to, however often that was renamed or moved, and the page's views."""

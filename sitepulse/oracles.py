@@ -9,6 +9,7 @@ that computes each report.
 from sitepulse.operators import behaviour as B
 from sitepulse.operators import campaigns as CA
 from sitepulse.operators import catalog as C
+from sitepulse.operators import domains as DO
 from sitepulse.operators import fields as FL
 from sitepulse.operators import history as HI
 from sitepulse.operators import hits as HT
@@ -89,6 +90,7 @@ ORACLE_SQL: dict[str, str] = {
     "star_facts": WH.STAR_FACTS_SQL,
     "page_dimension_history": HI.PAGE_DIMENSION_HISTORY_SQL,
     "campaign_report": CA.CAMPAIGN_REPORT_SQL,
+    "media_domain_referrals": DO.MEDIA_DOMAIN_REFERRALS_SQL,
     "fact_freshness": HI.FACT_FRESHNESS_SQL,
     "referrer_host": T.REFERRER_HOST_SQL,
     "offsite_page_type": C.OFFSITE_PAGE_TYPE_SQL,

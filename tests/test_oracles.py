@@ -9,6 +9,7 @@ from tests.conftest import assert_same, duck, sf_dir
 JOBS = {
     "hits_dedup": jobs.hits_dedup,
     "campaign_report": jobs.campaign_report,
+    "media_domain_referrals": jobs.media_domain_referrals,
     "page_dimension_history": jobs.page_dimension_history,
     "fact_freshness": jobs.fact_freshness,
     "title_normalize": jobs.title_normalize,

@@ -424,7 +424,8 @@ def star_facts(spark: SparkSession, base_dir: str, start: Date = None, end: Date
                run_date: Date = None, warehouse_root: str | None = None,
                cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """The four facts keyed by page id, in one long form."""
-    return loads.star_facts(*_with_dimension(spark, base_dir, start, end, run_date, warehouse_root, cfg))
+    b, dim = _with_dimension(spark, base_dir, start, end, run_date, warehouse_root, cfg)
+    return loads.star_facts(b.share_catalogued(), dim)
 
 
 def bundle_export(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -432,7 +433,7 @@ def bundle_export(spark: SparkSession, base_dir: str, start: Date = None, end: D
     """Write the four keyed facts as delimited text and return how many rows each has."""
     root = out_dir or fresh_dir(spark, "bundle")
     b, dim = _with_dimension(spark, base_dir, start, end, None, f"{root}/warehouse", cfg)
-    return loads.bundle_export(b, dim, f"{root}/export")
+    return loads.bundle_export(b.share_catalogued(), dim, f"{root}/export")
 
 
 def fact_partition_write(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -480,7 +481,7 @@ def legacy_load(spark: SparkSession, base_dir: str, start: Date = None, end: Dat
                 second_root: str | None = None, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Load the dimension and the facts that the field list asks for into a second warehouse."""
     b, dim = _with_dimension(spark, base_dir, start, end, None, None, cfg, whole_table=False)
-    return loads.legacy_load(b, dim, loads.Warehouse(spark, second_root or fresh_dir(spark, "second-warehouse")))
+    return loads.legacy_load(b.share_catalogued(), dim, loads.Warehouse(spark, second_root or fresh_dir(spark, "second-warehouse")))
 
 
 def late_fact_reload(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -489,6 +490,12 @@ def late_fact_reload(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAU
     return history.reload_late_facts(stored, star_facts(spark, base_dir, cfg=cfg), fact_freshness(spark, base_dir))
 
 
+def fact_audit(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Stored fact rows that are missing, surplus, repeated or wrong by the hits as they are today."""
+    stored = Tables(spark, base_dir).stored_facts
+    return history.fact_audit(stored, star_facts(spark, base_dir, cfg=cfg), fact_freshness(spark, base_dir))
+
+
 def page_dimension_history(spark: SparkSession, base_dir: str, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Versions of stored pages that changed after they entered the dimension."""
     t = Tables(spark, base_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.functions.html import page_type_of
 from sitepulse.functions.text import normalize_title
+from sitepulse.operators.warehouse import STAR_FACTS_SQL
 
 
 def page_dimension_history(pages: DataFrame, scrapes: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -66,7 +67,28 @@ def reload_late_facts(stored: DataFrame, fresh: DataFrame, freshness: DataFrame)
             .unionByName(fresh.join(stale, ["fact", "date"], "left_semi").select(*columns, F.lit(True).alias("reloaded"))))
 
 
-# DuckDB statements of both reports; the tests compare against them.
+def fact_audit(stored: DataFrame, fresh: DataFrame, freshness: DataFrame) -> DataFrame:
+    """Every fact key whose stored rows are not what today's hits give, with the first fault that applies.
+
+    ``fresh`` are the right rows, of which those on dates that ``freshness``
+    lists for their fact count. Faults are ``missing`` (no stored row),
+    ``surplus`` (no right row), ``repeated`` (several stored rows) and ``value``.
+    ``stored_value`` is the sum over the stored rows, as a report would show it.
+    """
+    keys = ["fact", "page_id", "date", "k1", "k2", "k3", "k4"]
+    right = fresh.join(freshness.select("fact", "date").distinct(), ["fact", "date"], "left_semi")
+    # One aggregation instead of a join, so that missing keys match each other.
+    both = stored.select(*keys, F.col("value").alias("stored"), F.lit(None).cast("long").alias("right")).unionByName(
+        right.select(*keys, F.lit(None).cast("long").alias("stored"), F.col("value").alias("right")))
+    found = both.groupBy(*keys).agg(
+        F.count("stored").alias("stored_rows"), F.sum("stored").alias("stored_value"), F.max("right").alias("right_value"))
+    fault = (F.when(F.col("stored_rows") == 0, "missing").when(F.col("right_value").isNull(), "surplus")
+             .when(F.col("stored_rows") > 1, "repeated").when(F.col("stored_value") != F.col("right_value"), "value"))
+    return found.withColumn("fault", fault).where("fault is not null").select(
+        *keys, "fault", "stored_rows", "stored_value", "right_value")
+
+
+# DuckDB statements of the reports; the tests compare against them.
 PAGE_DIMENSION_HISTORY_SQL = """
 WITH states AS (
   SELECT page_id, date_added AS valid_from, page_title, page_url, page_type FROM warehouse_pages
@@ -106,3 +128,23 @@ SELECT fact, date, load_id, loaded_at,
        (SELECT count(DISTINCT hit_id) FROM hits h WHERE h.date = last.date AND h.received_at > last.loaded_at) AS late_hits
 FROM last
 """
+
+FACT_AUDIT_SQL = f"""
+WITH fresh AS (
+  SELECT * FROM ({STAR_FACTS_SQL}) SEMI JOIN (SELECT fact, date FROM ({FACT_FRESHNESS_SQL})) USING (fact, date)
+), s AS (
+  SELECT fact, page_id, date, k1, k2, k3, k4, count(*) AS stored_rows, CAST(sum(value) AS BIGINT) AS stored_value
+  FROM stored_facts GROUP BY ALL
+), j AS (
+  SELECT coalesce(s.fact, r.fact) AS fact, coalesce(s.page_id, r.page_id) AS page_id, coalesce(s.date, r.date) AS date,
+         coalesce(s.k1, r.k1) AS k1, coalesce(s.k2, r.k2) AS k2, coalesce(s.k3, r.k3) AS k3, coalesce(s.k4, r.k4) AS k4,
+         coalesce(stored_rows, 0) AS stored_rows, stored_value, r.value AS right_value
+  FROM s FULL JOIN fresh r ON s.fact = r.fact AND s.page_id = r.page_id AND s.date = r.date
+    AND s.k1 IS NOT DISTINCT FROM r.k1 AND s.k2 IS NOT DISTINCT FROM r.k2
+    AND s.k3 IS NOT DISTINCT FROM r.k3 AND s.k4 IS NOT DISTINCT FROM r.k4
+)
+SELECT fact, page_id, date, k1, k2, k3, k4,
+       CASE WHEN stored_rows = 0 THEN 'missing' WHEN right_value IS NULL THEN 'surplus'
+            WHEN stored_rows > 1 THEN 'repeated' ELSE 'value' END AS fault, stored_rows, stored_value, right_value
+FROM j WHERE stored_rows <> 1 OR right_value IS NULL OR stored_value <> right_value
+"""

@@ -62,28 +62,27 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
     by_user = Window.partitionBy("user_id").orderBy("_bucket")
     by_bucket = Window.partitionBy("user_id", "_bucket").orderBy("ts", "hit_id")
 
-    # Last hit time of the user's previous active bucket.
-    last_in_bucket = (known.groupBy("user_id", "_bucket").agg(F.max("ts").alias("_last_ts"))
-                      .withColumn("_prev_last", F.lag("_last_ts").over(by_user))
-                      .select("user_id", "_bucket", "_prev_last"))
-
-    prev_ts = F.coalesce(F.lag("ts").over(by_bucket), F.col("_prev_last"))
-    local = (known.join(last_in_bucket, ["user_id", "_bucket"])
-             .withColumn("_rn", F.row_number().over(by_bucket))
+    # A bucket's first hit counts as a start here; whether it continues the user's last session is known further down.
+    begins = F.coalesce(F.col("ts") > F.lag("ts").over(by_bucket) + gap, F.lit(True))
+    local = (known.withColumn("_rn", F.row_number().over(by_bucket))
              .withColumn("_isv", is_event(cfg.page_view_event).cast("int"))
              .withColumn("_vcum", F.sum("_isv").over(by_bucket.rowsBetween(*running)))
-             .withColumn("_new", prev_ts.isNull() | (F.col("ts") > prev_ts + gap))
+             .withColumn("_new", begins)
              .withColumn("_local_start",
                          F.last(F.when(F.col("_new"), _start_struct()), ignorenulls=True)
                          .over(by_bucket.rowsBetween(*running))))
 
-    # Per bucket: hits, and the last session start inside it (if any).
+    # Per bucket: its hits, the last start inside it, and whether its first hit continues a session from before.
     per_bucket = local.groupBy("user_id", "_bucket").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("_isv").alias("_nv"),
         F.max("_local_start").alias("_last_start"),
+        F.min("ts").alias("_first_ts"),
+        F.max("ts").alias("_last_ts"),
     )
-    has_start = F.col("_last_start").isNotNull()
+    per_bucket = per_bucket.withColumn(
+        "_continues", F.coalesce(F.col("_first_ts") <= F.lag("_last_ts").over(by_user) + gap, F.lit(False)))
+    has_start = ~F.col("_continues") | (F.col("_last_start.rn") > 1)
     per_bucket = per_bucket.withColumn(
         "_seg", F.sum(F.when(has_start, 1).otherwise(0)).over(by_user.rowsBetween(*running)))
     contrib = F.when(has_start, F.col("_n") - F.col("_last_start.rn") + 1).otherwise(F.col("_n"))
@@ -93,15 +92,15 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
     carry = (per_bucket
              .withColumn("_open_cnt", F.sum(contrib).over(by_segment))
              .withColumn("_open_views", F.sum(contrib_views).over(by_segment))
-             .withColumn("_open_start", F.last("_last_start", ignorenulls=True)
+             .withColumn("_open_start", F.last(F.when(has_start, F.col("_last_start")), ignorenulls=True)
                          .over(by_user.rowsBetween(*running)))
              .withColumn("_carry_cnt", F.lag("_open_cnt").over(by_user))
              .withColumn("_carry_views", F.lag("_open_views").over(by_user))
              .withColumn("_carry_start", F.lag("_open_start").over(by_user))
-             .select("user_id", "_bucket", "_carry_cnt", "_carry_views", "_carry_start"))
+             .select("user_id", "_bucket", "_continues", "_carry_cnt", "_carry_views", "_carry_start"))
 
-    start = F.coalesce(F.col("_local_start"), F.col("_carry_start"))
-    local_started = F.col("_local_start").isNotNull()
+    local_started = ~F.col("_continues") | (F.col("_local_start.rn") > 1)
+    start = F.when(local_started, F.col("_local_start")).otherwise(F.col("_carry_start"))
     hit_number = F.when(local_started, F.col("_rn") - F.col("_local_start.rn") + 1).otherwise(
         F.col("_carry_cnt") + F.col("_rn"))
     view_number = F.when(

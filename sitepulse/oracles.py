@@ -91,6 +91,7 @@ ORACLE_SQL: dict[str, str] = {
     "page_dimension_history": HI.PAGE_DIMENSION_HISTORY_SQL,
     "campaign_report": CA.CAMPAIGN_REPORT_SQL,
     "media_domain_referrals": DO.MEDIA_DOMAIN_REFERRALS_SQL,
+    "fact_audit": HI.FACT_AUDIT_SQL,
     "fact_freshness": HI.FACT_FRESHNESS_SQL,
     "referrer_host": T.REFERRER_HOST_SQL,
     "offsite_page_type": C.OFFSITE_PAGE_TYPE_SQL,

@@ -3,7 +3,7 @@
 A ``Workbench`` names each intermediate result of a load once (window hits,
 sessions, catalogue, metadata, reports, facts) so that jobs compose them
 instead of rebuilding them. Attributes are lazy Spark plans, not data;
-``persist_core`` materialises the few that several facts read.
+``share_catalogued`` stores the few that several facts read.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
@@ -36,7 +35,6 @@ class Workbench:
         self.tables = Tables(spark, base_dir)
         self.start = as_date(start, None if whole_table else cfg.default_start)
         self.end = as_date(end, None if whole_table else cfg.default_end)
-        self._persisted: list[DataFrame] = []
 
     # ---- hits -------------------------------------------------------------
     @cached_property
@@ -196,19 +194,16 @@ class Workbench:
             self.__dict__.pop(name, None)
         return self
 
-    def persist_core(self) -> "Workbench":
-        """Keep the catalogued (sessionised) hits and metadata for reuse by several facts."""
-        for name in ("cat_session_hits",):
-            df = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-            self.__dict__[name] = df
-            self._persisted.append(df)
-        self.__dict__["cat_hits"] = self.cat_session_hits.drop(
-            *[c for c in self.cat_session_hits.columns if c.startswith("session_") or c in
-              ("hit_number", "view_number")])
-        return self
-
-    def release(self) -> None:
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+    def share_catalogued(self) -> "Workbench":
+        """Store the sessionised hits of catalogued pages once for reports that read them several times.
 
+        All four facts are cut from these hits, and most of them from the
+        session report, which is far smaller and stored as well. Both lie in the
+        shared folder, so the loss of an executor costs nothing.
+        """
+        hits = stage(self.cat_session_hits, "catalogued-hits")
+        own = [c for c in hits.columns if not c.startswith("session_") and c not in ("hit_number", "view_number")]
+        self.__dict__.update(cat_session_hits=hits, cat_hits=hits.select(*own))
+        self.__dict__.pop("session_report", None)
+        self.__dict__["session_report"] = stage(self.session_report, "session-report")
+        return self

@@ -10,6 +10,7 @@ JOBS = {
     "hits_dedup": jobs.hits_dedup,
     "campaign_report": jobs.campaign_report,
     "media_domain_referrals": jobs.media_domain_referrals,
+    "fact_audit": jobs.fact_audit,
     "page_dimension_history": jobs.page_dimension_history,
     "fact_freshness": jobs.fact_freshness,
     "title_normalize": jobs.title_normalize,

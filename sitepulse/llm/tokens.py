@@ -28,6 +28,9 @@ BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 UNSETTLED = re.compile("[^\x00-\x1b\x20-\x84\x86-ɏЀ-҂Ҋ-ӿ‐-‧€"
                        "ぁ-ゖァ-ヺ一-龥]")
 
+#: The fast encoder's pattern fails on runs of white space of some hundred thousand characters.
+LONGEST_GAP = 100_000
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
@@ -85,7 +88,8 @@ class Encoder:
     def is_plain(self, text: str) -> bool:
         """Whether the fast encoder gives the library's ids for this text."""
         return (self.fast is not None and not any(s in text for s in self.special)
-                and not UNSETTLED.search(text))
+                and not UNSETTLED.search(text)
+                and not (len(text) > LONGEST_GAP and any(len(gap) > LONGEST_GAP for gap in re.findall(r"\s{2,}", text))))
 
     def ids(self, text: str) -> np.ndarray:
         """The text's token ids (uint32)."""

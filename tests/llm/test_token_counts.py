@@ -6,8 +6,8 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from sitepulse.llm.token_counts import count_tokens
-from sitepulse.llm.tokens import tokenizer_path
+from sitepulse.llm.token_counts import PreTokenLengths, count_tokens
+from sitepulse.llm.tokens import Encoder, tokenizer_path
 
 
 def texts(prose):
@@ -32,6 +32,16 @@ def test_counts_equal_the_library(make_docs, prose, name):
         assert (got[i].n_tokens, got[i].n_bytes, got[i].over_limit) == (want, len((t or "").encode()), want > 1024), t
 
 
+def test_two_million_spaces():
+    with open(tokenizer_path("byte_bpe_50k.json"), "rb") as f:
+        encoder = Encoder(f.read())
+    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    for text in (" " * 2_000_000, "a" + "\n " * 400_000 + "b"):
+        want = library.encode(text, add_special_tokens=False).ids
+        assert encoder.ids(text).tolist() == want
+        assert PreTokenLengths(encoder, {}).count(text) == len(want)
+
+
 def test_empty_table_and_null_ids(make_docs):
     path = tokenizer_path("byte_bpe_50k.json")
     assert count_tokens(make_docs([]), path).collect() == []

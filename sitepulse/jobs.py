@@ -26,6 +26,7 @@ from sitepulse.functions.text import normalize_title
 from sitepulse.operators.hits import in_window
 from sitepulse.operators.hits import dedup_hits, title_normalization, with_normalized_title
 from sitepulse.plans import load as loads
+from sitepulse.plans.storage import stage
 from sitepulse.plans.stores import SessionStore, UserTable, weekly_arrivals
 from sitepulse.plans.workbench import Workbench
 from sitepulse.session import fresh_dir
@@ -192,7 +193,7 @@ def geo_traffic(spark: SparkSession, base_dir: str, start: Date = None, end: Dat
 
 def acquisition(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                 cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _bench(spark, base_dir, start, end, cfg).acquisition
+    return _bench(spark, base_dir, start, end, cfg).share_catalogued().acquisition
 
 
 def media_referrals(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -202,12 +203,12 @@ def media_referrals(spark: SparkSession, base_dir: str, start: Date = None, end:
 
 def channel_fact(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                  cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _bench(spark, base_dir, start, end, cfg).channel_fact
+    return _bench(spark, base_dir, start, end, cfg).share_catalogued().channel_fact
 
 
 def view_allocation(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                     cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    return traffic.view_allocation(_bench(spark, base_dir, start, end, cfg).channel_rows)
+    return traffic.view_allocation(_bench(spark, base_dir, start, end, cfg).share_catalogued().channel_rows)
 
 
 def goal_conversions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -307,8 +308,8 @@ def landing_pages(spark: SparkSession, base_dir: str, start: Date = None, end: D
 
 def exit_pages(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    b = _bench(spark, base_dir, start, end, cfg).share_sessions()
-    return behaviour.exit_pages(b.hits_of_window_sessions, cfg)
+    hits = _bench(spark, base_dir, start, end, cfg).hits_of_window_sessions
+    return behaviour.exit_pages(stage(hits, "session-hits"), cfg)
 
 
 def page_transitions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
@@ -582,7 +583,7 @@ def approx_daily_users(spark: SparkSession, base_dir: str, start: Date = None, e
 def approx_page_sessions(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,
                          cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     b = _bench(spark, base_dir, start, end, cfg)
-    return approx.approx_page_sessions(in_window(b.sessionized, b.start, b.end), cfg)
+    return approx.approx_page_sessions(b.session_window, cfg)
 
 
 def approx_engagement_quantiles(spark: SparkSession, base_dir: str, start: Date = None, end: Date = None,

@@ -136,36 +136,51 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
     return with_users.unionByName(anonymous)
 
 
-def with_open_sessions(hits: DataFrame, start: dt.date | None, end: dt.date | None,
-                       cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The hits of a window, and the earlier ones of sessions that were still open when it began.
+def _reaching(hits: DataFrame, day: dt.date, step: int, cfg: SiteConfig) -> DataFrame:
+    """Hits of whole sessions' other days: those before ``day`` (``step`` -1) or after it (1) that its sessions may reach.
 
-    Sessionising these gives every hit of the window the session it has in the
-    whole table. Days are read backwards from the start, each only for users
-    whose session may reach into the next day: they were active within the
-    session gap of midnight. A user is followed past a day only if no stretch
-    of it as long as the gap is without hits, so as many days are read as the
-    longest open session has.
+    Days are read one by one, each only for users whose session may reach
+    into it: they were active within the session gap of midnight. A user is
+    followed past a day only if no stretch of it as long as the gap is without
+    hits, so as many days are read as the longest such session has.
     """
-    found = in_window(hits, start, end)
-    if start is None:
-        return found
     gap = dt.timedelta(minutes=cfg.session_gap_minutes)
     stretches = dt.timedelta(days=1) // gap
     known = hits.where(F.col("user_id").isNotNull())
     at = lambda day: F.lit(dt.datetime.combine(day, dt.time()).isoformat()).cast("timestamp_ntz")
     wait = F.expr(f"INTERVAL {int(cfg.session_gap_minutes)} MINUTES")
-    users = in_window(known, start, start).where(F.col("ts") <= at(start) + wait).select("user_id").distinct()
+    near = F.col("ts") <= at(day) + wait if step < 0 else F.col("ts") >= at(day + dt.timedelta(days=1)) - wait
+    users, found = in_window(known, day, day).where(near).select("user_id").distinct(), hits.limit(0)
     while not (users := stage(users, "open-sessions")).isEmpty():
-        start -= dt.timedelta(days=1)
-        day = in_window(known, start, start).join(users, "user_id", "left_semi")
-        found = found.unionByName(day.select(*hits.columns))
-        stretch = F.floor(F.timestamp_diff("SECOND", at(start), F.col("ts")) / int(gap.total_seconds()))
-        users = day.groupBy("user_id").agg(F.count_distinct(stretch).alias("n")).where(
+        day += dt.timedelta(days=step)
+        hits_of_day = in_window(known, day, day).join(users, "user_id", "left_semi")
+        found = found.unionByName(hits_of_day.select(*hits.columns))
+        stretch = F.floor(F.timestamp_diff("SECOND", at(day), F.col("ts")) / int(gap.total_seconds()))
+        users = hits_of_day.groupBy("user_id").agg(F.count_distinct(stretch).alias("n")).where(
             F.col("n") >= stretches).select("user_id")
     return found
 
 
+def with_open_sessions(hits: DataFrame, start: dt.date | None, end: dt.date | None,
+                       cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The hits of a window, and the earlier ones of sessions that were still open when it began.
+
+    Sessionising these gives every hit of the window the session it has in the whole table.
+    """
+    found = in_window(hits, start, end)
+    return found if start is None else found.unionByName(_reaching(hits, start, -1, cfg))
+
+
+def with_whole_sessions(hits: DataFrame, start: dt.date | None, end: dt.date | None,
+                        cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The hits of a window, and those before and after it of sessions that reach into or out of it.
+
+    Sessionising these gives every session that begins in the window as it is in the whole table.
+    """
+    found = with_open_sessions(hits, start, end, cfg)
+    return found if end is None else found.unionByName(_reaching(hits, end, 1, cfg))
+
+
 def session_table(sessionized: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per session: span, size, landing page and first-hit attribution.
 

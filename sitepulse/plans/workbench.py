@@ -86,13 +86,20 @@ class Workbench:
     def sessions(self) -> DataFrame:
         return sessions.session_table(self.sessionized, self.cfg)
 
+    @cached_property
+    def whole_sessions(self) -> DataFrame:
+        """Sessionised hits that hold every session beginning in the window, read from as few days as that takes."""
+        if "sessionized" in self.__dict__:
+            return self.sessionized
+        return sessions.sessionize(sessions.with_whole_sessions(self.hits, self.start, self.end, self.cfg), self.cfg)
+
     @cached_property
     def sessions_in_window(self) -> DataFrame:
-        return sessions.sessions_in_window(self.sessions, self.start, self.end)
+        return sessions.sessions_in_window(sessions.session_table(self.whole_sessions, self.cfg), self.start, self.end)
 
     @cached_property
     def hits_of_window_sessions(self) -> DataFrame:
-        return behaviour.session_hits_in_window(self.sessionized, self.start, self.end)
+        return behaviour.session_hits_in_window(self.whole_sessions, self.start, self.end)
 
     # ---- catalogue --------------------------------------------------------
     @cached_property
@@ -172,7 +179,11 @@ class Workbench:
         return self.channel_rows.drop("views")
 
     def facts(self) -> dict[str, DataFrame]:
-        """The four facts by title, in the warehouse's column names."""
+        """The four facts by title, in the warehouse's column names.
+
+        Three of them are cut from the session report, so that is stored first; it is far smaller than the hits.
+        """
+        self.__dict__["session_report"] = stage(self.session_report, "session-report")
         return {
             "traffic_all": self.channel_fact,
             "traffic_social": self.social,
@@ -189,21 +200,17 @@ class Workbench:
         whole table again; reading one stored copy avoids that.
         """
         self.__dict__["sessionized"] = stage(self.sessionized, "sessionized-hits")
-        for name in ("session_window", "session_window_norm", "sessions", "sessions_in_window", "hits_of_window_sessions",
-                     "cat_session_hits", "session_report"):
+        for name in ("session_window", "session_window_norm", "sessions", "whole_sessions", "sessions_in_window",
+                     "hits_of_window_sessions", "cat_session_hits", "session_report"):
             self.__dict__.pop(name, None)
         return self
 
     def share_catalogued(self) -> "Workbench":
-        """Store the sessionised hits of catalogued pages once for reports that read them several times.
+        """Store the sessionised hits of catalogued pages once, for reports that read them several times.
 
-        All four facts are cut from these hits, and most of them from the
-        session report, which is far smaller and stored as well. Both lie in the
-        shared folder, so the loss of an executor costs nothing.
+        They lie in the shared folder, so the loss of an executor costs nothing.
         """
         hits = stage(self.cat_session_hits, "catalogued-hits")
         own = [c for c in hits.columns if not c.startswith("session_") and c not in ("hit_number", "view_number")]
         self.__dict__.update(cat_session_hits=hits, cat_hits=hits.select(*own))
-        self.__dict__.pop("session_report", None)
-        self.__dict__["session_report"] = stage(self.session_report, "session-report")
         return self

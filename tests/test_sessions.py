@@ -2,9 +2,11 @@
 
 import datetime as dt
 
-
+from sitepulse import jobs
+from sitepulse.operators.behaviour import CONVERSION_FUNNEL_SQL, EXIT_PAGES_SQL, LANDING_PAGES_SQL
+from sitepulse.operators.campaigns import CAMPAIGN_REPORT_SQL
 from sitepulse.operators.sessions import (
-    SESSION_IDS_SQL, SESSION_TABLE_SQL, session_table, sessionize,
+    SESSION_IDS_SQL, SESSION_TABLE_SQL, session_table, sessionize, with_whole_sessions,
 )
 from sitepulse.sources.tables import HITS_SCHEMA, read_table
 from tests.conftest import assert_same, duck, sf_dir
@@ -56,3 +58,26 @@ def test_gap_boundaries_across_buckets(spark):
     table = {r.session_id: r for r in session_table(sessionize(df)).collect()}
     assert table["8-100"].n_hits == 30 and table["8-100"].n_views == 15
     assert table["8-100"].duration_sec == 29 * 20 * 60.0
+
+
+def test_sessions_of_a_window_are_whole(spark):
+    t0, minutes = dt.datetime(2025, 1, 10), lambda n: dt.timedelta(minutes=n)
+    rows = [_hit(i, 1, t0 + minutes(-300 + 20 * i)) for i in range(100)]           # from the day before to the day after
+    rows += [_hit(200 + i, 2, t0 + minutes(1000 + 25 * i)) for i in range(150)]    # goes on for two more days
+    rows += [_hit(400, 3, t0 + minutes(1430)), _hit(401, 3, t0 + minutes(1470)), _hit(402, 4, t0 + minutes(1439)),
+             _hit(403, 4, t0 + minutes(1441)), _hit(404, None, t0), _hit(405, 5, t0 + minutes(1441)), _hit(406, 6, t0 - minutes(1))]
+    hits, day = spark.createDataFrame(rows, HITS_SCHEMA), t0.date()
+    near = with_whole_sessions(hits, day, day)
+    assert near.count() < len(rows)
+    begun = lambda df: {tuple(r) for r in session_table(sessionize(df)).where(f"to_date(start_ts) = '{day}'").collect()}
+    assert begun(near) == begun(hits) and {r[0] for r in begun(near)} == {"2-200", "3-400", "4-402", "none-404"}
+    assert session_table(sessionize(with_whole_sessions(hits, None, None))).count() == session_table(sessionize(hits)).count()
+
+
+def test_reports_of_a_few_days_match_the_whole_table(spark):
+    window = ("2025-02-03", "2025-02-05")
+    moved = lambda sql: sql.replace("2025-01-01", window[0]).replace("2025-03-31", window[1])
+    con = duck(sf_dir("sf0.01"))
+    for job, sql in ((jobs.landing_pages, LANDING_PAGES_SQL), (jobs.exit_pages, EXIT_PAGES_SQL),
+                     (jobs.conversion_funnel, CONVERSION_FUNNEL_SQL), (jobs.campaign_report, CAMPAIGN_REPORT_SQL)):
+        assert_same(job(spark, sf_dir("sf0.01"), *window), con, moved(sql))

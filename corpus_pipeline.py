@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm import exact_dedup, mixing, near_duplicates, packing, toxicity
+from sitepulse.llm.batches import in_light_batches
 from sitepulse.llm.queries import toxicity_model
 from sitepulse.llm.tokens import tokenizer_path
 from sitepulse.plans.storage import stage
 
 TOKENIZER = "byte_bpe_50k.json"
+#: Text that Spark hands to a Python worker at once, about.
+BATCH_BYTES = 4 << 20
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents whose toxicity score reaches the threshold."""
-    scored = toxicity.score_texts(docs, toxicity_model(spark, docs, sf_dir), into="_toxicity")
+    # The session's first stage sets the size of batches for all: executors hold several of them at once.
+    scored = toxicity.score_texts(in_light_batches(docs, BATCH_BYTES), toxicity_model(spark, docs, sf_dir), into="_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
 

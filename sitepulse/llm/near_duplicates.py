@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm import repeat_filter as rf
 from sitepulse.llm.batches import in_small_batches
-from sitepulse.llm.components import components
 from sitepulse.llm.shingles import mix, shingle_sets
+from sitepulse.operators.components import components
 from sitepulse.plans.storage import stage
 
 #: Counters of n-gram frequency; n-grams that share one count as equally frequent.
@@ -176,7 +176,9 @@ def _whole_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(grams, pa.binary())],
                                              ["node", "grams"])
     found = docs.select("text").mapInArrow(run, "node long, grams binary").join(nodes, "node", "left_semi")
-    return stage(found.groupBy("node").agg(F.first("grams").alias("grams")), "sets")
+    sets = stage(found.groupBy("node").agg(F.first("grams").alias("grams")), "sets")
+    wanted.destroy()
+    return sets
 
 
 def _filter_of(longs: DataFrame, n: int) -> Broadcast:
@@ -198,7 +200,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
     other columns are ignored.
     """
     docs = in_small_batches(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    heads = stage(_prefixes(docs, ngram_frequencies(docs, size), size, percent), "prefixes")
+    frequencies = ngram_frequencies(docs, size)
+    heads = stage(_prefixes(docs, frequencies, size, percent), "prefixes")
+    frequencies.destroy()
     # One row per node would need a shuffle of the prefixes; a task drops only the copies it holds itself.
     n_grams = heads.agg(F.sum(F.length("head") / 8)).head()[0] or 0
     segments = rf.filter_segments(int(n_grams))
@@ -206,6 +210,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
                                             .values()), np.uint64)
     repeated = rf.merge_marks(heads.select("node", "head").mapInArrow(rf.marker(flat, segments), rf.MARKS), segments)
     postings = stage(_postings(heads, repeated).distinct(), "postings")
+    repeated.destroy()
     lists = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("hub"), F.count("*").alias("members"))
     # Most n-grams of exact copies end here: they belong to one set only.
     postings = stage(postings.join(lists.where("members > 1").drop("members"), "gram"), "postings")

@@ -15,7 +15,6 @@ per piece is one lookup, wherever it lies.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -34,11 +33,6 @@ CLASSES = 128
 BATCH_IDS = 2_000_000
 
 
-@lru_cache(maxsize=2)
-def _encoder(content: bytes) -> Encoder:
-    return Encoder(content)
-
-
 def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "doc_id",
                   window: int = WINDOW, end_id: int = 1) -> DataFrame:
     """Token ids of every document, followed by ``end_id``, cut into pieces of at most ``window``.
@@ -50,7 +44,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: s
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(docs.sparkSession, tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(shared.value)
+        encoder = Encoder(shared.value)  # for this task only, as a worker may serve other jobs for hours
         for batch in batches:
             rows, held = [], 0
             for i, text in enumerate(batch.column(1)):

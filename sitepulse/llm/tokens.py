@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import cached_property
 
 import numpy as np
 import sentencepiece
@@ -72,19 +73,25 @@ class Encoder:
 
     def __init__(self, content: bytes):
         self.special: list[str] = []
-        self.fast = self.pieces = self.library = None
+        self.fast = self.pieces = None
+        self.content = content
         if content[:1] != b"{":
             self.pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
             return
         spec = json.loads(content)
-        self.library = Tokenizer.from_str(content.decode())
-        self.library.no_truncation()
-        self.library.no_padding()
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.ranks = _byte_ranks(spec)
         if self.ranks:
             self.fast = tiktoken.Encoding("same", pat_str=BYTE_LEVEL, mergeable_ranks=self.ranks, special_tokens={})
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The file's own library, loaded when the first text needs it."""
+        library = Tokenizer.from_str(self.content.decode())
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def is_plain(self, text: str) -> bool:
         """Whether the fast encoder gives the library's ids for this text."""
         return (self.fast is not None and not any(s in text for s in self.special)

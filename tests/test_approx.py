@@ -1,7 +1,7 @@
 """Approximate reports stay within their stated error of the exact answers."""
 
-
 from sitepulse import jobs
+from sitepulse.operators.sessions import DATED_SESSION_HITS_SQL
 from tests.conftest import duck, sf_dir
 
 WINDOW = "date BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
@@ -16,6 +16,15 @@ def test_daily_users_within_five_percent(spark):
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
+def test_page_sessions_within_five_percent(spark):
+    base = sf_dir("odd")
+    est = {(r.page_title, r.date): r.sessions_est for r in jobs.approx_page_sessions(spark, base).collect()}
+    exact = {r[:2]: r[2] for r in duck(base).sql(
+        f"SELECT page_title, date, count(DISTINCT session_id) FROM ({DATED_SESSION_HITS_SQL}) GROUP BY ALL").fetchall()}
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - n) <= (0.05 * n if n >= 100 else 5) for k, n in exact.items())
+
+
 def test_engagement_quantile_ranks(spark):
     base = sf_dir("odd")
     got = {r.page_title: r for r in jobs.approx_engagement_quantiles(spark, base).collect()}

@@ -4,17 +4,25 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from sitepulse import jobs
 from sitepulse.operators.catalog import page_catalog
 from sitepulse.operators.traffic import geo_traffic, media_referrals
-from sitepulse.operators.warehouse import dimension_additions
+from sitepulse.operators.warehouse import STAR_FACTS_SQL, dimension_additions
 from sitepulse.plans import load as loads
 from sitepulse.session import fresh_dir
 from sitepulse.sources.tables import DIM_PAGE_SCHEMA, HITS_SCHEMA, Tables
-from tests.conftest import sf_dir
+from tests.conftest import assert_same, duck, sf_dir
 
 T0 = dt.datetime(2025, 1, 5, 10, 0)
 
 
+def test_a_fact_written_twice_has_one_copy_of_its_rows(spark):
+    cols = ["page_id", "date", "channel", "type", "count"]
+    stored = jobs.fact_partition_write(spark, sf_dir("odd"))
+    assert_same(stored, duck(sf_dir("odd")), f"SELECT page_id, date, k1 AS channel, k2 AS type, value AS count "
+                f"FROM ({STAR_FACTS_SQL}) WHERE fact = 'traffic_all'", cols)
+
+
 def test_new_pages_get_ids_in_title_order(spark):
     existing = spark.createDataFrame([(7, "A", "http://a", "", 5, T0)], DIM_PAGE_SCHEMA)
     incoming = spark.createDataFrame(

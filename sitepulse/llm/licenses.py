@@ -12,6 +12,7 @@ must be there as they are.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -98,11 +99,12 @@ class Index:
                     if same >= COVERAGE * size and all(_holds(words[a:b], p) for p in self.named_by[template]):
                         after = b - size // 4
                         found.append((score, self.names[template], same / size, same, a, b))
-        out: list[Match] = []
+        out: list[Match] = []  # by first word; as none overlap, only neighbours can be in the way
         for _, *match in sorted(found, key=lambda m: (-m[0], m[4], m[1])):
-            if all(match[4] <= m[3] or match[3] >= m[4] for m in out):
-                out.append(tuple(match))
-        return sorted(out, key=lambda m: m[3])
+            at = bisect_left(out, match[3], key=lambda m: m[3])
+            if (at == 0 or out[at - 1][4] <= match[3]) and (at == len(out) or match[4] <= out[at][3]):
+                out.insert(at, tuple(match))
+        return out
 
 
 def align(template: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int, int]:
@@ -153,14 +155,14 @@ def find_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             for data, starts_of in text_blocks(batch.column("text")):
                 words, begins, ends, bounds = word_hashes(data, starts_of, _GAP)
                 hits = index.value.hits(words)
+                chars = np.cumsum(np.append(0, (data & 0xC0) != 0x80)) if len(hits) else None  # code points before a byte
                 # The n-grams of a text are those that end before the next text begins.
                 for t in np.unique(np.searchsorted(bounds, hits, "right") - 1).tolist():
                     a, b = bounds[t], bounds[t + 1]
-                    own = hits[(hits >= a) & (hits + NGRAM <= b)] - a
+                    own = hits[np.searchsorted(hits, a): np.searchsorted(hits, b - NGRAM, "right")] - a
                     for name, share, same, first, last in index.value.matches(words[a:b], own):
-                        where = [int(begins[a + first]), int(ends[a + last - 1])]
-                        chars = [len(data[starts_of[t]: w].tobytes().decode()) for w in where]
-                        rows.append((at + t, name, share, same, *chars))
+                        where = chars[[begins[a + first], ends[a + last - 1]]] - chars[starts_of[t]]
+                        rows.append((at + t, name, share, same, *where.tolist()))
                 at += len(starts_of) - 1
             if rows:
                 of, *columns = zip(*rows)

@@ -63,3 +63,8 @@ def test_alignment():
 
 def test_empty_table(make_docs):
     assert find_licenses(make_docs([])).collect() == []
+
+
+def test_thousands_of_notices_in_one_text(make_docs):
+    rows = found(make_docs(["é. Released under the MIT license!\n" * 4_000]))[0]
+    assert len(rows) == 4_000 and {b[2] - a[2] for a, b in zip(rows, rows[1:])} == {35}

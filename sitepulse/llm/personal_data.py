@@ -27,6 +27,8 @@ LEAST_SCORE = 0.6
 CONTEXT = 40
 #: So many matches of a kind with context words are longer than CONTEXT.
 NEAR = 4
+#: Matches whose positions are worked out together.
+RUN = 256
 #: What a context word adds to a span's score.
 CONTEXT_GAIN = 0.4
 
@@ -120,8 +122,7 @@ def _spans(text: Column, kind: Kind) -> Column:
     matches = F.regexp_extract_all(text, F.lit(f"({kind.pattern})"), F.lit(1))
     between = F.split(text, kind.pattern, -1)
     order = [k.name for k in KINDS].index(kind.name)
-    empty = F.struct(F.lit(0).alias("at"), F.lit(False).alias("near"), F.array().cast(
-        "array<struct<start:int,end:int,match:string,near:boolean>>").alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int,match:string,near:boolean>>").alias("spans")
 
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.length(pair["between"])
@@ -135,7 +136,19 @@ def _spans(text: Column, kind: Kind) -> Column:
             near.alias("near")))).alias("spans"))
 
     pairs = _with_context(between, matches) if kind.context else F.arrays_zip(F.slice(between, F.lit(1), F.size(matches)).alias("between"), matches.alias("match"))
-    placed = F.aggregate(pairs, empty, step, lambda acc: acc["spans"])
+
+    def place(pairs: Column) -> Column:
+        """All matches with their positions. Appending copies an array, so spans are gathered RUN by RUN."""
+        return F.aggregate(
+            F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(RUN)),
+            F.struct(F.lit(0).alias("at"), F.lit(False).alias("near"), none),
+            lambda acc, first: F.aggregate(
+                F.slice(pairs, first, F.lit(RUN)), F.struct(acc["at"].alias("at"), acc["near"].alias("near"), none), step,
+                lambda run: F.struct(run["at"].alias("at"), run["near"].alias("near"),
+                                     F.concat(acc["spans"], run["spans"]).alias("spans"))),
+            lambda acc: acc["spans"])
+
+    placed = F.get(F.transform(F.array(pairs), place), F.lit(0))
     score = lambda s: (F.lit(kind.base_score) + F.when(s["near"], CONTEXT_GAIN).otherwise(0.0)
                        if kind.context else F.lit(kind.base_score))
     confirmed = F.filter(placed, lambda s: CHECKS[kind.check](s["match"]) & (score(s) >= LEAST_SCORE))

@@ -74,3 +74,9 @@ def test_context_on_both_sides_and_in_lists(make_docs):
 def test_null_ids_and_empty_table(make_docs):
     assert digest(make_docs([])).collect() == []
     assert digest(make_docs(["x@y.example"] * 2, [None, None])).count() == 2
+
+
+def test_tens_of_thousands_of_matches_in_one_text(make_docs):
+    n = 40_000
+    (row,) = digest(make_docs(["é a@b.ex\n" * n])).collect()
+    assert row.n_email == n and row.spans.endswith(f",email:{9 * n - 7}:{9 * n - 1}")

@@ -116,8 +116,23 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * most >= percent * (n_a + n_b)))
 
 
-def _pairs(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-    return _ordered(left.alias("x").join(right.alias("y"), (F.col("x.gram") == F.col("y.gram")) & condition))
+def _leads(percent: int) -> Column:
+    """Whether a set can share this n-gram first with a set that is no smaller, and still link.
+
+    The positional filter asks this of the smaller set of every pair, so texts
+    that share a frequent template need not be paired to be told apart.
+    """
+    return (100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n")
+
+
+def _pairs(left: DataFrame, right: DataFrame, condition: Column, percent: int) -> DataFrame:
+    """Pairs of a left and a right set with a common n-gram, of which the smaller one leads."""
+    sides = {"x": (left, "left"), "y": (right, "right")}
+    x, y = (rows.withColumn("smaller", F.explode(F.when(_leads(percent), F.array(F.lit("left"), F.lit("right"))).otherwise(
+        F.array(F.lit("right" if side == "left" else "left"))))).alias(name) for name, (rows, side) in sides.items())
+    in_order = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
+    return _ordered(x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.smaller") == F.col("y.smaller"))
+                           & (in_order == (F.col("x.smaller") == "left")) & condition))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -211,9 +226,10 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
     repeated = rf.merge_marks(heads.select("node", "head").mapInArrow(rf.marker(flat, segments), rf.MARKS), segments)
     postings = stage(_postings(heads, repeated).distinct(), "postings")
     repeated.destroy()
-    lists = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("hub"), F.count("*").alias("members"))
+    lists = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("hub"), F.count("*").alias("members"),
+                                          F.max(_leads(percent)).alias("leads"))
     # Most n-grams of exact copies end here: they belong to one set only.
-    postings = stage(postings.join(lists.where("members > 1").drop("members"), "gram"), "postings")
+    postings = stage(postings.join(lists.where("members > 1 and leads").select("gram", "hub"), "gram"), "postings")
     to_hub = postings.select(F.struct("node", "n", "at").alias("x"), F.col("hub").alias("y")).where(
         (F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent))
     first = stage(_suffix_filtered(_ordered(to_hub), heads, percent), "pairs")
@@ -228,7 +244,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, tex
     member = member.join(mixed.select("gram", "main"), "gram")
     apart = (F.col("x.group") != F.col("y.group")) & (
         (F.col("y.group") == F.col("y.main")) | (F.col("x.node") < F.col("y.node")))
-    rest = _pairs(member.where("group != main"), member, apart & _may_link("x", "y", percent))
+    rest = _pairs(member.where("group != main"), member, apart & _may_link("x", "y", percent), percent)
     rest = stage(_suffix_filtered(rest.join(first, ["a", "b"], "left_anti"), heads, percent), "pairs")
     more = _verified(rest, _whole_sets(docs, _ends(rest), size), percent)
     groups = components(links.unionByName(more))

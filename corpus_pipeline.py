@@ -50,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the mix and say where each piece lies in the training sequences."""
     pieces = packing.cut_documents(docs, tokenizer_path(TOKENIZER))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.packed_digest(pieces)
 
 
 STAGES = [

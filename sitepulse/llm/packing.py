@@ -5,7 +5,8 @@ How many remainders of which length there are decides the packing: every way
 to fill a sequence with up to three lengths is a recipe, and non-negative
 least squares says how often to use each so that together they use up the
 histogram of lengths. The counts are rounded down, and the lengths left over
-are packed greedily, largest first.
+are packed greedily, largest first; where they leave a wide gap, one more is cut
+to fill it.
 
 Only the histogram (one count per length class) reaches the Spark driver. Each
 piece then finds its place from its rank within its length class, so the work
@@ -14,13 +15,14 @@ per piece is one lookup, wherever it lies.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitepulse.llm.batches import in_small_batches
 from sitepulse.llm.ranks import rank_in_class
@@ -29,9 +31,14 @@ from sitepulse.llm.tokens import Encoder, load_tokenizer
 WINDOW = 2048
 #: Length classes per sequence; a piece counts as the full length of its class.
 CLASSES = 128
+#: Smallest gap, in length classes, for which a piece is cut: 3 % of a sequence.
+LEAST_GAP = 4
 #: Largest number of ids in one batch that a task hands on.
 BATCH_IDS = 2_000_000
 
+#: Classes of the whole pieces in a sequence, class of the piece cut to fill the rest (0: none), number of such sequences.
+Fill = tuple[tuple[int, ...], int, int]
+
 
 def cut_documents(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "doc_id",
                   window: int = WINDOW, end_id: int = 1) -> DataFrame:
@@ -108,14 +115,17 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray, tolerance: float =
     return x
 
 
-def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Recipes with the number of sequences to fill by each, using every piece exactly once.
+def plan_sequences(histogram: np.ndarray, least_gap: int = LEAST_GAP) -> list[Fill]:
+    """How to fill sequences so that every piece is used exactly once.
 
-    ``histogram[k]`` is the number of pieces of length class k (1 to the last index).
+    ``histogram[k]`` is the number of pieces of length class k (1 to the last
+    index, a whole sequence). Where the pieces left over leave a gap of
+    ``least_gap`` classes or more, the longest of them is cut: its head fills
+    the gap, and its tail is one more piece to pack.
     """
     classes = len(histogram) - 1
     left = histogram.astype(np.int64).copy()
-    plan = [((classes,), int(left[classes]))] if left[classes] else []
+    plan = [((classes,), 0, int(left[classes]))] if left[classes] else []
     left[classes] = 0
     if total := int(left.sum()):
         ways = recipes(classes)[1:]
@@ -127,11 +137,11 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
         for j in np.argsort(-counts, kind="stable"):
             n = min(int(counts[j]), *(int(left[k]) // ways[j].count(k) for k in ways[j]))
             if n > 0:
-                plan.append((ways[j], n))
+                plan.append((ways[j], 0, n))
                 for k in ways[j]:
                     left[k] -= n
     while left.any():
-        way, room = [], classes
+        way, room, cut = [], classes, 0
         free = left.copy()
         while room and free[1: room + 1].any():
             k = int(np.flatnonzero(free[: room + 1])[-1])
@@ -139,47 +149,93 @@ def plan_sequences(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
             way += [k] * take
             free[k] -= take
             room -= take * k
-        n = min(int(left[k]) // way.count(k) for k in set(way))
-        plan.append((tuple(way), n))
-        for k in way:
-            left[k] -= n
+        if room >= least_gap and free.any():
+            cut = int(np.flatnonzero(free)[-1])
+        used = Counter([*way, cut] if cut else way)
+        n = min(int(left[k]) // times for k, times in used.items())
+        plan.append((tuple(way), cut, n))
+        for k, times in used.items():
+            left[k] -= n * times
+        if cut:
+            left[cut - room] += n
     return plan
 
 
-def _places(plan: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
-    """Rows (class, first rank, first sequence, position), sorted: which ranks of a class go where."""
-    rows, used, sequence = [], {}, 0
-    for way, n in plan:
+def _places(plan: list[Fill], histogram: np.ndarray) -> np.ndarray:
+    """Rows (class, first rank, first sequence, position, head, tail's first rank), sorted: which ranks go where.
+
+    ``head`` is 0 for whole pieces. Tails are ranked after all other pieces of their class.
+    """
+    rows, sequence, classes = [], 0, len(histogram) - 1
+    used, known = np.zeros(classes + 1, np.int64), histogram.astype(np.int64).copy()
+    for way, cut, n in plan:
         for position, k in enumerate(way):
-            rows.append((k, used.get(k, 0), sequence, position))
-            used[k] = used.get(k, 0) + n
+            rows.append((k, used[k], sequence, position, 0, 0))
+            used[k] += n
+        if cut:
+            head = classes - sum(way)
+            rows.append((cut, used[cut], sequence, len(way), head, known[cut - head]))
+            used[cut] += n
+            known[cut - head] += n
         sequence += n
-    return np.array(sorted(rows), np.int64).reshape(-1, 4)
+    return np.array(sorted(rows), np.int64).reshape(-1, 6)
 
 
-def pack(pieces: DataFrame, window: int = WINDOW, classes: int = CLASSES) -> DataFrame:
-    """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``window``.
+def choose_sequences(pieces: DataFrame, window: int = WINDOW, classes: int = CLASSES) -> DataFrame:
+    """Adds ``sequence_id`` and ``position`` (order within the sequence) to pieces, some of them cut to fill gaps.
 
-    The pieces of a sequence lie one after another from offset 0 and together
-    hold at most ``window`` tokens. Every row keeps its other columns; an empty
-    input gives an empty result. ``classes`` must divide ``window``.
+    Pieces have ``start`` and ``length`` (1 to ``window``), and may have
+    ``ids``; all three follow the cuts. Every row keeps its other columns, but
+    columns called ``sequence_id`` or ``position`` are replaced. An empty input
+    gives an empty result. ``classes`` must divide ``window``.
     """
-    kind = F.ceil(F.col("length") / (window // classes)).cast("long")
-    ranked = rank_in_class(pieces.withColumn("pack_class", kind), "pack_class", classes + 1)
+    unit = window // classes
+    kind = F.ceil(F.col("length") / unit).cast("long")
+    ranked = rank_in_class(pieces.select(F.struct("*").alias("piece"), F.col("length").cast("long").alias("length"),
+                                         kind.alias("pack_class")), "pack_class", classes + 1)
     histogram = np.zeros(classes + 1, np.int64)
     for row in ranked.groupBy("pack_class").agg(F.count("*").alias("n")).collect():  # one row per class
         histogram[row["pack_class"]] = row["n"]
-    places = _places(plan_sequences(histogram))
+    places = _places(plan_sequences(histogram), histogram)
     keys = (places[:, 0] << 48) + places[:, 1]
 
-    @F.pandas_udf("sequence long, position long")
-    def place(kind: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(keys, (kind.to_numpy(np.int64) << 48) + rank.to_numpy(np.int64), "right") - 1
-        return pd.DataFrame({"sequence": places[at, 2] + rank.to_numpy(np.int64) - places[at, 1],
-                             "position": places[at, 3]})
-
-    placed = ranked.withColumn("pack_place", place("pack_class", "rank"))
-    ahead = (Window.partitionBy("pack_place.sequence").orderBy("pack_place.position")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    return placed.select(*pieces.columns, F.col("pack_place.sequence").alias("sequence_id"),
-                         F.coalesce(F.sum("length").over(ahead), F.lit(0)).cast("long").alias("offset"))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+            length, kind, rank = (batch.column(c).to_numpy() for c in ("length", "pack_class", "rank"))
+            while len(row):  # once, and again for the tails of pieces that are cut
+                _, first, sequence, position, head, tail = places[np.searchsorted(keys, (kind << 48) + rank, "right") - 1].T
+                size = np.where(head > 0, head * unit, length[row] - done)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("piece").take(pa.array(row)), *map(pa.array, (done, size, sequence + rank - first, position))],
+                    ["piece", "skip", "size", "sequence", "position"])
+                more = head > 0
+                row, done = row[more], (done + size)[more]
+                kind, rank = (kind - head)[more], (tail + rank - first)[more]
+
+    numbers = [StructField(name, LongType()) for name in ("skip", "size", "sequence", "position")]
+    placed = ranked.mapInArrow(place, StructType([ranked.schema["piece"], *numbers]))
+    cut = {"start": F.col("piece.start") + F.col("skip"), "length": F.col("size"),
+           "ids": F.substr("piece.ids", (4 * F.col("skip") + 1).cast("int"), (4 * F.col("size")).cast("int"))}
+    kept = [cut.get(c, F.col("piece")[c]).alias(c) for c in pieces.columns if c.lower() not in ("sequence_id", "position")]
+    return placed.select(*kept, F.col("sequence").alias("sequence_id"), "position")
+
+
+def with_offsets(placed: DataFrame) -> DataFrame:
+    """Replaces ``position`` by ``offset``: the tokens that lie before a piece in its sequence."""
+    ahead = Window.partitionBy("sequence_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    return placed.withColumn("offset", F.coalesce(F.sum("length").over(ahead), F.lit(0)).cast("long")).drop("position")
+
+
+def pack(pieces: DataFrame, window: int = WINDOW, classes: int = CLASSES) -> DataFrame:
+    """Pieces with ``sequence_id`` and ``offset``, as ``choose_sequences`` and ``with_offsets`` give them.
+
+    The pieces of a sequence lie one after another from offset 0 and together
+    hold at most ``window`` tokens.
+    """
+    return with_offsets(choose_sequences(pieces, window, classes))
+
+
+def packed_digest(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids (``ids_crc32``) in place of the ids."""
+    return with_offsets(choose_sequences(pieces).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

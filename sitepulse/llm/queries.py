@@ -36,8 +36,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     pieces = packing.cut_documents(_documents(spark, folder), tokenizer_path(TOKENIZER))
-    digest = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(digest).select(
+    return packing.packed_digest(pieces).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitepulse.plans.storage import stage
 
@@ -32,8 +33,8 @@ def rank_in_class(rows: DataFrame, of: str, classes: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(within), pa.array(np.full(len(kind), part))],
                                              [*batch.schema.names, "rank_within", "rank_part"])
 
-    types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
-    numbered = stage(rows.mapInArrow(number, f"{types}, rank_within long, rank_part long"), "ranks")
+    types = StructType([*rows.schema, StructField("rank_within", LongType()), StructField("rank_part", LongType())])
+    numbered = stage(rows.mapInArrow(number, types), "ranks")
     before = Window.partitionBy(of).orderBy("rank_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = numbered.groupBy(of, "rank_part").agg(F.count("*").alias("n")).select(
         of, "rank_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rank_start"))

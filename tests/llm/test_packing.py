@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sitepulse.llm.packing import cut_documents, non_negative_least_squares, pack, plan_sequences
@@ -39,11 +40,32 @@ def test_round_trip(make_docs, prose):
 
 def test_repeated_ids_and_clashing_columns(make_docs):
     docs = make_docs(["a b c", "a b c", None], [1, 1, None])
-    rows = pack(cut_documents(docs, PATH).withColumnRenamed("doc_tokens", "offset_")).collect()
-    assert sorted(r.length for r in rows) == [1, 4, 4]
+    clashing = {"rank": "doc_tokens", "pack_class": "start", "piece": "length", "position": "start", "sequence_id": "start"}
+    rows = pack(cut_documents(docs, PATH).withColumns({name: F.col(c) for name, c in clashing.items()})).collect()
+    assert sorted((r.length, r["rank"], r.pack_class, r.piece) for r in rows) == [(1, 1, 0, 1), (4, 4, 0, 4), (4, 4, 0, 4)]
+    assert {(r.sequence_id, r.offset) for r in rows} == {(0, 0), (0, 4), (0, 8)} and "position" not in rows[0]
     assert pack(cut_documents(make_docs([]), PATH)).collect() == []
 
 
+@pytest.mark.parametrize("length", [1025, 1100, 1200, 1999])
+def test_equal_lengths_fill_the_sequences(spark, length):
+    ids = np.arange(length, dtype="<u4")
+    pieces = spark.createDataFrame([(i, 0, length, (ids + i).tobytes()) for i in range(700)],
+                                   "doc_id long, start long, length long, ids binary")
+    parts, filled = defaultdict(list), defaultdict(list)
+    for r in pack(pieces).collect():
+        parts[r.doc_id].append((r.start, r.ids))
+        filled[r.sequence_id].append((r.offset, r.length))
+        assert len(r.ids) == 4 * r.length
+    for i in range(700):
+        assert b"".join(p for _, p in sorted(parts[i])) == (ids + i).tobytes()
+    for places in filled.values():
+        places = sorted(places)
+        assert [a for a, _ in places] == [sum(n for _, n in places[:k]) for k in range(len(places))]
+        assert sum(n for _, n in places) <= 2048
+    assert 700 * length / (2048 * len(filled)) > 0.97
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_plan_uses_every_piece_once_with_little_padding(seed):
     rng = np.random.default_rng(seed)
@@ -51,12 +73,15 @@ def test_plan_uses_every_piece_once_with_little_padding(seed):
         rng.lognormal(2.5, 1, 20_000).astype(int) + 1, 64), minlength=65)
     used = np.zeros(65, int)
     plan = plan_sequences(histogram)
-    for way, n in plan:
+    for way, cut, n in plan:
         assert sum(way) <= 64 and n > 0
         for k in way:
             used[k] += n
+        if cut:  # its head fills the sequence, its tail is another piece
+            used[cut] += n
+            used[cut - (64 - sum(way))] -= n
     assert (used == histogram).all()
-    filled = (np.arange(65) * histogram).sum() / (64 * sum(n for _, n in plan))
+    filled = (np.arange(65) * histogram).sum() / (64 * sum(n for *_, n in plan))
     assert filled > 0.97
 
 

@@ -1,13 +1,14 @@
 """Quality verdicts: plain rules first, then a comparison of two language models' counts.
 
-A text that passes the rules is judged by its n-grams: its words, and the two
-characters that end each word, which tell markup, shouting and symbol noise
-from prose in any language. They are hashed into a fixed number of features,
-whose frequencies are counted over trusted texts and over the whole corpus.
-The score of a text is the mean, over its features, of the logarithm of the
-ratio of the two: above zero the text looks like trusted ones more than the
-corpus does. Texts below a fixed threshold are dropped; nothing is drawn at
-random.
+A text that passes the rules is judged by its n-grams: its words, its pairs of
+neighbouring words, and the two characters that end each word, which tell
+markup, shouting and symbol noise from prose in any language. They are hashed
+into features, more of them for a larger corpus, which are counted over all
+trusted texts and over the whole corpus. The score of a text is the mean, over
+its n-grams, of the logarithm of how often trusted texts hold the feature
+against how often they would if they were like the corpus: above zero the text
+looks like trusted ones more than the corpus does. Texts below a fixed
+threshold are dropped; nothing is drawn at random.
 
 All of it is column expressions. The ratios of all features are one constant
 array, so scoring needs no join.
@@ -20,26 +21,21 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Hashed features; also the size of the array of ratios.
-FEATURES = 1 << 12
-#: Score below which a text is dropped. A mean of -0.25 says that the text's features are,
-#: on average, a fifth rarer in trusted texts than in the corpus.
+#: Hashed features, at least and at most; the array of their ratios is part of every task.
+FEWEST_FEATURES, MOST_FEATURES = 1 << 12, 1 << 17
+#: Score below which a text is dropped.
 THRESHOLD = -0.25
-#: Count added to every feature of either side.
+#: Count added to what was found and to what was expected, so that rare features say little.
 SMOOTHING = 5.0
 
 #: A text with fewer words fails the rules, as does one of which more than half the words repeat.
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50
 
-#: Ids of trusted texts used at most: those with the smallest hashes.
-TRUSTED = 20_000
 
-
-def trusted_sample(labels: DataFrame, doc_id: str = "doc_id", most: int = TRUSTED) -> DataFrame:
-    """At most ``most`` distinct ids of texts labelled as good, small enough to broadcast: ``doc_id``, ``trusted``."""
-    ids = labels.select(doc_id).where(F.col(doc_id).isNotNull()).distinct()
-    return ids.orderBy(F.xxhash64(doc_id), doc_id).limit(most).withColumn("trusted", F.lit(True))
+def trusted_ids(labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """The distinct ids of texts labelled as good, to be joined to the texts: ``doc_id``, ``trusted``."""
+    return labels.select(doc_id).where(F.col(doc_id).isNotNull()).distinct().withColumn("trusted", F.lit(True))
 
 
 def words(text: Column) -> Column:
@@ -47,27 +43,32 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _features(word: Column) -> tuple[Column, Column]:
-    """The hashed features of one word: itself and its last two characters."""
-    at = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(FEATURES)).cast("int")
-    return at(word), at(F.right(word, F.lit(2)), F.lit(1))
+def _features(found: Column, word: Column, i: Column, size: int) -> list[Column]:
+    """The hashed features of the word at ``i``: itself, its last two characters, and itself with the next word."""
+    at = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(size)).cast("int")
+    return [at(word), at(F.right(word, F.lit(2)), F.lit(1)), at(word, F.get(found, i + 1), F.lit(2))]
+
+
+def feature_count(n_texts: int) -> int:
+    """Hashed features for a corpus: a power of two of at least the number of its texts, within the limits."""
+    return min(MOST_FEATURES, max(FEWEST_FEATURES, 1 << max(0, n_texts - 1).bit_length()))
 
 
 def log_ratios(docs: DataFrame, trusted: Column, text: str = "text") -> list[float]:
-    """For each feature the log of its frequency in trusted texts over that in all texts.
+    """For each feature the log of its count in trusted texts over the count expected of texts like the corpus.
 
-    Both frequencies are counted over every row. Without trusted texts every
-    ratio is zero.
+    Both are counted over every row. Without trusted texts every ratio is zero.
     """
+    size = feature_count(docs.count())
     found = docs.select(F.coalesce(trusted, F.lit(False)).cast("long").alias("good"),
-                        F.explode(words(F.coalesce(F.col(text), F.lit("")))).alias("word"))
-    found = found.select("good", F.explode(F.array(*_features(F.col("word")))).alias("feature"))
-    rows = found.groupBy("feature").agg(F.count("*").alias("all"), F.sum("good").alias("good")).collect()
-    n_all, n_good = sum(r["all"] for r in rows), sum(r["good"] for r in rows)  # at most FEATURES rows
-    out = [0.0] * FEATURES
+                        words(F.coalesce(F.col(text), F.lit(""))).alias("words"))
+    features = F.flatten(F.transform("words", lambda w, i: F.array(*_features(F.col("words"), w, i, size))))
+    rows = (found.select("good", F.explode(features).alias("feature"))
+            .groupBy("feature").agg(F.count("*").alias("all"), F.sum("good").alias("good")).collect())  # at most `size` rows
+    n_all, n_good = sum(r["all"] for r in rows), sum(r["good"] for r in rows)
+    out = [0.0] * size
     for r in rows if n_good else ():
-        out[r["feature"]] = log((r["good"] + SMOOTHING) / (n_good + SMOOTHING * FEATURES)) - log(
-            (r["all"] + SMOOTHING) / (n_all + SMOOTHING * FEATURES))
+        out[r["feature"]] = log((r["good"] + SMOOTHING) / (r["all"] * n_good / n_all + SMOOTHING))
     return out
 
 
@@ -96,16 +97,22 @@ def measure(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFra
     """
     table = F.split(F.lit(",".join(f"{r:.6g}" for r in ratios)), ",").cast("array<double>")
     text = F.coalesce(F.col(text), F.lit(""))
-    found, whole = F.col("_quality_words"), F.col("_quality")
+    whole = F.col("_quality")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    total = F.aggregate(found, F.lit(0.0), lambda a, w: a + F.get(table, _features(w)[0]) + F.get(table, _features(w)[1]))
-    measured = docs.withColumn("_quality_words", words(text)).withColumn("_quality", F.struct(
+
+    def score(found: Column) -> Column:
+        total = F.aggregate(F.transform(found, lambda w, i: sum(F.get(table, f) for f in _features(found, w, i, len(ratios)))),
+                            F.lit(0.0), lambda a, r: a + r)
+        return F.coalesce(total / (3 * F.nullif(F.size(found), F.lit(0))), F.lit(0.0))
+
+    # As the only element of an array, the words are split off once, wherever Spark moves the expression.
+    measured = docs.withColumn("_quality", F.get(F.transform(F.array(words(text)), lambda found: F.struct(
         F.size(found).cast("long").alias("n_words"),
         F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long").alias("n_dup_lines"),
         _repeated_words(found).cast("long").alias("n_repeat_words"),
-        F.coalesce(total / (2 * F.nullif(F.size(found), F.lit(0))), F.lit(0.0)).alias("score"))).drop("_quality_words")
+        score(found).alias("score"))), F.lit(0)))
     failed = (whole["n_words"] < LEAST_WORDS) | (
         100 * whole["n_repeat_words"] > REPEATED_PERCENT * whole["n_words"])
     return measured.withColumn("quality", F.struct(

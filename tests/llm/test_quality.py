@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sitepulse.llm.quality import FEATURES, log_ratios, measure
+from sitepulse.llm.quality import FEWEST_FEATURES, log_ratios, measure
 
 
 def plain(text):
@@ -24,7 +24,7 @@ def test_measures_match_plain_python(make_docs, prose):
     texts = [None, "", " ", "\n\n", "a", "a b", "a b c", "a a a a", "é漢😀 |x|", prose(1, 20_000), "x y\n" * 5_000]
     texts += ["".join(r.choices(["a", "b", "é", " ", "\n", "\t", "#", "  ", "\x0b", "\x1c", "c d"], k=r.randint(1, 60)))
               for _ in range(2000)]
-    for x in measure(make_docs(texts), [0.0] * FEATURES).collect():
+    for x in measure(make_docs(texts), [0.0] * FEWEST_FEATURES).collect():
         q, want = x.quality, plain(texts[x.doc_id])
         assert tuple(q)[:5] == want, texts[x.doc_id][:100]
         assert q.base_failed == (want[0] < 50 or 100 * want[4] > 50 * want[0]) and q.kept == (not q.base_failed)
@@ -42,3 +42,13 @@ def test_noise_goes_and_prose_stays(make_docs, prose):
 def test_no_trusted_texts_and_empty_table(make_docs):
     assert set(log_ratios(make_docs(["a b"]), F.lit(None).cast("boolean"))) == {0.0}
     assert measure(make_docs([]), log_ratios(make_docs([]), F.lit(True))).collect() == []
+
+
+def test_word_order_counts(make_docs, prose):
+    pages = [prose(i, 60) for i in range(12)]  # trusted texts are put together from these
+    r = random.Random(5)
+    good = [" ".join(r.sample(pages, 3)) for _ in range(120)]
+    shuffled = [" ".join(r.sample(t.split(" "), 180)) for t in good]
+    docs = make_docs(good + shuffled)
+    scores = [x.quality.score for x in measure(docs, log_ratios(docs, F.when(F.col("doc_id") < 60, True))).orderBy("doc_id").collect()]
+    assert min(scores[60:120]) > 0 > max(scores[120:])

@@ -19,7 +19,8 @@ def rank_in_class(rows: DataFrame, of: str, classes: int) -> DataFrame:
 
     Every task numbers its own rows, and the tasks' counts say where each
     begins, so a class with most of the rows is as cheap as any other. The
-    numbered rows are stored, so that their order stays what it was.
+    numbered rows are stored, so that their order stays what it was, and are
+    not shuffled: the counts, one per task and class, are sent to them.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, part = np.zeros(classes, np.int64), TaskContext.get().partitionId()
@@ -38,5 +39,5 @@ def rank_in_class(rows: DataFrame, of: str, classes: int) -> DataFrame:
     before = Window.partitionBy(of).orderBy("rank_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = numbered.groupBy(of, "rank_part").agg(F.count("*").alias("n")).select(
         of, "rank_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rank_start"))
-    return numbered.join(starts, [of, "rank_part"]).select(
+    return numbered.join(F.broadcast(starts), [of, "rank_part"]).select(
         *rows.columns, (F.col("rank_within") + F.col("rank_start")).alias("rank"))

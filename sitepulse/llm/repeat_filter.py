@@ -82,16 +82,28 @@ def _marks(hashes: np.ndarray, segments: int) -> pa.RecordBatch:
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     part = int(rows["part"].iloc[0])
     counts = np.zeros(GROUP_SEGMENTS << SEGMENT_BITS, np.uint8)
-    for segment, marks, size in zip(rows["segment"], rows["marks"], rows["size"]):
-        base = (int(segment) % GROUP_SEGMENTS) << SEGMENT_BITS
-        raw, n = np.frombuffer(_ZSTD.decompress(marks, int(size), asbytes=True), np.uint8), int(size) // 4
-        first = np.cumsum(raw[:n] + (raw[n: 2 * n].astype(np.int64) << 8))
-        second = raw[2 * n:].view("<u2")
-        # Equal positions of one hash count once, else a single hash could set its bit alone.
-        pos = np.concatenate([first, second[first != second]])
+
+    def add(segment: int, positions: list[np.ndarray]) -> None:
+        base = (segment % GROUP_SEGMENTS) << SEGMENT_BITS
         view = counts[base: base + (1 << SEGMENT_BITS)]
-        seen = np.bincount(pos, minlength=1 << SEGMENT_BITS)
+        seen = np.bincount(np.concatenate(positions), minlength=1 << SEGMENT_BITS)
         np.minimum(view + np.minimum(seen, 2), 2, out=view, casting="unsafe")
+
+    # Counting goes through a whole segment, so the marks of many tasks are counted at once.
+    for segment, of_segment in rows.groupby("segment"):
+        held, total = [], 0
+        for marks, size in zip(of_segment["marks"], of_segment["size"]):
+            raw, n = np.frombuffer(_ZSTD.decompress(marks, int(size), asbytes=True), np.uint8), int(size) // 4
+            first = np.cumsum(raw[:n] + (raw[n: 2 * n].astype(np.int64) << 8))
+            second = raw[2 * n:].view("<u2")
+            # Equal positions of one hash count once, else a single hash could set its bit alone.
+            held += [first, second[first != second]]
+            total += 2 * n
+            if total >= FLUSH:
+                add(int(segment), held)
+                held, total = [], 0
+        if held:
+            add(int(segment), held)
     return pd.DataFrame({"part": [part], "bits": [np.packbits(counts >= 2).tobytes()]})
 
 
@@ -100,7 +112,7 @@ def merge_marks(marks: DataFrame, segments: int) -> Broadcast:
     size = GROUP_SEGMENTS << SEGMENT_BITS >> 3
     bits = np.zeros(max(1, segments // GROUP_SEGMENTS) * size, np.uint8)
     merged = marks.groupBy("part").applyInPandas(_merge, "part int, bits binary")
-    for row in merged.toLocalIterator():
+    for row in merged.collect():  # ``max_bytes`` at most; an iterator would merge one partition after another
         bits[row["part"] * size: (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
     return marks.sparkSession.sparkContext.broadcast(bits)
 

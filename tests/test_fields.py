@@ -1,8 +1,11 @@
-"""Field-list reports count users and sessions without copying hits."""
+"""Field-list reports count users and sessions without copying hits, and export them compressed."""
 
 import datetime as dt
+import glob
 
+from sitepulse import jobs
 from sitepulse.operators.fields import field_report
+from sitepulse.session import fresh_dir
 
 D1, D2 = dt.date(2025, 1, 1), dt.date(2025, 1, 2)
 
@@ -21,3 +24,15 @@ def test_distinct_counts_do_not_copy_hits(spark):
         ("A", D1, "L", 1, 1, 1, 2, 5), ("A", D2, "L", 1, 3, 2, 2, 1), (None, D2, "L", 0, 1, 0, 0, None)}
     assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in field_report(hits.limit(0), hits, sessions, [], mets).collect()] == [(0, 0, 0, 0, None)]
+
+
+def test_export_is_compressed(spark, monkeypatch):
+    report = spark.createDataFrame([(D1, "A", 1), (D2, "B", 2)], "date date, pageTitle string, sessions long")
+    monkeypatch.setattr(jobs, "field_report", lambda *args: report)
+    root = fresh_dir(spark, "field-export")
+    stored = jobs.legacy_field_export(spark, "unused", out_dir=root)
+    assert sorted(map(tuple, stored.collect())) == [(D1, "A", 1), (D2, "B", 2)]
+    files = glob.glob(f"{root}/export/field_report/part-*")
+    assert files and all(f.endswith(".csv.gz") for f in files)
+    exported = spark.read.option("header", True).csv(f"{root}/export/field_report")
+    assert sorted((r["pageTitle"], r["sessions"]) for r in exported.collect()) == [("A", "1"), ("B", "2")]

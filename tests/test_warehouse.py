@@ -162,3 +162,11 @@ def test_union_fill_and_csv_lookup(spark, tmp_path):
     got = {r.source: (r.media_subtype, r.conflict) for r in
            referral_conflicts(read_csv_table(spark, str(sheet), "referral_sites")).collect()}
     assert got == {"news.example": ("National", False), "wire.example": (None, True)}
+
+
+def test_fact_written_twice_is_computed_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(jobs.loads, "fact_partition_write", lambda rows, wh: written.append(rows) or rows)
+    jobs.fact_partition_write(spark, sf_dir("sf0.001"))
+    assert len(written) == 2
+    assert all("/keyed-fact-" in f for rows in written for f in rows.inputFiles())

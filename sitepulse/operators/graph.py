@@ -23,7 +23,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, max_it
     out-edges. Iterates until no score changes by more than ``tol`` of itself, and
     raises an error if ``max_iter`` steps are not enough.
     """
-    edges = edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w"))
+    # Stored first, as it is read five times and may be costly to compute.
+    edges = stage(edges.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w")), "rank-moves")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("_W"))
     probs = stage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_W")).alias("p")),
                   "rank-edges")

@@ -31,3 +31,15 @@ def test_scores_match_dense_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k in want:
         assert abs(got[k] - want[k]) <= 1e-6 * want[k]
+
+
+def test_page_rank_reads_its_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    moves = spark.sparkContext.parallelize([("a", "b", 1), ("b", "a", 2), ("b", "b", 1)], 1).map(count)
+    scores = page_rank(spark.createDataFrame(moves, "src string, dst string, w long")).collect()
+    assert abs(sum(r["score"] for r in scores) - 1) < 1e-6 and read.value == 3

@@ -32,10 +32,25 @@ SMOOTHING = 5.0
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50
 
+#: Bits that mark the hashed ids of trusted texts: 16 MB, whatever the number of ids.
+ID_BITS = 1 << 27
 
-def trusted_ids(labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The distinct ids of texts labelled as good, to be joined to the texts: ``doc_id``, ``trusted``."""
-    return labels.select(doc_id).where(F.col(doc_id).isNotNull()).distinct().withColumn("trusted", F.lit(True))
+
+def with_trusted(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
+    """``docs`` with ``trusted``: true where ``labels``, the rows of texts labelled as good, hold the id, else NULL.
+
+    Only texts that may be trusted are shuffled to be joined to their labels.
+    The others are told apart where they are read, by the bit of their id.
+    """
+    good = labels.select(doc_id).where(F.col(doc_id).isNotNull()).distinct().withColumn("trusted", F.lit(True))
+    at = F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(ID_BITS)) + 1
+    part, bit = F.bitmap_bucket_number(at), F.bitmap_bit_position(at)
+    marks = good.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = (docs.withColumn("_part", part).join(F.broadcast(marks), "_part", "left")
+              .withColumn("_may", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))).drop("_part", "_bits"))
+    found = marked.where("_may").join(good.hint("merge"), doc_id, "left")
+    return found.unionByName(marked.where(~F.col("_may")).withColumn("trusted", F.lit(None).cast("boolean"))).drop("_may")
 
 
 def words(text: Column) -> Column:
@@ -44,8 +59,11 @@ def words(text: Column) -> Column:
 
 
 def _features(found: Column, word: Column, i: Column, size: int) -> list[Column]:
-    """The hashed features of the word at ``i``: itself, its last two characters, and itself with the next word."""
-    at = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(size)).cast("int")
+    """The hashed features of the word at ``i``: itself, its last two characters, and itself with the next word.
+
+    ``size`` is a power of two.
+    """
+    at = lambda *parts: F.xxhash64(*parts).bitwiseAND(F.lit(size - 1).cast("long")).cast("int")
     return [at(word), at(F.right(word, F.lit(2)), F.lit(1)), at(word, F.get(found, i + 1), F.lit(2))]
 
 
@@ -76,7 +94,8 @@ def _repeated_words(found: Column) -> Column:
     """Words that lie in a window of three words found twice or more in the text.
 
     Windows are compared by a 64-bit hash. Sorting them brings equal ones
-    together, so the cost grows little faster than the text.
+    together, so the cost grows little faster than the text. Texts in which no
+    window repeats, which is quickly told, are not sorted.
     """
     windows = F.transform(F.slice(found, F.lit(1), F.greatest(F.size(found) - 2, F.lit(0))), lambda w, i: F.struct(
         F.xxhash64(w, F.get(found, i + 1), F.get(found, i + 2)).alias("hash"), i.alias("at")))
@@ -84,7 +103,9 @@ def _repeated_words(found: Column) -> Column:
                                   | F.coalesce(e["hash"] == F.get(s, i + 1)["hash"], F.lit(False)))
     covered = lambda s: F.size(F.array_distinct(F.flatten(F.transform(
         repeated(s), lambda e: F.array(e["at"], e["at"] + 1, e["at"] + 2)))))
-    return F.get(F.transform(F.array(F.sort_array(windows)), covered), F.lit(0))
+    in_order = lambda s: F.get(F.transform(F.array(F.sort_array(s)), covered), F.lit(0))
+    return F.get(F.transform(F.array(windows), lambda s: F.when(
+        F.size(F.array_distinct(s["hash"])) == F.size(s), F.lit(0)).otherwise(in_order(s))), F.lit(0))
 
 
 def measure(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:

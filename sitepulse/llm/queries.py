@@ -88,8 +88,8 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of each document, with texts labelled as good for trusted ones."""
     docs = _documents(spark, folder).select("doc_id", "text")
-    good = quality.trusted_ids(spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1"))
-    ratios = quality.log_ratios(docs.join(good, "doc_id", "left"), F.col("trusted"))
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1")
+    ratios = quality.log_ratios(quality.with_trusted(docs, good), F.col("trusted"))
     return quality.measure(docs, ratios).select("doc_id", "quality.*").drop("score")
 
 

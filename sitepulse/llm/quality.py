@@ -21,6 +21,8 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitepulse.operators.marks import split_by_key
+
 #: Hashed features, at least and at most; the array of their ratios is part of every task.
 FEWEST_FEATURES, MOST_FEATURES = 1 << 12, 1 << 17
 #: Score below which a text is dropped.
@@ -32,25 +34,17 @@ SMOOTHING = 5.0
 LEAST_WORDS = 50
 REPEATED_PERCENT = 50
 
-#: Bits that mark the hashed ids of trusted texts: 16 MB, whatever the number of ids.
-ID_BITS = 1 << 27
-
 
 def with_trusted(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with ``trusted``: true where ``labels``, the rows of texts labelled as good, hold the id, else NULL.
 
     Only texts that may be trusted are shuffled to be joined to their labels.
-    The others are told apart where they are read, by the bit of their id.
+    The others are told apart where they are read.
     """
     good = labels.select(doc_id).where(F.col(doc_id).isNotNull()).distinct().withColumn("trusted", F.lit(True))
-    at = F.pmod(F.xxhash64(F.col(doc_id).cast("string")), F.lit(ID_BITS)) + 1
-    part, bit = F.bitmap_bucket_number(at), F.bitmap_bit_position(at)
-    marks = good.groupBy(part.alias("_part")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    marked = (docs.withColumn("_part", part).join(F.broadcast(marks), "_part", "left")
-              .withColumn("_may", F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))).drop("_part", "_bits"))
-    found = marked.where("_may").join(good.hint("merge"), doc_id, "left")
-    return found.unionByName(marked.where(~F.col("_may")).withColumn("trusted", F.lit(None).cast("boolean"))).drop("_may")
+    likely, others = split_by_key(docs, good, doc_id)
+    return likely.join(good.hint("merge"), doc_id, "left").unionByName(
+        others.withColumn("trusted", F.lit(None).cast("boolean")))
 
 
 def words(text: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.functions.text import normalize_title
+from sitepulse.operators.marks import split_by_key
 
 
 def dedup_hits(hits: DataFrame) -> DataFrame:
@@ -22,6 +23,17 @@ def dedup_hits(hits: DataFrame) -> DataFrame:
     return hits.dropDuplicates(["hit_id"])
 
 
+def dedup_whole_hits(hits: DataFrame) -> DataFrame:
+    """The same, for reports that keep every hit with its text columns.
+
+    Ids are counted first, which shuffles nothing else; then only hits whose id
+    may occur more than once are shuffled whole.
+    """
+    repeated = hits.groupBy("hit_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hit_id")
+    likely, others = split_by_key(hits, repeated, "hit_id")
+    return dedup_hits(likely).unionByName(others).select(*hits.columns)
+
+
 def in_window(df: DataFrame, start: dt.date | None, end: dt.date | None, col: str = "date") -> DataFrame:
     """Rows whose date lies in ``[start, end]``; a bound of None is open. Literal bounds reach the scan."""
     if start is not None:

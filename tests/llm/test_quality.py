@@ -6,8 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from sitepulse.llm import quality
 from sitepulse.llm.quality import FEWEST_FEATURES, log_ratios, measure, with_trusted
+from sitepulse.operators import marks
 
 
 def plain(text):
@@ -59,7 +59,7 @@ def test_trusted_texts_are_found_whatever_bits_they_share(spark, monkeypatch):
     docs = spark.range(3000).selectExpr("nullif(id % 2900, 7) AS doc_id", "string(id) AS text")  # with repeated and NULL ids
     labels = spark.range(0, 3000, 3).selectExpr("int(nullif(id, 9)) AS doc_id")
     want = {i: i % 2900 % 3 == 0 and i % 2900 not in (7, 9) or None for i in range(3000)}
-    for bits in (quality.ID_BITS, 1 << 10):
-        monkeypatch.setattr(quality, "ID_BITS", bits)
+    for bits in (marks.KEY_BITS, 1 << 10):
+        monkeypatch.setattr(marks, "KEY_BITS", bits)
         rows = with_trusted(docs, labels.union(labels)).collect()
         assert len(rows) == 3000 and {int(r.text): r.trusted for r in rows} == want

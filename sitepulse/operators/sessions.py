@@ -4,13 +4,12 @@ A session is identified by its user and its first hit (``<user_id>-<hit_id>``,
 ``none-<hit_id>`` for hits without a user, each of which is a session of its
 own), so the id never depends on which load computed it.
 
-Scale: a single automated user can hold a large share of all hits, and an
-ordered window over ``user_id`` would put all of them in one task. Hits are
-therefore ordered inside (user, time bucket) partitions, and the few facts
-that cross a bucket boundary (last hit time, the open session's first hit and
-its hit count) are carried over through a per-bucket summary that is tiny in
-comparison: one row per user and active bucket. The hit table is shuffled
-once, by (user, bucket), and de-duplicated inside that same shuffle.
+Scale: hits are shuffled once, by user, and each user's hits are ordered,
+de-duplicated and divided in one pass. A single automated user can hold a large
+share of all hits, though, which would all be in one task. Hits of users with
+very many are therefore ordered inside (user, time bucket) partitions, and the
+few facts that cross a bucket boundary (last hit time, the open session's first
+hit and its hit count) are carried over through a per-bucket summary.
 """
 
 from __future__ import annotations
@@ -24,6 +23,10 @@ from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.operators.hits import dedup_hits, in_window, is_event
 from sitepulse.plans.storage import stage
 
+#: Users with more hits than this have them dealt over several tasks.
+BUSY_USER_HITS = 100_000
+
+
 def _start_struct() -> F.Column:
     return F.struct(
         F.col("ts").alias("ts"),
@@ -38,24 +41,39 @@ def _start_struct() -> F.Column:
     )
 
 
-def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
-               bucket_unit: str = "hour") -> DataFrame:
-    """De-duplicated hits with their session.
+def _by_user(hits: DataFrame, cfg: SiteConfig) -> DataFrame:
+    """Sessions of users whose hits fit one task each: one shuffle and one sort."""
+    gap = F.expr(f"INTERVAL {int(cfg.session_gap_minutes)} MINUTES")
+    in_order = Window.partitionBy("user_id").orderBy("ts", "hit_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    once = (hits.withColumn("_last_id", F.lag("hit_id").over(in_order))
+            .withColumn("_last_ts", F.lag("ts").over(in_order))
+            .where(F.col("_last_id").isNull() | (F.col("_last_id") != F.col("hit_id"))))  # copies follow each other
+    numbered = (once.withColumn("_new", F.coalesce(F.col("ts") > F.col("_last_ts") + gap, F.lit(True)))
+                .withColumn("_isv", is_event(cfg.page_view_event).cast("int"))
+                .withColumn("_rn", F.row_number().over(in_order))
+                .withColumn("_vcum", F.sum("_isv").over(so_far)))
+    # One struct per column: it keeps a first hit's NULL, and columns that a report doesn't read are never shuffled.
+    first = lambda c: F.last(F.when(F.col("_new"), F.struct(c.alias("v"))), ignorenulls=True).over(so_far)["v"]
+    return numbered.select(
+        *hits.columns,
+        F.concat(F.col("user_id").cast("string"), F.lit("-"), first(F.col("hit_id")).cast("string")).alias("session_id"),
+        (F.col("_rn") - first(F.col("_rn")) + 1).cast("int").alias("hit_number"),
+        (F.col("_vcum") - first(F.col("_vcum") - F.col("_isv"))).cast("int").alias("view_number"),
+        first(F.col("ts")).alias("session_start_ts"),
+        first(F.col("source")).alias("session_source"),
+        first(F.col("medium")).alias("session_medium"),
+        first(F.col("channel")).alias("session_channel"),
+        first(F.col("page_referrer")).alias("session_referrer"),
+    )
 
-    Adds ``session_id``, ``hit_number`` (1-based position in the session, in
-    ``(ts, hit_id)`` order), ``view_number`` (page views in the session up to
-    and including the hit), ``session_start_ts`` and the first hit's
-    ``session_source``, ``session_medium``, ``session_channel`` and
-    ``session_referrer``.
-    A new session starts when the gap to the user's previous hit exceeds
-    ``cfg.session_gap_minutes`` (exactly the gap continues the session).
-    """
+
+def _by_bucket(hits: DataFrame, cfg: SiteConfig, bucket_unit: str) -> DataFrame:
+    """The same for users with very many hits, whose time buckets are dealt over the tasks."""
     gap = F.expr(f"INTERVAL {int(cfg.session_gap_minutes)} MINUTES")
-    hit_cols = hits.columns
     running = Window.unboundedPreceding, Window.currentRow
 
-    known = (hits.where(F.col("user_id").isNotNull())
-             .withColumn("_bucket", F.date_trunc(bucket_unit, F.col("ts")))
+    known = (hits.withColumn("_bucket", F.date_trunc(bucket_unit, F.col("ts")))
              .repartition("user_id", "_bucket")
              .dropDuplicates(["user_id", "_bucket", "hit_id"]))
 
@@ -106,20 +124,40 @@ def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
     view_number = F.when(
         local_started, F.col("_vcum") - F.col("_local_start.vcum") + F.col("_local_start.isv")).otherwise(
         F.col("_carry_views") + F.col("_vcum"))
-    with_users = (local.join(carry, ["user_id", "_bucket"])
-                  .withColumn("_start", start)
-                  .select(
-                      *hit_cols,
-                      F.concat(F.col("user_id").cast("string"), F.lit("-"),
-                               F.col("_start.hit_id").cast("string")).alias("session_id"),
-                      hit_number.cast("int").alias("hit_number"),
-                      view_number.cast("int").alias("view_number"),
-                      F.col("_start.ts").alias("session_start_ts"),
-                      F.col("_start.source").alias("session_source"),
-                      F.col("_start.medium").alias("session_medium"),
-                      F.col("_start.channel").alias("session_channel"),
-                      F.col("_start.referrer").alias("session_referrer"),
-                  ))
+    return (local.join(carry, ["user_id", "_bucket"])
+            .withColumn("_start", start)
+            .select(
+                *hits.columns,
+                F.concat(F.col("user_id").cast("string"), F.lit("-"),
+                         F.col("_start.hit_id").cast("string")).alias("session_id"),
+                hit_number.cast("int").alias("hit_number"),
+                view_number.cast("int").alias("view_number"),
+                F.col("_start.ts").alias("session_start_ts"),
+                F.col("_start.source").alias("session_source"),
+                F.col("_start.medium").alias("session_medium"),
+                F.col("_start.channel").alias("session_channel"),
+                F.col("_start.referrer").alias("session_referrer"),
+            ))
+
+
+def sessionize(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG,
+               bucket_unit: str = "hour", busy_user_hits: int = BUSY_USER_HITS) -> DataFrame:
+    """De-duplicated hits with their session.
+
+    Adds ``session_id``, ``hit_number`` (1-based position in the session, in
+    ``(ts, hit_id)`` order), ``view_number`` (page views in the session up to
+    and including the hit), ``session_start_ts`` and the first hit's
+    ``session_source``, ``session_medium``, ``session_channel`` and
+    ``session_referrer``.
+    A new session starts when the gap to the user's previous hit exceeds
+    ``cfg.session_gap_minutes`` (exactly the gap continues the session).
+    """
+    hit_cols = hits.columns
+    known = hits.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    busy = F.broadcast(known.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(
+        F.col("_n") > busy_user_hits).select("user_id"))
+    with_users = _by_user(known.join(busy, "user_id", "left_anti").select(*hit_cols), cfg).unionByName(
+        _by_bucket(known.join(busy, "user_id", "left_semi").select(*hit_cols), cfg, bucket_unit))
 
     anonymous = (dedup_hits(hits.where(F.col("user_id").isNull()))
                  .select(

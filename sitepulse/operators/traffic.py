@@ -21,6 +21,9 @@ from sitepulse.operators.sessions import DATED_SESSION_HITS_SQL
 REPORT_KEYS = ["page_title", "date", "page_referrer"]
 SESSION_KEYS = REPORT_KEYS + ["session_source", "session_medium", "session_channel"]
 EVENT_KEYS = REPORT_KEYS + ["source", "medium", "channel"]
+# All columns of sessionised hits that the reports of this module read.
+REPORT_COLUMNS = EVENT_KEYS + ["session_source", "session_medium", "session_channel", "session_id", "user_id",
+                               "event_name", "country", "region", "engagement_sec"]
 
 
 def session_source_report(session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -208,9 +208,9 @@ class Workbench:
     def share_catalogued(self) -> "Workbench":
         """Store the sessionised hits of catalogued pages once, for reports that read them several times.
 
-        They lie in the shared folder, so the loss of an executor costs nothing.
+        Only columns that the reports of pages and days read are kept. They lie in the shared folder, so the loss of an executor costs nothing.
         """
-        hits = stage(self.cat_session_hits, "catalogued-hits")
-        own = [c for c in hits.columns if not c.startswith("session_") and c not in ("hit_number", "view_number")]
+        hits = stage(self.cat_session_hits.select(*traffic.REPORT_COLUMNS), "catalogued-hits")
+        own = [c for c in hits.columns if not c.startswith("session_")]
         self.__dict__.update(cat_session_hits=hits, cat_hits=hits.select(*own))
         return self

@@ -19,6 +19,13 @@ def test_sessionize_matches_per_user_window(spark):
     assert_same(s.select(*cols), duck(base), SESSION_IDS_SQL, cols)
 
 
+def test_busy_users_in_buckets_match_per_user_window(spark):
+    base = sf_dir("sf0.01")
+    s = sessionize(read_table(spark, base, "hits"), busy_user_hits=40)  # some users are dealt over tasks, others not
+    cols = ["hit_id", "session_id", "hit_number", "session_source", "session_medium", "session_channel"]
+    assert_same(s.select(*cols), duck(base), SESSION_IDS_SQL, cols)
+
+
 def test_session_table_matches_per_user_window(spark):
     base = sf_dir("odd")
     t = session_table(sessionize(read_table(spark, base, "hits")))

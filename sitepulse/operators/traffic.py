@@ -26,9 +26,17 @@ REPORT_COLUMNS = EVENT_KEYS + ["session_source", "session_medium", "session_chan
                                "event_name", "country", "region", "engagement_sec"]
 
 
+def _by_page_day(hits: DataFrame) -> DataFrame:
+    """Hits gathered by page and day, so that neither a report nor what is summed or joined from it shuffles again.
+
+    Reports have nearly as many rows as hits, so summing before the shuffle would save little.
+    """
+    return hits.repartition("page_title", "date")
+
+
 def session_source_report(session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sessions and views per page, day, referrer and session source/medium/channel."""
-    return session_hits.groupBy(*SESSION_KEYS).agg(
+    return _by_page_day(session_hits).groupBy(*SESSION_KEYS).agg(
         F.count_distinct("session_id").alias("sessions"),
         F.count_if(is_event(cfg.page_view_event)).alias("views"),
     )
@@ -36,7 +44,7 @@ def session_source_report(session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CON
 
 def conversion_report(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Form submissions and downloads per page, day, referrer and event-level attribution."""
-    return hits.groupBy(*EVENT_KEYS).agg(
+    return _by_page_day(hits).groupBy(*EVENT_KEYS).agg(
         F.count_if(is_event(cfg.form_event)).alias("form_submissions"),
         F.count_if(is_event(cfg.download_event)).alias("downloads"),
     )
@@ -59,7 +67,7 @@ def page_event_metrics(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> Dat
 
 def page_metrics(hits: DataFrame, metadata: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily views, users and mean engagement seconds per user, with page type and icon."""
-    daily = hits.groupBy("page_title", "date").agg(
+    daily = _by_page_day(hits).groupBy("page_title", "date").agg(
         F.count_if(is_event(cfg.page_view_event)).alias("views"),
         F.count_distinct("user_id").alias("total_users"),
         F.sum("engagement_sec").alias("_eng"),
@@ -108,14 +116,9 @@ def acquisition(ssr: DataFrame, conversions: DataFrame, cfg: SiteConfig = DEFAUL
     sessions = _corrected_sessions(ssr, cfg).groupBy(*keys).agg(F.sum("sessions").alias("sessions"))
     conv = (correct_attribution(conversions, cfg).groupBy(*keys)
             .agg(F.sum("downloads").alias("downloads"), F.sum("form_submissions").alias("form_submissions")))
-    s, c = sessions.alias("s"), conv.alias("c")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in keys]
-    return s.join(c, cond, "left").select(
-        *[F.col(f"s.{k}").alias(k) for k in keys],
-        F.col("s.sessions").alias("sessions"),
-        F.col("c.downloads").alias("downloads"),
-        F.col("c.form_submissions").alias("form_submissions"),
-    )
+    both = sessions.unionByName(conv, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("sessions", "downloads", "form_submissions")])
+    return both.where(F.col("sessions").isNotNull())
 
 
 def media_referrals(ssr: DataFrame, lookup: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:

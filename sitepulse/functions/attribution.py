@@ -2,7 +2,7 @@
 
 Each rule is one projection, so every rule sees the columns as the rules
 before it left them (a single ``withColumns`` call would evaluate all rules
-against the original row). The work is a pure projection: no shuffle.
+against the original row). Rows are corrected where they lie: no shuffle.
 """
 
 from __future__ import annotations
@@ -30,7 +30,13 @@ def correct_attribution(
     channel: str = "channel",
     referrer: str = "page_referrer",
 ) -> DataFrame:
-    """Rewrite ``source``, ``medium`` and ``channel`` in place by the ordered rules."""
+    """Rewrite ``source``, ``medium`` and ``channel`` in place by the ordered rules.
+
+    The corrected values leave through a generator of one row each. Filters on
+    them would otherwise be moved before the rules, with all rules written out
+    again at every mention of a column that an earlier rule had set.
+    """
+    columns = df.columns
     cols = {"source": source, "medium": medium, "channel": channel, "referrer": referrer}
     for rule in cfg.attribution_rules:
         target = cols[rule.target]
@@ -42,7 +48,9 @@ def correct_attribution(
     chan = F.when(med.isNull(), F.lit(None).cast("string"))
     for value, channel_name in cfg.channel_by_medium:
         chan = chan.when(med == value, F.lit(channel_name))
-    return df.withColumn(channel, chan.otherwise(F.col(channel)))
+    df = df.withColumn(channel, chan.otherwise(F.col(channel)))
+    corrected = (source, medium, channel)
+    return df.select(*[c for c in columns if c not in corrected], F.inline(F.array(F.struct(*corrected)))).select(*columns)
 
 
 def correction_sql(inner_sql: str, cfg: SiteConfig = DEFAULT_CONFIG, source: str = "source",

@@ -47,6 +47,15 @@ def test_attribution_rules_in_order(spark):
     ]
 
 
+def test_a_filter_after_the_correction_does_not_repeat_its_rules(spark):
+    rows = [("t.co", "x", "Referral", ""), ("y", "x", None, "")]
+    df = correct_attribution(spark.createDataFrame(rows, "source string, medium string, channel string, page_referrer string"))
+    kept = df.where("channel is not null and channel <> 'Unassigned'")
+    rules = lambda d: d._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+    assert [r.source for r in kept.collect()] == ["twitter"]
+    assert rules(kept) == rules(df) > 0
+
+
 def test_title_suffix_removed_everywhere(spark):
     df = spark.createDataFrame([("A - Acme - Acme",), ("A - Acme",), ("A",), (None,), ("B - Acme x",)], "t string")
     got = [r[0] for r in df.select(normalize_title("t", " - Acme")).collect()]

@@ -18,6 +18,8 @@ from sitepulse.operators.hits import is_event
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
 DISTINCT_RSD = 0.01
+# The same accuracy for sketches that take little space while they hold few values, for reports of very many groups.
+SKETCH_BITS = 14
 # Quantile summaries keep the rank error below 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -29,10 +31,13 @@ def approx_daily_users(hits: DataFrame) -> DataFrame:
 
 
 def approx_page_sessions(session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Estimated distinct sessions per (normalised title, day)."""
+    """Estimated distinct sessions per (normalised title, day).
+
+    Most pages have few sessions a day, so their sketches start small.
+    """
     return (session_hits.withColumn("page_title", normalize_title("page_title", cfg.suffix))
             .groupBy("page_title", "date")
-            .agg(F.approx_count_distinct("session_id", DISTINCT_RSD).cast("long").alias("sessions_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", SKETCH_BITS)).alias("sessions_est")))
 
 
 def approx_engagement_quantiles(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -25,6 +25,11 @@ def test_page_sessions_within_five_percent(spark):
     assert all(abs(est[k] - n) <= (0.05 * n if n >= 100 else 5) for k, n in exact.items())
 
 
+def test_sketches_of_page_sessions_grow_with_what_they_hold(spark):
+    plan = jobs.approx_page_sessions(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
 def test_engagement_quantile_ranks(spark):
     base = sf_dir("odd")
     got = {r.page_title: r for r in jobs.approx_engagement_quantiles(spark, base).collect()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig
 from sitepulse.functions import html as H
 from sitepulse.functions.text import matches, normalize_title, prefixed_url
-from sitepulse.operators.hits import WINDOW_HITS_SQL, dedup_hits, is_event
+from sitepulse.operators.hits import WINDOW_HITS_SQL, dedup_whole_hits, is_event
 
 
 def _title_allowed(cfg: SiteConfig) -> F.Column:
@@ -34,7 +34,7 @@ def page_views_by_title_url(window_hits: DataFrame, cfg: SiteConfig = DEFAULT_CO
     keep = _title_allowed(cfg) & F.col("page_url").isNotNull() & is_event(cfg.page_view_event)
     if onsite_only:
         keep = keep & matches("page_url", cfg.site_url_pattern) & ~matches("page_url", cfg.excluded_url_pattern)
-    return (dedup_hits(window_hits.where(keep))
+    return (dedup_whole_hits(window_hits.where(keep))
             .groupBy("page_title", "page_url")
             .agg(F.count("*").alias("views")))
 

@@ -26,17 +26,21 @@ REPORT_COLUMNS = EVENT_KEYS + ["session_source", "session_medium", "session_chan
                                "event_name", "country", "region", "engagement_sec"]
 
 
-def _by_page_day(hits: DataFrame) -> DataFrame:
+#: What the reports of pages and days gather hits by.
+PAGE_DAY = ["page_title", "date"]
+
+
+def by_page_day(hits: DataFrame) -> DataFrame:
     """Hits gathered by page and day, so that neither a report nor what is summed or joined from it shuffles again.
 
     Reports have nearly as many rows as hits, so summing before the shuffle would save little.
     """
-    return hits.repartition("page_title", "date")
+    return hits.repartition(*PAGE_DAY)
 
 
 def session_source_report(session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Sessions and views per page, day, referrer and session source/medium/channel."""
-    return _by_page_day(session_hits).groupBy(*SESSION_KEYS).agg(
+    return session_hits.groupBy(*SESSION_KEYS).agg(
         F.count_distinct("session_id").alias("sessions"),
         F.count_if(is_event(cfg.page_view_event)).alias("views"),
     )
@@ -44,7 +48,7 @@ def session_source_report(session_hits: DataFrame, cfg: SiteConfig = DEFAULT_CON
 
 def conversion_report(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Form submissions and downloads per page, day, referrer and event-level attribution."""
-    return _by_page_day(hits).groupBy(*EVENT_KEYS).agg(
+    return hits.groupBy(*EVENT_KEYS).agg(
         F.count_if(is_event(cfg.form_event)).alias("form_submissions"),
         F.count_if(is_event(cfg.download_event)).alias("downloads"),
     )
@@ -67,7 +71,7 @@ def page_event_metrics(hits: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> Dat
 
 def page_metrics(hits: DataFrame, metadata: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Daily views, users and mean engagement seconds per user, with page type and icon."""
-    daily = _by_page_day(hits).groupBy("page_title", "date").agg(
+    daily = hits.groupBy("page_title", "date").agg(
         F.count_if(is_event(cfg.page_view_event)).alias("views"),
         F.count_distinct("user_id").alias("total_users"),
         F.sum("engagement_sec").alias("_eng"),
@@ -116,7 +120,7 @@ def acquisition(ssr: DataFrame, conversions: DataFrame, cfg: SiteConfig = DEFAUL
     sessions = _corrected_sessions(ssr, cfg).groupBy(*keys).agg(F.sum("sessions").alias("sessions"))
     conv = (correct_attribution(conversions, cfg).groupBy(*keys)
             .agg(F.sum("downloads").alias("downloads"), F.sum("form_submissions").alias("form_submissions")))
-    both = sessions.unionByName(conv, allowMissingColumns=True).groupBy(*keys).agg(
+    both = by_page_day(sessions.unionByName(conv, allowMissingColumns=True)).groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in ("sessions", "downloads", "form_submissions")])
     return both.where(F.col("sessions").isNotNull())
 
@@ -142,10 +146,9 @@ MEASURE_TYPES = (("sessions", "Sessions"), ("downloads", "Downloads"), ("form_su
 
 def channel_rows(acq: DataFrame, metrics: DataFrame, cfg: SiteConfig = DEFAULT_CONFIG) -> DataFrame:
     """Long channel table with allocated views, keeping the page-day ``views``."""
-    wide = acq.select("page_title", "date", "channel",
-                      *[F.col(c).alias(label) for c, label in MEASURE_TYPES])
-    long = wide.unpivot(["page_title", "date", "channel"], [label for _, label in MEASURE_TYPES],
-                        "type", "count")
+    # A generator leaves the rows gathered by page and day, which unpivot would not.
+    long = acq.select("page_title", "date", "channel", F.inline(F.array(*[
+        F.struct(F.lit(label).alias("type"), F.col(c).alias("count")) for c, label in MEASURE_TYPES])))
     kept = long.where(F.col("count").isNotNull() & (F.col("count") > 0)
                       & F.col("channel").isNotNull() & (F.col("channel") != F.lit(cfg.unassigned_channel)))
     per_type = Window.partitionBy("page_title", "date", "type")

@@ -12,11 +12,12 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitepulse.config import DEFAULT_CONFIG, SiteConfig, as_date
 from sitepulse.operators import behaviour, catalog, lookup, sessions, traffic
 from sitepulse.operators.hits import dedup_hits, in_window, is_any_event, with_normalized_title
-from sitepulse.plans.storage import stage
+from sitepulse.plans.storage import stage, stage_gathered
 from sitepulse.sources.tables import Tables
 
 
@@ -35,6 +36,7 @@ class Workbench:
         self.tables = Tables(spark, base_dir)
         self.start = as_date(start, None if whole_table else cfg.default_start)
         self.end = as_date(end, None if whole_table else cfg.default_end)
+        self._gathered = False
 
     # ---- hits -------------------------------------------------------------
     @cached_property
@@ -138,17 +140,21 @@ class Workbench:
         return catalog.catalogued(self.session_window_norm, self.metadata)
 
     # ---- reports ----------------------------------------------------------
+    def _by_page_day(self, hits: DataFrame) -> DataFrame:
+        """Hits gathered by page and day; those of ``share_catalogued`` are stored that way."""
+        return hits if self._gathered else traffic.by_page_day(hits)
+
     @cached_property
     def session_report(self) -> DataFrame:
-        return traffic.session_source_report(self.cat_session_hits, self.cfg)
+        return traffic.session_source_report(self._by_page_day(self.cat_session_hits), self.cfg)
 
     @cached_property
     def conversion_report(self) -> DataFrame:
-        return traffic.conversion_report(self.cat_hits, self.cfg)
+        return traffic.conversion_report(self._by_page_day(self.cat_hits), self.cfg)
 
     @cached_property
     def page_metrics(self) -> DataFrame:
-        return traffic.page_metrics(self.cat_hits, self.metadata, self.cfg)
+        return traffic.page_metrics(self._by_page_day(self.cat_hits), self.metadata, self.cfg)
 
     @cached_property
     def social(self) -> DataFrame:
@@ -183,7 +189,7 @@ class Workbench:
 
         Three of them are cut from the session report, so that is stored first; it is far smaller than the hits.
         """
-        self.__dict__["session_report"] = stage(self.session_report, "session-report")
+        self.__dict__["session_report"] = stage_gathered(self.session_report, traffic.PAGE_DAY, "session-report")
         return {
             "traffic_all": self.channel_fact,
             "traffic_social": self.social,
@@ -208,9 +214,14 @@ class Workbench:
     def share_catalogued(self) -> "Workbench":
         """Store the sessionised hits of catalogued pages once, for reports that read them several times.
 
-        Only columns that the reports of pages and days read are kept. They lie in the shared folder, so the loss of an executor costs nothing.
+        Only columns that the reports of pages and days read are kept. They are stored by page and day, so that no
+        report shuffles them, and lie in the shared folder, so the loss of an executor costs nothing.
         """
-        hits = stage(self.cat_session_hits.select(*traffic.REPORT_COLUMNS), "catalogued-hits")
+        # The number of a session's first hit tells it from others as well as its whole id, in far less space.
+        number = F.regexp_extract("session_id", r"-(-?\d+)$", 1).cast("long")
+        hits = stage_gathered(self.cat_session_hits.select(*traffic.REPORT_COLUMNS).withColumn("session_id", number),
+                              traffic.PAGE_DAY, "catalogued-hits")
+        self._gathered = True
         own = [c for c in hits.columns if not c.startswith("session_")]
         self.__dict__.update(cat_session_hits=hits, cat_hits=hits.select(*own))
         return self

@@ -9,6 +9,7 @@ from sitepulse.operators.catalog import page_catalog
 from sitepulse.operators.traffic import geo_traffic, media_referrals
 from sitepulse.operators.warehouse import STAR_FACTS_SQL, dimension_additions
 from sitepulse.plans import load as loads
+from sitepulse.plans.workbench import Workbench
 from sitepulse.session import fresh_dir
 from sitepulse.sources.tables import DIM_PAGE_SCHEMA, HITS_SCHEMA, Tables
 from tests.conftest import assert_same, duck, sf_dir
@@ -23,6 +24,12 @@ def test_a_fact_written_twice_has_one_copy_of_its_rows(spark):
                 f"FROM ({STAR_FACTS_SQL}) WHERE fact = 'traffic_all'", cols)
 
 
+def test_reports_of_stored_hits_do_not_shuffle_them(spark):
+    bench = Workbench(spark, sf_dir("sf0.001")).share_catalogued()
+    for report in (bench.session_report, bench.conversion_report):
+        assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_pages_get_ids_in_title_order(spark):
     existing = spark.createDataFrame([(7, "A", "http://a", "", 5, T0)], DIM_PAGE_SCHEMA)
     incoming = spark.createDataFrame(

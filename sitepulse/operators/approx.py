@@ -1,6 +1,6 @@
 """Approximate reports: sketches where an exact answer would cost a shuffle.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose
+Distinct counts use HyperLogLog sketches, whose
 registers combine map-side and are insensitive to repeated rows, so the
 daily-users estimate needs no de-duplication shuffle at all. Quantiles use
 Spark's mergeable quantile summaries (``percentile_approx``), whose rank
